@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from roadpulse.detectors.accidents import accident_alerts
 from roadpulse.functions.measures import count_rows, lowest, named
-from roadpulse.functions.road import DELAY, HEADING, IS_MOVING, bucket, difference
+from roadpulse.functions.road import DELAY, IS_MOVING, bucket, difference, segment_behind
 from roadpulse.operators.joins import join_spans
 from roadpulse.operators.periods import period_totals
 from roadpulse.rules import MAX_DELAY_S
@@ -25,7 +25,7 @@ def accident_warnings(reports: DataFrame, alerts: DataFrame, segments_ahead: int
     covered = (
         _latest_alert_spans(alerts)
         .selectExpr("*", f"explode(sequence(0, {segments_ahead})) AS distance")
-        .selectExpr("* EXCEPT (seg)", "seg AS accident_seg", f"seg - {HEADING} * distance AS seg")
+        .selectExpr("* EXCEPT (seg)", "seg AS accident_seg", f"{segment_behind('distance')} AS seg")
     )
     report = ["report_id", "vid", "time", *SEGMENT]
     return (

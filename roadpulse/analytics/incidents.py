@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from roadpulse.detectors.radar import speed_fines
 from roadpulse.functions.measures import Measure, count_rows, highest, lowest, named, total
-from roadpulse.functions.road import HEADING, IS_MOVING, IS_STOPPED, difference
+from roadpulse.functions.road import IS_MOVING, IS_STOPPED, difference, segment_behind
 from roadpulse.operators.forest import find_roots
 from roadpulse.operators.joins import broadcast_if_small, join_as_of
 from roadpulse.operators.ordered import with_running
@@ -30,7 +30,7 @@ def incidents(reports: DataFrame, **extra: Measure) -> DataFrame:
 
 
 def incidents_with_departure(reports: DataFrame) -> DataFrame:
-    """Incidents with `moved_at`, when the vehicle next moved on that carriageway, if it ever did."""
+    """Incidents with `moved_at`, when the vehicle next moved on that carriageway, if ever."""
     found = materialize(incidents(reports), "incidents")
     moving = (
         reports.where(IS_MOVING)
@@ -91,28 +91,34 @@ def speed_impact(reports: DataFrame, period_s: int = 600, segments_behind: int =
 
     The other vehicles' totals are those of all traffic less those of the stopped vehicle itself.
     """
-    # Reports are totalled for everyone on a segment (own = false) and for their own vehicle.
-    audiences = "stack(2, false, 0L, true, bigint(vid)) AS (own, own_vid)"
-    keys = [*SEGMENT, "own", "own_vid"]
     periods = (
         materialize(incidents(reports), "incidents")
         .selectExpr("*", f"explode(sequence(0, {segments_behind})) AS behind")
-        .selectExpr("*", "explode(array(false, true)) AS after")
         .selectExpr(
             f"struct({', '.join(_INCIDENT)}) AS incident",
-            *CARRIAGEWAY,
-            f"seg - {HEADING} * behind AS seg",
-            "after",
-            f"time1 - if(after, 0L, {period_s}L) AS start",
-            audiences,
+            *VEHICLE_ON_ROAD,
+            f"{segment_behind('behind')} AS seg",
+            f"stack(2, false, time1 - {period_s}L, true, bigint(time1)) AS (after, start)",
         )
     )
-    traffic = reports.selectExpr(*CARRIAGEWAY, "bigint(seg) AS seg", "time", "spd", audiences)
-    signed = {"n": total("if(own, -1L, 1L)"), "spd_sum": total("if(own, -1L, 1L) * spd")}
-    nearby = events_near(periods, traffic, keys, period_s)
+    everyone = events_near(periods, reports, SEGMENT, period_s)
+    own = events_near(periods, everyone, ["vid", *SEGMENT], period_s)
+
+    def signed(added: DataFrame, subtracted: DataFrame) -> DataFrame:
+        return added.selectExpr("*", "1L AS weight", "0L AS whose").unionByName(
+            subtracted.selectExpr("*", "-1L AS weight", "vid AS whose")
+        )
+
+    totals = period_totals(
+        signed(periods, periods),
+        signed(everyone, own),
+        keys=[*SEGMENT, "weight", "whose"],
+        length_s=period_s,
+        measures={"n": total("weight"), "spd_sum": total("weight * spd")},
+        per=["incident", "after"],
+    )
     return (
-        period_totals(periods, nearby, keys, period_s, signed, per=["incident", "after"])
-        .groupBy("incident")
+        totals.groupBy("incident")
         .agg(
             *named(
                 reports_before="nvl(max(n) FILTER (WHERE NOT after), 0)",
@@ -134,7 +140,7 @@ def incident_chains(reports: DataFrame, within_s: int = 1800, segments_ahead: in
     found = materialize(incidents(reports, node=lowest("report_id")), "incidents")
     causes = found.selectExpr("*", f"explode(sequence(0, {segments_ahead})) AS behind").selectExpr(
         *CARRIAGEWAY,
-        f"seg - {HEADING} * behind AS seg",
+        f"{segment_behind('behind')} AS seg",
         "time1 AS valid_from",
         "struct(~vid, ~seg, ~pos) AS precedence",
         "node AS cause",

@@ -32,10 +32,14 @@ def distinct_vehicles(sketches: DataFrame) -> DataFrame:
 
     Several sketches of one hour, such as those of successive loads, are combined.
     """
+
+    # A sketch united with itself no longer depends on the order in which it was filled.
+    def estimate(sketch: str) -> str:
+        united = f"hll_union_agg({sketch}, true)"
+        return f"hll_sketch_estimate(hll_union({united}, {united}))"
+
     totals = named(
-        reports="nvl(sum(reports), 0)",
-        vehicles="hll_sketch_estimate(hll_union_agg(vehicles, true))",
-        speeders="hll_sketch_estimate(hll_union_agg(speeders, true))",
+        reports="nvl(sum(reports), 0)", vehicles=estimate("vehicles"), speeders=estimate("speeders")
     )
     return with_subtotals(sketches, ["xway", "hour_no"], totals)
 
@@ -61,6 +65,8 @@ def heavy_speeders(reports: DataFrame, error: float = 0.001) -> DataFrame:
         reports.where(is_speeding())
         .groupBy(*named(merge_group=f"spark_partition_id() % {_MERGE_GROUPS}"))
         .agg(*named(n="count(*)", summary=f"approx_top_k_accumulate(vid, {tracked})"))
+        # A constant key, because the ungrouped merge fails in Spark when it gets no summaries.
+        .groupBy(*named(fleet="true"))
         .agg(*named(total_fines="sum(n)", summary=f"approx_top_k_combine(summary, {tracked})"))
         .selectExpr(f"inline(approx_top_k_estimate(summary, {int(1 / error)}))", "total_fines")
         .where(f"count >= {1.5 * error} * total_fines")

@@ -76,7 +76,7 @@ def fine_notices(reports: DataFrame, registrations: DataFrame) -> DataFrame:
         *("reg_id", "vid", "valid_from", "keeper_id"),
         "nullif(lower(trim(vehicle_class)), '') AS vehicle_class",
     )
-    fines = radar.unionByName(average)
+    fines = materialize(radar.unionByName(average), "fines")
     return join_as_of(fines, keepers, ["vid"], at="offence_time", tie_break="reg_id")
 
 

@@ -73,14 +73,9 @@ def with_tracks(reports: DataFrame) -> DataFrame:
         mixed.groupBy(*_SIGHTING).agg(*named(node="min(report_id)", spd="min_by(spd, report_id)")),
         "sightings",
     )
-    regular = materialize(_link(sightings, sightings, _REGULAR_STEPS), "links")
-    irregular = _link(
-        sightings.join(regular.selectExpr("parent AS node"), "node", "left_anti"),
-        sightings.join(regular, "node", "left_anti"),
-        _IRREGULAR_STEPS,
+    tracks = find_roots(_with_parents(sightings), _SIGHTING).selectExpr(
+        *_SIGHTING, "root AS track_id"
     )
-    linked = sightings.join(regular.unionByName(irregular), "node", "left")
-    tracks = find_roots(linked, _SIGHTING).selectExpr(*_SIGHTING, "root AS track_id")
     alone = reports.join(shared, "vid", "left_anti").selectExpr(
         *reports.columns, "false AS shared", "0L AS track_id"
     )
@@ -96,6 +91,21 @@ def tracked_avg_speed_fines(reports: DataFrame) -> DataFrame:
     return avg_speed_fines(vehicles).select("time1", "time2", "vid.*", "xway", "dir", "avg_spd")
 
 
+def _with_parents(sightings: DataFrame) -> DataFrame:
+    """Add `parent`, the sighting that each one continues; null where a track begins."""
+    regular = materialize(_link(sightings, sightings, _REGULAR_STEPS), "links")
+    continued = regular.selectExpr("parent AS node", "true AS continued")
+    chained = materialize(
+        sightings.join(regular, "node", "left").join(continued, "node", "left"), "chains"
+    )
+    irregular = _link(
+        chained.where("continued IS NULL"), chained.where("parent IS NULL"), _IRREGULAR_STEPS
+    ).withColumnRenamed("parent", "bridged_parent")
+    return chained.join(materialize(irregular, "links"), "node", "left").selectExpr(
+        *_SIGHTING, "node", "nvl(parent, bridged_parent) AS parent"
+    )
+
+
 def _link(earlier: DataFrame, later: DataFrame, steps: Mapping[int, int]) -> DataFrame:
     """One-to-one links from a `node` of `later` to the `parent` in `earlier` that it continues.
 

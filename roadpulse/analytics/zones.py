@@ -94,9 +94,8 @@ def fine_evidence(reports: DataFrame, zone: Zone = DEFAULT_ZONE) -> DataFrame:
     trail = join_spans(reports.where(in_zone(zone)), fines, VEHICLE_ON_ROAD, SLOT_S).select(
         "report_id", *fine, "avg_spd", "time", "seg", "pos", "spd"
     )
-    numbered = with_running(
-        trail.distinct(), fine, ["time", "report_id"], {"seq_no": count_rows()}, sized_by=trail
-    )
+    distinct = materialize(trail.distinct(), "evidence")
+    numbered = with_running(distinct, fine, ["time", "report_id"], {"seq_no": count_rows()})
     return numbered.selectExpr(
         "report_id", *fine, "avg_spd", "int(seq_no) AS seq_no", "time", "seg", "pos", "spd"
     )

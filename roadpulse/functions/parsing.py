@@ -9,8 +9,8 @@ and refuses extra fields.
 from roadpulse.schemas import REPORT_FIELDS
 
 _FIELD_NUMBERS = range(1, len(REPORT_FIELDS) + 1)
-_INTEGER = "[+-]?[0-9]++"
-_SHORT_INTEGER = "[+-]?[0-9]{1,9}+"
+_INTEGER = r"[+-]?\d++"
+_SHORT_NUMBER = r"\d{1,9}"
 
 
 def field_value(line: str, name: str) -> str:
@@ -19,18 +19,22 @@ def field_value(line: str, name: str) -> str:
 
 
 def report_columns(line: str) -> list[str]:
-    """The eight fields of a valid line, each under its name."""
-    return [f"{field_value(line, name)} AS {name}" for name in REPORT_FIELDS]
+    """The eight fields of a valid line, each under its name.
+
+    The fallback value never applies to a valid line. It tells Spark that the columns hold no nulls,
+    so that later null checks do not parse the line again.
+    """
+    return [f"coalesce({field_value(line, name)}, 0) AS {name}" for name in REPORT_FIELDS]
 
 
 def is_valid_line(line: str) -> str:
     """Whether a line holds a report.
 
     Nine digits always fit 32 bits, so one pattern match settles nearly every line. Only the lines
-    with longer numbers have their fields converted to check the range.
+    with signs or longer numbers have their fields converted to check the range.
     """
     in_range = " AND ".join(f"{field_value(line, name)} IS NOT NULL" for name in REPORT_FIELDS)
-    return f"""CASE WHEN {_starts_with_fields(line, _SHORT_INTEGER)} THEN true
+    return f"""CASE WHEN {_starts_with_fields(line, _SHORT_NUMBER)} THEN true
                     WHEN {_starts_with_fields(line, _INTEGER)} THEN {in_range}
                     ELSE false END"""
 
@@ -57,4 +61,5 @@ def _field_text(line: str, number: int) -> str:
 
 
 def _starts_with_fields(line: str, pattern: str) -> str:
-    return rf"({line} RLIKE r'^(?:{pattern},){{{len(REPORT_FIELDS) - 1}}}{pattern}(?:,|\z)')"
+    fields = ",".join([pattern] * len(REPORT_FIELDS))
+    return rf"({line} RLIKE r'^{fields}(?:,|\z)')"

@@ -24,6 +24,11 @@ def in_zone(zone: Zone) -> str:
     return f"(seg BETWEEN {zone.first_seg} AND {zone.last_seg})"
 
 
+def segment_behind(distance: str) -> str:
+    """The segment that traffic passes `distance` segments before `seg`; null beyond 32 bits."""
+    return f"try_cast(seg - {HEADING} * {distance} AS INT)"
+
+
 def difference(high: str, low: str) -> str:
     """`high - low`, which cannot overflow for 32-bit operands."""
     return f"(bigint({high}) - {low})"

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +15,13 @@ from roadpulse.detectors.radar import speed_fines
 from roadpulse.functions.parsing import is_valid_line, report_columns
 from roadpulse.functions.road import IS_STOPPED, in_zone, is_speeding
 from roadpulse.rules import DEFAULT_RULES, AlertRules
-from roadpulse.sources.feeds import feed_rows, parse_line_feed, read_line_feed
+from roadpulse.sources.feeds import LineFolder, feed_rows, parse_line_feed
 from roadpulse.sources.text import malformed_lines, parse_reports, read_lines
 from roadpulse.storage.alert_files import ACCIDENTS, AVG_SPEED_FINES, SPEED_FINES, AlertFile
 from roadpulse.storage.scratch import write_table
 from roadpulse.streaming.accidents import StopCounter, start_accident_reporter
 from roadpulse.streaming.fines import start_avg_speed_control, start_speed_radar
-from roadpulse.streaming.runs import StreamRun, await_all, streaming_session
+from roadpulse.streaming.runs import StreamRun, run_job, streaming_session
 
 QUARANTINE = "quarantine"
 
@@ -85,15 +87,20 @@ def run_live_alerts(
     disorder_s: int = 0,
     interval: str | None = None,
     max_files_per_batch: int | None = None,
+    close: bool = False,
 ) -> None:
     """Append to the three CSV outputs as report files arrive in `input_dir`.
 
     Without an `interval`, the job works through the files that are there and returns. Running it
-    again with the same folders resumes it. See `start_alerts` for the other settings.
+    again with the same folders resumes it. `close` declares the input complete, so that the
+    sessions still open are judged too. See `start_alerts` for the other settings.
     """
-    lines = read_line_feed(streaming_session(spark), input_dir, max_files_per_batch)
-    run = StreamRun(output_dir, checkpoint_dir, interval)
-    await_all(start_alerts(lines, run, rules=rules, strict=strict, disorder_s=disorder_s))
+    run_job(
+        partial(start_alerts, rules=rules, strict=strict, disorder_s=disorder_s),
+        LineFolder(streaming_session(spark), input_dir, max_files_per_batch),
+        StreamRun(output_dir, checkpoint_dir, interval),
+        close=close,
+    )
 
 
 def start_alerts(
@@ -138,5 +145,6 @@ def _run_side_by_side(spark: SparkSession, actions: list[Callable[[], None]]) ->
     """Submit independent Spark actions together, so that each one's last tasks leave no gap."""
     in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        for outcome in [pool.submit(in_session(action)) for action in actions]:
-            outcome.result()
+        outcomes = [pool.submit(copy_context().run, in_session(action)) for action in actions]
+    for outcome in outcomes:
+        outcome.result()

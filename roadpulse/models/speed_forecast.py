@@ -4,7 +4,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from roadpulse.functions.measures import named
-from roadpulse.functions.road import HEADING, bucket_start
+from roadpulse.functions.road import bucket_start, segment_behind
 from roadpulse.models.features import with_features
 from roadpulse.rules import HOUR_S, SLOT_S
 from roadpulse.schemas import CARRIAGEWAY, SEGMENT
@@ -51,7 +51,7 @@ def _cells_with_history(reports: DataFrame) -> DataFrame:
         "*", f"explode(array(NULL, {', '.join(map(str, offsets))})) AS offset"
     ).selectExpr(
         *CARRIAGEWAY,
-        f"try_cast(seg - {HEADING} * nvl(offset, 0) AS INT) AS seg",
+        f"{segment_behind('nvl(offset, 0)')} AS seg",
         f"slot_start + if(offset IS NULL, 0, {SLOT_S}) AS slot_start",
         "offset",
         "mph",

@@ -7,7 +7,6 @@ Crowded groups are cut into consecutive slices by range partitioning, and each s
 lead-in rows that stand for everything before it. The result is the same either way.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -23,9 +22,6 @@ _DEFAULT_MAX_GROUP_ROWS = 1_000_000
 # no larger than an ordinary shuffle partition and takes the plain window.
 _MAX_CROWDED_GROUPS = 20_000
 
-# Slices are hashed to tasks, and several small ones per task spread more evenly than one large.
-_SLICES_PER_TASK = 4
-
 
 def with_previous(
     rows: DataFrame,
@@ -115,18 +111,16 @@ def _scan(
         return rows.selectExpr("*", *outputs(_window(keys, order)))
 
     crowded = F.broadcast(spark.createDataFrame(largest, sizes.schema))
-    tasks = min(
-        math.ceil(sum(group["count"] for group in largest) / max_rows),
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-    )
-    slices = _cut_into_slices(
-        rows.join(crowded, list(keys), "left_semi"), [*keys, *order], tasks * _SLICES_PER_TASK
-    )
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = _cut_into_slices(rows.join(crowded, list(keys), "left_semi"), [*keys, *order], tasks)
+    # Every task gets one slice of the crowded groups, and its share of the others whole.
     return (
         rows.join(crowded, list(keys), "left_anti")
-        .unionByName(slices, allowMissingColumns=True)
+        .selectExpr("*", f"pmod(hash({', '.join(keys)}), {tasks}) AS _slice")
+        .unionByName(slices)
         .selectExpr("*", "true AS _real")
         .unionByName(lead_in(slices).selectExpr("*", "false AS _real"), allowMissingColumns=True)
+        .repartitionById(tasks, "_slice")
         .selectExpr(*rows.columns, "_real", *outputs(_window([*keys, "_slice"], ["_real", *order])))
         .where("_real")
         .drop("_real")

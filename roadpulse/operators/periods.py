@@ -74,7 +74,7 @@ def events_near(
     touched = periods.selectExpr(*keys, f"explode(array({first}, {first} + 1)) AS _block")
     return (
         events.selectExpr("*", f"{bucket('time', length_s)} AS _block")
-        .join(broadcast_if_small(touched), [*keys, "_block"], "left_semi")
+        .join(broadcast_if_small(touched.distinct()), [*keys, "_block"], "left_semi")
         .drop("_block")
     )
 

@@ -11,8 +11,8 @@ from roadpulse.rules import HOUR_S
 from roadpulse.sources.tables import read_table
 from roadpulse.storage.alert_files import ACCIDENTS, AVG_SPEED_FINES, SPEED_FINES
 from roadpulse.streaming import accidents, cleaning, fines, monitors
-from roadpulse.streaming.replay import LiveJob, replay_lines, replay_reports
-from roadpulse.streaming.runs import StreamRun
+from roadpulse.streaming.replay import replay_lines, replay_reports
+from roadpulse.streaming.runs import LiveJob, StreamRun
 
 
 def stream_traffic_alerts_job(

@@ -2,58 +2,83 @@
 
 A *feed* is a streaming DataFrame with a boolean column `end_of_feed`. Spark keeps the last sessions
 and windows of a stream open for ever, so whoever knows that no more files will come closes the
-feed. That adds a marker file, whose only row has `end_of_feed` set and no report in it.
-
-Files are taken in order of modification time and must appear whole, as with any Spark file stream.
+folder. That adds a marker file, whose only row has `end_of_feed` set and no report in it.
 """
 
+from abc import ABC, abstractmethod
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from roadpulse.functions.parsing import is_valid_line, report_columns
+from roadpulse.functions.road import IS_COMPLETE
 from roadpulse.schemas import TABLE_SCHEMAS
 from roadpulse.sources.text import require_valid_lines
 from roadpulse.storage.files import Folder
 
 END_OF_FEED = "end_of_feed"
-MARKER_NAME = "END_OF_FEED"
 
+_MARKER = "END_OF_FEED"
+
+
+class LiveFolder(ABC):
+    """A folder in which files arrive whole, to be read in order of modification time."""
+
+    file_format: str
+
+    def __init__(self, spark: SparkSession, path: str, max_files_per_batch: int | None = None):
+        self.spark = spark
+        self.path = path
+        self._max_files_per_batch = max_files_per_batch
+
+    @abstractmethod
+    def feed(self) -> DataFrame:
+        """The folder's files as a feed."""
+
+    @abstractmethod
+    def close(self) -> None:
+        """Declare that no more files will arrive. Each call adds a new marker."""
 
-def read_report_feed(
-    spark: SparkSession, folder: str, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """A feed of the Parquet files in `folder`, which have the columns of `position_reports`."""
-    schema = f"{TABLE_SCHEMAS['position_reports']}, {END_OF_FEED} BOOLEAN"
-    rows = _reader(spark, max_files_per_batch).schema(schema).parquet(folder)
-    return rows.fillna({END_OF_FEED: False})
+    def is_closed(self) -> bool:
+        return Folder(self.spark, self.path).has(_MARKER)
 
+    def _reader(self) -> DataStreamReader:
+        reader = self.spark.readStream.format(self.file_format).option("recursiveFileLookup", True)
+        if self._max_files_per_batch is None:
+            return reader
+        return reader.option("maxFilesPerTrigger", self._max_files_per_batch)
 
-def close_report_feed(spark: SparkSession, folder: str) -> None:
-    """Declare that no more Parquet files will arrive in `folder`."""
-    marker = spark.range(1, numPartitions=1).selectExpr(f"true AS {END_OF_FEED}")
-    marker.write.mode("ignore").parquet(f"{folder}/{MARKER_NAME}")
 
+class ReportFolder(LiveFolder):
+    """Parquet files with the columns of `position_reports`."""
 
-def read_line_feed(
-    spark: SparkSession, folder: str, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """A feed of the text files in `folder`, with `file_name` and `line`."""
-    return (
-        _reader(spark, max_files_per_batch)
-        .text(folder)
-        .selectExpr(
+    file_format = "parquet"
+
+    def feed(self) -> DataFrame:
+        schema = f"{TABLE_SCHEMAS['position_reports']}, {END_OF_FEED} BOOLEAN"
+        return self._reader().schema(schema).load(self.path).fillna({END_OF_FEED: False})
+
+    def close(self) -> None:
+        marker = self.spark.range(1, numPartitions=1).selectExpr(f"true AS {END_OF_FEED}")
+        marker.write.mode("append").parquet(f"{self.path}/{_MARKER}")
+
+
+class LineFolder(LiveFolder):
+    """Text files of report lines; the feed has `file_name` and `line`."""
+
+    file_format = "text"
+
+    def feed(self) -> DataFrame:
+        text = self._reader().load(self.path)
+        return text.selectExpr(
             "_metadata.file_path AS file_name",
             "value AS line",
-            f"_metadata.file_name = '{MARKER_NAME}' AS {END_OF_FEED}",
+            f"startswith(_metadata.file_name, '{_MARKER}') AS {END_OF_FEED}",
         )
-    )
-
 
-def close_line_feed(spark: SparkSession, folder: str) -> None:
-    """Declare that no more text files will arrive in `folder`."""
-    feed = Folder(spark, folder)
-    if not feed.has(MARKER_NAME):
-        feed.write_text(MARKER_NAME, "\n")
+    def close(self) -> None:
+        Folder(self.spark, f"{self.path}/{_MARKER}").write_text(f"{_MARKER}-{uuid4().hex}", "\n")
 
 
 def parse_line_feed(lines: DataFrame, *, strict: bool = True) -> DataFrame:
@@ -66,12 +91,10 @@ def parse_line_feed(lines: DataFrame, *, strict: bool = True) -> DataFrame:
 
 
 def feed_rows(feed: DataFrame) -> DataFrame:
-    """The rows of a feed without its end marker."""
+    """The rows of a feed without its end markers."""
     return feed.where(f"NOT {END_OF_FEED}").drop(END_OF_FEED)
 
 
-def _reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if max_files_per_batch is None:
-        return reader
-    return reader.option("maxFilesPerTrigger", max_files_per_batch)
+def complete_feed_reports(feed: DataFrame) -> DataFrame:
+    """The reports of a feed that have all eight fields."""
+    return feed_rows(feed).where(IS_COMPLETE)

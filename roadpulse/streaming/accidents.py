@@ -6,9 +6,10 @@ front. So a stop with a huge number of reports is split like any other crowded g
 of its rows pass through the one task that holds its state.
 """
 
-import heapq
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,8 +18,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadpulse.analytics.alerting import WARNING_S, accident_warnings
 from roadpulse.detectors.accidents import STOP, TIME_ORDER, accident_alerts
-from roadpulse.functions.road import IS_COMPLETE, IS_STOPPED
+from roadpulse.functions.road import IS_STOPPED
 from roadpulse.rules import ACCIDENT_REPORTS
+from roadpulse.sources.feeds import complete_feed_reports
 from roadpulse.storage.alert_files import ACCIDENTS
 from roadpulse.storage.scratch import write_table
 from roadpulse.streaming.clock import watermark_ms, with_watermark
@@ -45,20 +47,23 @@ class StopCounter:
 
     def with_remembered_stops(self, reports: DataFrame) -> DataFrame:
         """The stream, with `turn` 0, plus the earlier reports of its stops, with `turn` below 0."""
-        stopped = reports.where(IS_STOPPED).select(*STOP, *self._sequence)
-        latest = stopped.mapInPandas(self._latest_of_each_batch, stopped.schema)
+        # Only times are remembered, so the order of reports with equal times does not matter.
+        sequence = [*takewhile(lambda column: column != "time", self.order), "time"]
+        memory = _StopMemory(sequence, self.reports_needed - 1, self.forget_after_s)
+        stopped = reports.where(IS_STOPPED).selectExpr(*STOP, *sequence, "time AS clock")
+        latest = stopped.mapInPandas(memory.keep_latest, stopped.schema)
         timeout = GroupStateTimeout.NoTimeout
         if self.forget_after_s is not None:
             latest, timeout = with_watermark(latest), GroupStateTimeout.EventTimeTimeout
         remembered = latest.groupBy(*STOP).applyInPandasWithState(
-            self._swap_remembered,
-            outputStructType="vid BIGINT, pos INT, time INT, turn INT",
+            memory.swap,
+            outputStructType="vid BIGINT, pos INT, time INT, spd INT, turn INT",
             stateStructType="times ARRAY<INT>",
             outputMode="append",
             timeoutConf=timeout,
         )
         fresh = reports.selectExpr("*", "0 AS turn")
-        return fresh.unionByName(remembered.selectExpr("*", "0 AS spd"), allowMissingColumns=True)
+        return fresh.unionByName(remembered, allowMissingColumns=True)
 
     def alerts(self, batch: DataFrame) -> DataFrame:
         """The alerts of a micro-batch of `with_remembered_stops`, which this caches.
@@ -72,35 +77,48 @@ class StopCounter:
             max_pause_s=self.forget_after_s,
         )
 
-    @property
-    def _sequence(self) -> list[str]:
-        """The order up to `time`, as only times are remembered."""
-        columns = [*self.order, "time"]
-        return columns[: columns.index("time") + 1]
 
-    def _latest_of_each_batch(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+@dataclass(frozen=True)
+class _StopMemory:
+    """The steps that run on executors to keep the last `size` times of each stop."""
+
+    sequence: list[str]
+    size: int
+    forget_after_s: int | None
+
+    def keep_latest(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Thin out reports before the shuffle; `clock` is a time that the feed has reached."""
         for batch in batches:
-            stops = batch.sort_values(self._sequence).groupby(list(STOP))
-            yield stops.tail(self.reports_needed - 1)
+            stops = batch.sort_values(self.sequence).groupby(list(STOP))
+            yield stops.tail(self.size).assign(clock=batch["time"].max())
 
-    def _swap_remembered(
+    def swap(
         self, stop: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
+        """Store a stop's latest times, and emit the ones stored before as stopped reports."""
         if state.hasTimedOut:
             state.remove()
             return
-        keep = self.reports_needed - 1
+        latest, clock = [], -math.inf
+        for batch in batches:
+            rows = zip(*(batch[column] for column in self.sequence), strict=True)
+            latest = sorted([*latest, *rows])[-self.size :]
+            clock = max(clock, *batch["clock"])
         earlier = list(state.get[0]) if state.exists else []
-        rows = (row for batch in batches for row in zip(*(batch[name] for name in self._sequence)))
-        times = earlier + [row[-1] for row in reversed(heapq.nlargest(keep, rows))]
-        state.update((times[-keep:],))
-        if self.forget_after_s is not None:
-            expiry = watermark_ms(times[-1] + self.forget_after_s)
-            state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs()))
+        times = (earlier + [row[-1] for row in latest])[-self.size :]
+
+        if self.forget_after_s is None:
+            state.update((times,))
+        elif (expiry := times[-1] + self.forget_after_s) >= clock:
+            state.update((times,))
+            state.setTimeoutTimestamp(max(watermark_ms(expiry), state.getCurrentWatermarkMs()))
+        else:
+            state.remove()
+
         if earlier:
             yield pd.DataFrame(
-                [(*stop, time, turn) for turn, time in enumerate(earlier, -len(earlier))],
-                columns=[*STOP, "time", "turn"],
+                [(*stop, time, 0, turn) for turn, time in enumerate(earlier, -len(earlier))],
+                columns=[*STOP, "time", "spd", "turn"],
             )
 
 
@@ -111,8 +129,8 @@ def start_accident_reporter(
     feed: DataFrame, run: StreamRun, counter: StopCounter = DEFAULT_COUNTER
 ) -> list[StreamingQuery]:
     """Append each accident alert to `accidents.csv` with the micro-batch that causes it."""
-    stops = counter.with_remembered_stops(feed.where(f"{IS_COMPLETE} AND {IS_STOPPED}"))
-    return [run.append_batches(stops, ACCIDENTS.name, lambda batch, _: counter.alerts(batch), "csv")]
+    stops = counter.with_remembered_stops(complete_feed_reports(feed).where(IS_STOPPED))
+    return [run.append_batches(stops, ACCIDENTS.name, lambda rows, _: counter.alerts(rows), "csv")]
 
 
 def start_accident_warnings(
@@ -136,5 +154,5 @@ def start_accident_warnings(
             alerts = alerts.unionByName(earlier.where(earlier.time2 >= oldest_fresh))
         return accident_warnings(batch, write_table(alerts, carried(batch_id)))
 
-    reports = counter.with_remembered_stops(feed.where(IS_COMPLETE))
+    reports = counter.with_remembered_stops(complete_feed_reports(feed))
     return [run.append_batches(reports, WARNINGS, warn)]

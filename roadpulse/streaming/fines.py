@@ -5,9 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.detectors.average_speed import avg_speed_fines
 from roadpulse.detectors.radar import speed_fines
-from roadpulse.functions.road import IS_COMPLETE, in_zone
+from roadpulse.functions.road import in_zone
 from roadpulse.rules import DEFAULT_ZONE, MAX_DELAY_S, SPEED_LIMIT_MPH, Zone
-from roadpulse.sources.feeds import feed_rows
+from roadpulse.sources.feeds import complete_feed_reports
 from roadpulse.storage.alert_files import AVG_SPEED_FINES, SPEED_FINES
 from roadpulse.streaming.clock import arrived_within, with_clock
 from roadpulse.streaming.runs import StreamRun
@@ -19,7 +19,7 @@ def start_speed_radar(
     feed: DataFrame, run: StreamRun, limit_mph: int = SPEED_LIMIT_MPH
 ) -> list[StreamingQuery]:
     """Append each radar fine to `speedfines.csv` as its report arrives, however late."""
-    fines = speed_fines(feed.where(IS_COMPLETE), limit_mph)
+    fines = speed_fines(complete_feed_reports(feed), limit_mph)
     return [run.append(fines, SPEED_FINES.name, "csv")]
 
 
@@ -45,5 +45,5 @@ def start_avg_speed_control_with_cutoff(
     """
     admitted = arrived_within(max_delay_s)
     fines = avg_speed_fines(with_clock(feed, f"{in_zone(zone)} AND {admitted}", max_delay_s), zone)
-    refused = feed_rows(feed).where(f"{IS_COMPLETE} AND {in_zone(zone)} AND NOT {admitted}")
+    refused = complete_feed_reports(feed).where(f"{in_zone(zone)} AND NOT {admitted}")
     return [run.append(fines, AVG_SPEED_FINES.name, "csv"), run.append(refused, NOT_ADMITTED)]

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions.measures import highest, named
-from roadpulse.functions.road import IS_COMPLETE, in_zone, is_speeding
+from roadpulse.functions.road import in_zone, is_speeding
 from roadpulse.operators.sessions import EVENT_TIME, sessionize
 from roadpulse.rules import DEFAULT_ZONE, EXIT_LANE, MAX_SILENCE_S, SLOT_S, Zone
 from roadpulse.schemas import CARRIAGEWAY
+from roadpulse.sources.feeds import complete_feed_reports
 from roadpulse.storage.keyed_table import KeyedTable
 from roadpulse.streaming.clock import feed_time, with_clock
 from roadpulse.streaming.runs import StreamRun
@@ -37,7 +38,7 @@ def start_vehicle_tracking(feed: DataFrame, run: StreamRun) -> list[StreamingQue
     """
     table = vehicle_table(feed.sparkSession, run)
     totals = (
-        feed.where(IS_COMPLETE)
+        complete_feed_reports(feed)
         .groupBy("vid")
         .agg(
             *named(

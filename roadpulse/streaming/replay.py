@@ -5,18 +5,14 @@ from its checkpoint, works through it and stops. The feed is closed with the las
 """
 
 import math
-from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
 
 from roadpulse.functions.parsing import field_value
-from roadpulse.sources import feeds
+from roadpulse.sources.feeds import LineFolder, LiveFolder, ReportFolder
 from roadpulse.storage.files import Folder
 from roadpulse.storage.scratch import scratch_folder
-from roadpulse.streaming.runs import StreamRun, await_all, streaming_session
-
-LiveJob = Callable[[DataFrame, StreamRun], Sequence[StreamingQuery]]
+from roadpulse.streaming.runs import LiveJob, StreamRun, run_job, streaming_session
 
 MIN_DELIVERIES_SETTING = "spark.roadpulse.replay.minDeliveries"
 _DEFAULT_MIN_DELIVERIES = 2
@@ -25,84 +21,69 @@ _DEFAULT_MIN_DELIVERIES = 2
 _DELIVERY_ROWS_PER_CORE = 1_000_000
 _QUANTILES = 1000
 
+# A delivery is spread over at least one file per core, unless the files would be smaller than this.
+_MIN_FILE_ROWS = 25_000
+
 
 def replay_reports(
     reports: DataFrame, order_by: str, job: LiveJob, output_dir: str | None = None
 ) -> StreamRun:
     """Feed `reports` to `job` ascending by the column `order_by`, equal values together."""
-    return _replay(
-        reports,
-        order_by,
-        job,
-        output_dir,
-        file_format="parquet",
-        read=feeds.read_report_feed,
-        close=feeds.close_report_feed,
-    )
+    return _replay(reports, order_by, ReportFolder, job, output_dir)
 
 
 def replay_lines(lines: DataFrame, job: LiveJob, output_dir: str | None = None) -> StreamRun:
     """Feed the column `line` to `job` as text files in time order, equal times together."""
-    return _replay(
-        lines.select("line"),
-        field_value("line", "time"),
-        job,
-        output_dir,
-        file_format="text",
-        read=feeds.read_line_feed,
-        close=feeds.close_line_feed,
-    )
+    return _replay(lines.select("line"), field_value("line", "time"), LineFolder, job, output_dir)
 
 
 def _replay(
-    archive: DataFrame,
-    order_by: str,
-    job: LiveJob,
-    output_dir: str | None,
-    *,
-    file_format: str,
-    read: Callable[[SparkSession, str], DataFrame],
-    close: Callable[[SparkSession, str], None],
+    archive: DataFrame, order_by: str, kind: type[LiveFolder], job: LiveJob, output_dir: str | None
 ) -> StreamRun:
     spark = archive.sparkSession
     workspace = scratch_folder(spark, "replay").path
     if output_dir is not None and Folder(spark, output_dir).names():
         raise FileExistsError(f"a replay starts afresh and needs {output_dir} to be empty")
     run = StreamRun(output_dir or f"{workspace}/output", f"{workspace}/checkpoint")
-    numbered = archive.selectExpr("*", f"{_delivery_number(archive, order_by)} AS delivery")
 
     with scratch_folder(spark, "deliveries") as copy:
-        waiting, live = Folder(spark, f"{copy.path}/waiting"), Folder(spark, f"{copy.path}/live")
-        numbered.write.save(waiting.path, file_format, partitionBy="delivery")
-        deliveries = sorted(
-            int(name.partition("=")[2]) for name in waiting.names() if name.startswith("delivery=")
-        )
-        live.create()
-        feed = read(streaming_session(spark), live.path)
-        for number in deliveries:
-            live.move_in(f"{waiting.path}/delivery={number}", f"delivery-{number}")
-            if number != deliveries[-1]:
-                await_all(job(feed, run))
-        close(spark, live.path)
-        await_all(job(feed, run))
+        deliveries = _write_deliveries(archive, order_by, f"{copy.path}/waiting", kind.file_format)
+        inbox = Folder(spark, f"{copy.path}/inbox")
+        inbox.create()
+        source = kind(streaming_session(spark), inbox.path)
+        for number, delivery in enumerate(deliveries):
+            if number > 0:
+                run_job(job, source, run)
+            inbox.move_in(delivery, f"delivery-{number}")
+        run_job(job, source, run, close=True)
     return run
 
 
-def _delivery_number(archive: DataFrame, order_by: str) -> str:
-    """SQL that numbers ranges of `order_by` with about equal numbers of rows; nulls come first."""
-    shares = ", ".join(f"{step / _QUANTILES}D" for step in range(_QUANTILES))
+def _write_deliveries(archive: DataFrame, order_by: str, path: str, file_format: str) -> list[str]:
+    """Write ranges of `order_by` with about equal numbers of rows; return their folders in order.
+
+    Only the cut points are estimated, so nothing is shuffled. Nulls go into the first delivery.
+    """
+    shares = f"array({', '.join(f'{step / _QUANTILES}D' for step in range(_QUANTILES))})"
     rows, quantiles = archive.selectExpr(
-        f"count({order_by})", f"percentile_approx({order_by}, array({shares}), {_QUANTILES})"
+        "count(*)", f"percentile_approx(nvl({order_by}, 0), {shares}, {_QUANTILES})"
     ).first()
     if not rows:
-        return "0"
+        return []
     spark = archive.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     count = max(
         int(spark.conf.get(MIN_DELIVERIES_SETTING, str(_DEFAULT_MIN_DELIVERIES))),
-        math.ceil(rows / (_DELIVERY_ROWS_PER_CORE * spark.sparkContext.defaultParallelism)),
+        math.ceil(rows / (_DELIVERY_ROWS_PER_CORE * cores)),
     )
-    branches = " ".join(
-        f"WHEN {order_by} >= {quantiles[number * _QUANTILES // count]} THEN {number}"
-        for number in reversed(range(count))
+    starts = sorted({quantiles[number * _QUANTILES // count] for number in range(count)})
+    branches = [f"WHEN {order_by} >= {start} THEN {number}" for number, start in enumerate(starts)]
+    (
+        archive.selectExpr("*", f"CASE {' '.join(reversed(branches))} ELSE 0 END AS delivery")
+        .write.option("maxRecordsPerFile", max(rows // (count * cores), _MIN_FILE_ROWS))
+        .option("parquet.enable.dictionary", False)
+        .save(path, file_format, partitionBy="delivery")
     )
-    return f"CASE {branches} ELSE 0 END"
+    written = Folder(spark, path).names()
+    names = (f"delivery={number}" for number in range(len(starts)))
+    return [f"{path}/{name}" for name in names if name in written]

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from roadpulse.sources.feeds import LiveFolder
 from roadpulse.storage.files import Folder
 from roadpulse.storage.scratch import runs_on_one_machine, scratch_scope
 
@@ -119,7 +120,26 @@ class StreamRun:
         return writer.trigger(processingTime=self.interval)
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
+# A live job starts its queries on a feed and returns them.
+LiveJob = Callable[[DataFrame, StreamRun], Sequence[StreamingQuery]]
+
+
+def run_job(
+    job: LiveJob, source: LiveFolder, run: StreamRun, *, close: bool = False
+) -> Sequence[StreamingQuery]:
+    """Start or resume a job and return its queries once they end. `close` ends the feed first.
+
+    After a crash Spark may count the end marker as read without having emitted what it closed. So a
+    folder that is already closed gets a new marker for each run.
+    """
+    if close or source.is_closed():
+        source.close()
+    queries = job(source.feed(), run)
+    _await_all(queries)
+    return queries
+
+
+def _await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait for the queries to end. If one fails, stop the others and raise its error."""
     running = list(queries)
     try:
