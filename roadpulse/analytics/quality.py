@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from roadpulse.functions.measures import highest, named
 from roadpulse.functions.parsing import field_value, is_valid_line
-from roadpulse.functions.road import DELAY, IS_COMPLETE, bucket, difference, in_zone
+from roadpulse.functions.road import DELAY, IS_COMPLETE, IS_MISPLACED, bucket, difference, in_zone
 from roadpulse.operators.ordered import with_previous, with_running
 from roadpulse.operators.summaries import threshold_counts
 from roadpulse.rules import (
@@ -16,7 +16,6 @@ from roadpulse.rules import (
     MAX_DELAY_S,
     MAX_METRES_PER_SECOND,
     MAX_SPEED_MPH,
-    SEGMENT_LENGTH_M,
     SEGMENTS,
     Zone,
 )
@@ -66,7 +65,7 @@ def feed_quality(all_reports: DataFrame) -> DataFrame:
             repeated="count(*) - count(DISTINCT report_id)",
             incomplete=f"count_if(NOT {IS_COMPLETE})",
             out_of_range=f"count_if(NOT ({in_range}))",
-            misplaced=f"count_if(seg <> {bucket('pos', SEGMENT_LENGTH_M)})",
+            misplaced=f"count_if({IS_MISPLACED})",
             late=f"count_if({DELAY} > {MAX_DELAY_S})",
             ahead="count_if(time > received)",
         )

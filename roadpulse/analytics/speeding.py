@@ -80,6 +80,18 @@ def fine_notices(reports: DataFrame, registrations: DataFrame) -> DataFrame:
     return join_as_of(fines, keepers, ["vid"], at="offence_time", tie_break="reg_id")
 
 
+def keeper_statements(notices: DataFrame) -> DataFrame:
+    """The `fine_notices` totalled per keeper and day; a null keeper gathers the untraceable."""
+    return notices.groupBy("keeper_id", *named(day_no=bucket("offence_time", DAY_S))).agg(
+        *named(
+            vehicles="count(DISTINCT vid)",
+            speed_fines="count_if(kind = 'speed')",
+            avg_speed_fines="count_if(kind = 'average')",
+            top_mph="max(mph)",
+        )
+    )
+
+
 def fines_by_limit(
     reports: DataFrame, limits_mph: Sequence[int] = CANDIDATE_LIMITS_MPH
 ) -> DataFrame:

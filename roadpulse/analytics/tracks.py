@@ -76,11 +76,13 @@ def with_tracks(reports: DataFrame) -> DataFrame:
     tracks = find_roots(_with_parents(sightings), _SIGHTING).selectExpr(
         *_SIGHTING, "root AS track_id"
     )
-    alone = reports.join(shared, "vid", "left_anti").selectExpr(
-        *reports.columns, "false AS shared", "0L AS track_id"
+    tracked = mixed.distinct().join(tracks, list(_SIGHTING)).selectExpr("*", "true AS shared")
+    return (
+        reports.join(shared, "vid", "left_anti")
+        .distinct()
+        .selectExpr(*reports.columns, "false AS shared", "0L AS track_id")
+        .unionByName(tracked)
     )
-    tracked = mixed.join(tracks, list(_SIGHTING)).selectExpr("*", "true AS shared")
-    return alone.unionByName(tracked).distinct()
 
 
 def tracked_avg_speed_fines(reports: DataFrame) -> DataFrame:

@@ -13,23 +13,22 @@ from roadpulse.detectors.average_speed import (
     zone_sessions,
 )
 from roadpulse.functions.measures import count_rows, highest, lowest, named, total
-from roadpulse.functions.road import bucket, in_zone, is_speeding
+from roadpulse.functions.road import IS_MISPLACED, bucket, in_zone, is_speeding
 from roadpulse.operators.joins import broadcast_if_small, join_spans
 from roadpulse.operators.ordered import with_running
 from roadpulse.operators.periods import overlap_counts
 from roadpulse.operators.sessions import sessionize
 from roadpulse.operators.summaries import exact_percentiles
-from roadpulse.rules import DEFAULT_ZONE, HOUR_S, SEGMENTS, SLOT_S, Zone
+from roadpulse.rules import DEFAULT_ZONE, HOUR_S, MAX_SPEED_MPH, SEGMENTS, SLOT_S, Zone
 from roadpulse.schemas import CARRIAGEWAY, VEHICLE_ON_ROAD
 from roadpulse.storage.scratch import materialize
 
 
 def zone_visits(reports: DataFrame, zone: Zone = DEFAULT_ZONE) -> DataFrame:
     """Every session with its number of reports and a `saw_<segment>` flag for each end."""
-    return zone_sessions(reports, zone, reports_in=count_rows()).selectExpr(
+    return zone_sessions(reports, zone, reports=count_rows()).selectExpr(
         *VEHICLE_ON_ROAD,
-        *("time1", "time2", "min_pos", "max_pos"),
-        "reports_in AS reports",
+        *("time1", "time2", "min_pos", "max_pos", "reports"),
         f"saw_first AS `saw_{zone.first_seg}`",
         f"saw_last AS `saw_{zone.last_seg}`",
     )
@@ -82,6 +81,27 @@ def double_fined_crossings(reports: DataFrame, zone: Zone = DEFAULT_ZONE) -> Dat
     )
 
 
+def doubtful_fines(reports: DataFrame, zone: Zone = DEFAULT_ZONE) -> DataFrame:
+    """The average-speed fines that their own reports contradict.
+
+    The rule trusts the outermost positions, so one faulty position can fine a lawful crossing. A
+    fine is doubtful if a position lies outside its report's segment (`misplaced_reports`), if the
+    speed is `impossible`, or if it is `uncorroborated` because no report exceeded the limit.
+    """
+    sessions = zone_sessions(
+        reports, zone, misplaced_reports=count_rows(IS_MISPLACED), top_spd=highest("spd")
+    )
+    return (
+        fined_crossings(sessions, zone.limit_mph)
+        .selectExpr(
+            *(*FINE_COLUMNS, "top_spd", "misplaced_reports"),
+            f"avg_spd > {MAX_SPEED_MPH} AS impossible",
+            f"top_spd <= {zone.limit_mph} AS uncorroborated",
+        )
+        .where("misplaced_reports > 0 OR impossible OR uncorroborated")
+    )
+
+
 def fine_evidence(reports: DataFrame, zone: Zone = DEFAULT_ZONE) -> DataFrame:
     """The distinct reports of each fined crossing, numbered in time order by `seq_no`."""
     fine = [*VEHICLE_ON_ROAD, "time1"]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from roadpulse.functions.road import IS_STOPPED, difference
 from roadpulse.operators.ordered import with_previous
 from roadpulse.rules import ACCIDENT_REPORTS
+from roadpulse.storage.scratch import materialize
 
 # Stopped reports are counted per vehicle and position, whatever their road, direction or lane.
 STOP = ("vid", "pos")
@@ -31,6 +32,9 @@ def accident_alerts(
     before it; the place is the alerting report's. Repeated reports count, and moving in between
     does not restart the count. For streams, see `roadpulse.streaming.accidents`.
 
+    The stops are counted before they are sorted, to find crowded ones. So that this takes no second
+    scan, the stopped reports go to a scratch table unless `reports` is cached.
+
     Args:
         reports: Complete position reports.
         reports_needed: How many stopped reports make an accident, at least 2.
@@ -38,21 +42,27 @@ def accident_alerts(
         max_pause_s: If given, a longer pause between two stopped reports restarts the count.
         separately: Further columns whose values are counted apart and kept in the result.
     """
+    if reports.isStreaming:
+        raise ValueError("use roadpulse.streaming.accidents.start_accident_reporter on a stream")
     if reports_needed < 2:
         raise ValueError("an accident needs at least two stopped reports")
-    lags = {f"time_back_{back}": ("time", back) for back in range(1, reports_needed)}
-    times = ["time", *lags]
     columns = dict.fromkeys([*separately, *STOP, *TIME_ORDER, *order])
     stopped = reports.where(IS_STOPPED).select(*columns)
-    alerts = with_previous(stopped, [*separately, *STOP], order, lags).where(
-        f"{times[-1]} IS NOT NULL"
-    )
+    if not reports.is_cached:
+        stopped = materialize(stopped, "stopped")
+
+    lags = {f"time_back_{back}": ("time", back) for back in range(1, reports_needed)}
+    times = ["time", *lags]
+    conditions = [f"{times[-1]} IS NOT NULL"]
     if max_pause_s is not None:
-        pauses = (difference(later, earlier) for later, earlier in pairwise(times))
-        alerts = alerts.where(" AND ".join(f"{pause} <= {max_pause_s}" for pause in pauses))
-    return alerts.selectExpr(
-        f"least({', '.join(times)}) AS time1",
-        f"greatest({', '.join(times)}) AS time2",
-        *("vid", "xway", "seg", "dir", "pos"),
-        *separately,
+        conditions += [f"{difference(*pair)} <= {max_pause_s}" for pair in pairwise(times)]
+    return (
+        with_previous(stopped, [*separately, *STOP], order, lags)
+        .where(" AND ".join(conditions))
+        .selectExpr(
+            f"least({', '.join(times)}) AS time1",
+            f"greatest({', '.join(times)}) AS time2",
+            *("vid", "xway", "seg", "dir", "pos"),
+            *separately,
+        )
     )

@@ -37,7 +37,7 @@ def session_speed(*, truncate: bool = True) -> str:
     return average_mph(difference("max_pos", "min_pos"), DURATION, truncate=truncate)
 
 
-def zone_sessions(reports: DataFrame, zone: Zone = DEFAULT_ZONE, **extra: Measure) -> DataFrame:
+def zone_sessions(reports: DataFrame, /, zone: Zone = DEFAULT_ZONE, **extra: Measure) -> DataFrame:
     """Every visit to the zone, with `time1`, `time2`, the `session_facts` and `extra` measures."""
     measures = {**session_facts(zone.first_seg, zone.last_seg), **extra}
     return sessionize(reports.where(in_zone(zone)), VEHICLE_ON_ROAD, zone.gap_s, measures)

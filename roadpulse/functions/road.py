@@ -1,11 +1,12 @@
 """Expressions about times, places and speeds. Differences are taken in 64 bits."""
 
-from roadpulse.rules import MPH_PER_METRE_PER_SECOND, SPEED_LIMIT_MPH, Zone
+from roadpulse.rules import MPH_PER_METRE_PER_SECOND, SEGMENT_LENGTH_M, SPEED_LIMIT_MPH, Zone
 from roadpulse.schemas import REPORT_FIELDS
 
 IS_COMPLETE = "(" + " AND ".join(f"{name} IS NOT NULL" for name in REPORT_FIELDS) + ")"
 IS_STOPPED = "(spd = 0)"
 IS_MOVING = "(spd > 0)"
+IS_MISPLACED = f"(seg <> floor(pos / {SEGMENT_LENGTH_M}))"
 
 # Seconds from the making of a report to its arrival.
 DELAY = "(bigint(received) - time)"

@@ -15,6 +15,7 @@ from roadpulse.detectors.radar import speed_fines
 from roadpulse.functions.parsing import is_valid_line, report_columns
 from roadpulse.functions.road import IS_STOPPED, in_zone, is_speeding
 from roadpulse.rules import DEFAULT_RULES, AlertRules
+from roadpulse.schemas import REPORT_FIELDS
 from roadpulse.sources.feeds import LineFolder, feed_rows, parse_line_feed
 from roadpulse.sources.text import malformed_lines, parse_reports, read_lines
 from roadpulse.storage.alert_files import ACCIDENTS, AVG_SPEED_FINES, SPEED_FINES, AlertFile
@@ -46,22 +47,14 @@ def run_alerts(
             are set aside in the Parquet table `quarantine`.
         single_file: Write each output as one file instead of a folder of part files.
     """
-    lines = read_lines(spark, input_path)
-    if strict:
-        parsed = parse_reports(lines).selectExpr("* EXCEPT (file_name)", "NULL AS rejected")
-    else:
-        rejected = f"if({is_valid_line('line')}, NULL, struct(file_name, line)) AS rejected"
-        parsed = lines.selectExpr(*report_columns("line"), rejected)
     # Only the rows that some output needs are cached; a lost executor's share is parsed again.
-    needed = f"{is_speeding(rules.speed_limit_mph)} OR {in_zone(rules.zone)} OR {IS_STOPPED}"
-    cached = parsed.where(f"{needed} OR rejected IS NOT NULL").drop("lane").persist()
-    reports = cached.where("rejected IS NULL")
+    reports = _needed_rows(read_lines(spark, input_path), rules, strict).persist()
 
     def save(output: AlertFile, alerts: DataFrame) -> None:
         output.write(alerts, output_dir, single_file=single_file)
 
     def set_aside() -> None:
-        bad_lines = cached.where("rejected IS NOT NULL").select("rejected.*")
+        bad_lines = reports.where("rejected IS NOT NULL").select("rejected.*")
         write_table(malformed_lines(bad_lines), f"{output_dir}/{QUARANTINE}")
 
     writes = [
@@ -70,10 +63,10 @@ def run_alerts(
         lambda: save(ACCIDENTS, accident_alerts(reports, rules.accident_reports)),
     ]
     try:
-        cached.count()
+        reports.count()
         _run_side_by_side(spark, writes if strict else [*writes, set_aside])
     finally:
-        cached.unpersist()
+        reports.unpersist()
 
 
 def run_live_alerts(
@@ -141,6 +134,23 @@ def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
+def _needed_rows(lines: DataFrame, rules: AlertRules, strict: bool) -> DataFrame:
+    """The reports that a detector will use.
+
+    Unless `strict`, each malformed line adds a row that has only `rejected`, its file and text.
+    """
+    needed = f"{is_speeding(rules.speed_limit_mph)} OR {in_zone(rules.zone)} OR {IS_STOPPED}"
+    if strict:
+        return parse_reports(lines).where(needed).drop("file_name")
+    rejected = f"if({is_valid_line('line')}, NULL, struct(file_name, line)) AS rejected"
+    fields = (f"if(rejected IS NULL, {name}, NULL) AS {name}" for name in REPORT_FIELDS)
+    return (
+        lines.selectExpr(rejected, *report_columns("line"))
+        .where(f"{needed} OR rejected IS NOT NULL")
+        .selectExpr("rejected", *fields)
+    )
+
+
 def _run_side_by_side(spark: SparkSession, actions: list[Callable[[], None]]) -> None:
     """Submit independent Spark actions together, so that each one's last tasks leave no gap."""
     in_session = inheritable_thread_target(spark)

@@ -35,8 +35,8 @@ def summarize_regions(
     labelled = materialize(
         tiled.groupBy(*keys, "tile_x", "tile_y").applyInPandas(_label_tile, tiled.schema), "tiles"
     )
-    home = labelled.where(f"tile_x = {bucket('x', tile_size)} AND tile_y = {bucket('y', tile_size)}")
-    pieces = home.groupBy(*keys, "label").agg(*aggregated(measures))
+    at_home = f"tile_x = {bucket('x', tile_size)} AND tile_y = {bucket('y', tile_size)}"
+    pieces = labelled.where(at_home).groupBy(*keys, "label").agg(*aggregated(measures))
     regions = (
         labelled.where(f"x % {tile_size} = 0 OR y % {tile_size} = 0")
         .selectExpr(*keys, "label", "min(label) OVER (PARTITION BY cell_id) AS other")

@@ -12,14 +12,14 @@ from roadpulse.sources.tables import read_table
 from roadpulse.storage.alert_files import ACCIDENTS, AVG_SPEED_FINES, SPEED_FINES
 from roadpulse.streaming import accidents, cleaning, fines, monitors
 from roadpulse.streaming.replay import replay_lines, replay_reports
-from roadpulse.streaming.runs import LiveJob, StreamRun
+from roadpulse.streaming.runs import LiveJob, StreamRun, streaming_session
 
 
 def stream_traffic_alerts_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the live alerts job on the archived lines, delivered as text files in time order."""
-    lines = read_table(spark, data_dir, "report_lines")
+    lines = read_table(streaming_session(spark), data_dir, "report_lines")
     run = replay_lines(lines, partial(start_alerts, strict=False), output_dir)
     return read_alerts(spark, run.output_dir)
 
@@ -161,5 +161,5 @@ SILENT_VEHICLES_SQL = over_reports("""
 def _replay(
     spark: SparkSession, data_dir: str, order_by: str, job: LiveJob, output_dir: str | None
 ) -> StreamRun:
-    archive = read_table(spark, data_dir, "position_reports")
+    archive = read_table(streaming_session(spark), data_dir, "position_reports")
     return replay_reports(archive, order_by, job, output_dir)

@@ -59,6 +59,18 @@ FINE_NOTICES_SQL = over_reports("""
     ON f.vid = r.vid AND offence_time >= valid_from""")
 
 
+def keeper_fine_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each keeper's fines per day, so that a fleet gets one statement, not a pile of them."""
+    return speeding.keeper_statements(fine_notices(spark, data_dir))
+
+
+KEEPER_STATEMENTS_SQL = f"""
+    SELECT keeper_id, floor(offence_time / 86400)::BIGINT AS day_no,
+           count(DISTINCT vid) AS vehicles, count(*) FILTER (kind = 'speed') AS speed_fines,
+           count(*) FILTER (kind = 'average') AS avg_speed_fines, max(mph) AS top_mph
+    FROM ({FINE_NOTICES_SQL}) GROUP BY ALL"""
+
+
 def speed_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many fines and fined vehicles the limits from 50 to 120 mph would give."""
     return speeding.fines_by_limit(complete_reports(spark, data_dir))

@@ -104,6 +104,20 @@ DOUBLE_FINED_CROSSINGS_SQL = over_reports("""
     FROM fined JOIN session_reports USING (vid, xway, dir, run) WHERE spd > 90 GROUP BY ALL""")
 
 
+def doubtful_avg_speed_fines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the average-speed fines that their own reports contradict, to hold them back."""
+    return zones.doubtful_fines(complete_reports(spark, data_dir))
+
+
+DOUBTFUL_FINES_SQL = over_reports("""
+    SELECT time1, time2, vid, xway, dir, avg_spd, max(spd) AS top_spd,
+           count(*) FILTER (seg <> floor(pos / 1609)) AS misplaced_reports,
+           avg_spd > 200 AS impossible, top_spd <= 60 AS uncorroborated
+    FROM fined JOIN session_reports USING (vid, xway, dir, run)
+    GROUP BY time1, time2, vid, xway, dir, avg_spd
+    HAVING misplaced_reports > 0 OR impossible OR uncorroborated""")
+
+
 def avg_speed_fine_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the trail of reports behind each average-speed fine, for appeals."""
     return zones.fine_evidence(complete_reports(spark, data_dir))

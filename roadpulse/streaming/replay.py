@@ -2,6 +2,8 @@
 
 The archive is cut into consecutive deliveries. Each is put into a live folder, the job is started
 from its checkpoint, works through it and stops. The feed is closed with the last delivery.
+
+The job runs in the archive's session, so read the archive through a `streaming_session`.
 """
 
 import math
@@ -12,7 +14,7 @@ from roadpulse.functions.parsing import field_value
 from roadpulse.sources.feeds import LineFolder, LiveFolder, ReportFolder
 from roadpulse.storage.files import Folder
 from roadpulse.storage.scratch import scratch_folder
-from roadpulse.streaming.runs import LiveJob, StreamRun, run_job, streaming_session
+from roadpulse.streaming.runs import LiveJob, StreamRun, run_job
 
 MIN_DELIVERIES_SETTING = "spark.roadpulse.replay.minDeliveries"
 _DEFAULT_MIN_DELIVERIES = 2
@@ -50,7 +52,7 @@ def _replay(
         deliveries = _write_deliveries(archive, order_by, f"{copy.path}/waiting", kind.file_format)
         inbox = Folder(spark, f"{copy.path}/inbox")
         inbox.create()
-        source = kind(streaming_session(spark), inbox.path)
+        source = kind(spark, inbox.path)
         for number, delivery in enumerate(deliveries):
             if number > 0:
                 run_job(job, source, run)

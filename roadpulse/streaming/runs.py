@@ -1,8 +1,10 @@
 """Starting and awaiting streaming queries whose output survives a restart exactly once."""
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -20,6 +22,10 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Each task merges its own reports into sessions before the shuffle, which defuses shared ids.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Deliveries are small next to tables, and should still be read by all cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Lets a replay write its deliveries side by side without sorting the archive.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 # A local disk keeps checksums of its own, and the default manager starts a process for each rename.
@@ -30,6 +36,7 @@ _LOCAL_DISK_DEFAULTS = {
     ),
 }
 
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 _POLL_S = 0.5
 
 
@@ -48,7 +55,9 @@ def streaming_session(spark: SparkSession) -> SparkSession:
         )
     session = spark.newSession()
     for name, value in settings.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        # Settings of the whole application are shared already, and a session refuses them.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
     return session
 
 
@@ -102,14 +111,23 @@ class StreamRun:
     def for_each_batch(
         self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None], mode: str
     ) -> StreamingQuery:
-        """Start handing micro-batches to `handle`, which may cache them and use scratch tables."""
+        """Start handing micro-batches to `handle`, which may cache them and use scratch tables.
+
+        Spark turns adaptive execution off for a stream with state. The work of `handle` has no
+        state and needs it to split skewed joins, so it gets the job's own setting back.
+        """
+        adaptive = rows.sparkSession.conf.get(_ADAPTIVE_SETTING)
 
         def handle_and_release(batch: DataFrame, batch_id: int) -> None:
+            settings = batch.sparkSession.conf
+            for_stream = settings.get(_ADAPTIVE_SETTING)
+            settings.set(_ADAPTIVE_SETTING, adaptive)
             try:
                 with scratch_scope():
                     handle(batch, batch_id)
             finally:
                 batch.unpersist()
+                settings.set(_ADAPTIVE_SETTING, for_stream)
 
         return self._writer(rows, name).outputMode(mode).foreachBatch(handle_and_release).start()
 

@@ -20,7 +20,7 @@ _ODD_LINES = (
     "time,vid,spd,xway,lane,dir,seg,pos",
     "1,2,95,0,1,0,10",
     "1,2,95,0,1,0,10,5 ",
-    "1,2,95,0,1,0,10,5 ",
+    "1,2,95,0,1,0,10,5\u2028",
     "1,2,95,0,1,0,10,5\u0085,9",
     '1,2,"95",0,1,0,10,5',
     "1,2,95.0,0,1,0,10,5",

@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.default.parallelism", "4")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -78,7 +78,8 @@ class TestCrashes:
 class TestCrossingTimes:
     def test_beats_the_median_on_later_crossings(self, spark, sample_dir):
         result = to_pandas(inference.crossing_time_model(spark, sample_dir))
-        median = scalar(sample_dir, f"SELECT median(duration) FROM crossings WHERE time2 < {CUTOFF}")
+        training = f"crossings WHERE time2 < {CUTOFF}"
+        median = scalar(sample_dir, f"SELECT median(duration) FROM {training}")
         error, baseline = (
             np.abs(np.log(guess / result.actual_s)).mean() for guess in (result.predicted_s, median)
         )
@@ -104,7 +105,8 @@ class TestCrossingTimes:
 class TestSpeedForecast:
     def test_beats_the_mean_on_later_slots(self, spark, sample_dir):
         result = to_pandas(inference.segment_speed_forecast(spark, sample_dir))
-        mean = scalar(sample_dir, f"SELECT avg(actual_spd) FROM ({CELLS}) WHERE slot_start < {CUTOFF}")
+        training = f"({CELLS}) WHERE slot_start < {CUTOFF}"
+        mean = scalar(sample_dir, f"SELECT avg(actual_spd) FROM {training}")
         error, baseline = (
             np.sqrt(((guess - result.actual_spd) ** 2).mean())
             for guess in (result.predicted_spd, mean)
@@ -181,9 +183,27 @@ class TestUnusualTrips:
         assert top.score.min() > 2 * scores.drop(top.index).score.max()
         assert top.speed_fines.sum() == 0
 
-    def test_scores_every_trip_of_awkward_rows(self, spark, awkward_dir):
+    def test_scores_every_trip_of_awkward_rows_as_brute_force_does(self, spark, awkward_dir):
         result = inference.unusual_trip_scores(spark, awkward_dir)
         columns = ["vid", "xway", "dir", "time1", "time2", "reports", "speed_fines"]
         trips = over_reports(f"SELECT {', '.join(columns)} FROM trips")
         assert_matches_sql(result.select(*columns), awkward_dir, trips)
-        assert to_pandas(result).score.between(0, 100).all()
+
+        reports = complete_reports(spark, awkward_dir).collect()
+        judged = [r for r in reports if 0 <= r.spd <= 200 and r.lane in (1, 2, 3)]
+
+        def departure(r):
+            segment = [o for o in judged if (o.xway, o.dir, o.seg) == (r.xway, r.dir, r.seg)]
+            weights = [10 / len(segment) + (o.time // 900 == r.time // 900) for o in segment]
+            speeds = np.array([o.spd for o in segment])
+            norm = np.average(speeds, weights=weights)
+            return (r.spd - norm) / max(np.average((speeds - norm) ** 2, weights=weights) ** 0.5, 5)
+
+        departures = {r: departure(r) for r in set(judged)}
+        for trip in result.collect():
+            squares = [
+                departures[r] ** 2
+                for r in judged
+                if (r.vid, r.xway, r.dir) == trip[:3] and trip.time1 <= r.time <= trip.time2
+            ]
+            assert trip.score == pytest.approx((sum(squares) / (len(squares) + 3)) ** 0.5)

@@ -54,9 +54,8 @@ class TestSessions:
 
     def test_sessions_of_parts_merge_into_sessions_of_the_whole(self, spark):
         events = lopsided_events()
-        odd, even = (
-            sessionize(frame(spark, events[n::2], EVENTS), ["key"], 5, self.MEASURES) for n in (0, 1)
-        )
+        parts = (frame(spark, events[n::2], EVENTS) for n in (0, 1))
+        even, odd = (sessionize(part, ["key"], 5, self.MEASURES) for part in parts)
         merged = merge_sessions(odd.union(even), ["key"], 5, self.MEASURES)
         assert rows_of(merged) == self.brute_force(events, 5)
 
@@ -141,8 +140,8 @@ class TestPeriods:
 
     def test_overlap_counts_across_midnights(self, spark):
         spans = [(k, t * 1_800, (t + 20 * v) * 1_800 - v % 2) for k, t, v in lopsided_events()]
-        counts = overlap_counts(frame(spark, spans, "key INT, span_start INT, span_end INT"), ["key"])
-        assert rows_of(counts) == [
+        table = frame(spark, spans, "key INT, span_start INT, span_end INT")
+        assert rows_of(overlap_counts(table, ["key"])) == [
             (
                 key,
                 time,

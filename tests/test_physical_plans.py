@@ -29,7 +29,6 @@ def shuffles(plan):
     [
         (speed_fines, "GreaterThan(spd,90)", 0),
         (avg_speed_fines, "GreaterThanOrEqual(seg,52)", 2),
-        (accident_alerts, "EqualTo(spd,0)", 1),
     ],
 )
 def test_detectors_filter_at_the_scan_and_stay_in_the_jvm(
@@ -41,6 +40,14 @@ def test_detectors_filter_at_the_scan_and_stay_in_the_jvm(
     assert not re.search("Python|Pandas|SinglePartition|report_id|received", plan)
 
 
+def test_accidents_sort_only_the_stopped_reports_and_only_once(spark, sample_dir, plan_of):
+    reports = complete_reports(spark, sample_dir)
+    alerts = accident_alerts(reports)
+    assert spark.read.parquet(*alerts.inputFiles()).count() == reports.where("spd = 0").count()
+    assert shuffles(plan_of(alerts)) == 1
+    assert not re.search("Python|Pandas|SinglePartition|report_id|received", plan_of(alerts))
+
+
 def test_sessions_are_totalled_by_time_before_they_meet_by_vehicle(spark, sample_dir, plan_of):
     by_vehicle, by_time = re.findall(r"Exchange .*", plan_of(zone.zone_sessions(spark, sample_dir)))
     assert by_time.count("#") > by_vehicle.count("#")
@@ -54,4 +61,5 @@ def test_a_side_is_broadcast_only_while_it_is_small(spark, awkward_dir, plan_of,
 
 
 def test_the_sample_is_cut_down_before_the_shuffle(spark, sample_dir, plan_of):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(radar.fine_audit_sample(spark, sample_dir)))
+    plan = plan_of(radar.fine_audit_sample(spark, sample_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)

@@ -26,12 +26,14 @@ STATEMENTS = {
     radar.speeding_episodes: radar.SPEEDING_EPISODES_SQL,
     radar.repeat_offenders: radar.REPEAT_OFFENDERS_SQL,
     radar.fine_notices: radar.FINE_NOTICES_SQL,
+    radar.keeper_fine_statements: radar.KEEPER_STATEMENTS_SQL,
     radar.speed_limit_sweep: radar.FINES_BY_LIMIT_SQL,
     zone.zone_sessions: zone.ZONE_SESSIONS_SQL,
     zone.avg_speed_fines_exact: zone.TRUE_SPEED_FINES_SQL,
     zone.multi_zone_avg_speed_fines: zone.MULTI_ZONE_FINES_SQL,
     zone.incremental_avg_speed_fines: zone.FINE_CHANGES_SQL,
     zone.double_fined_crossings: zone.DOUBLE_FINED_CROSSINGS_SQL,
+    zone.doubtful_avg_speed_fines: zone.DOUBTFUL_FINES_SQL,
     zone.avg_speed_fine_evidence: zone.FINE_EVIDENCE_SQL,
     zone.zone_hourly_performance: zone.HOURLY_PERFORMANCE_SQL,
     zone.zone_peak_occupancy: zone.PEAK_OCCUPANCY_SQL,

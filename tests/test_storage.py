@@ -18,7 +18,7 @@ def local_path(uri):
 
 class TestScratch:
     def test_tables_lie_in_the_shared_folder_until_their_scope_ends(self, spark):
-        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
         outside = materialize(spark.range(2), "kept")
         with scratch_scope():
             inside = materialize(spark.range(3), "temporary")
@@ -69,8 +69,9 @@ class TestKeyedTable:
 
     def test_a_failed_merge_leaves_no_trace(self, spark, table):
         changes = self.changes(spark, (1, 10, "insert"), (2, 20, "insert")).repartition(2)
+        failing = changes.selectExpr("key", "assert_true(key = 1)::INT AS value", "action")
         with pytest.raises(PySparkException):
-            table.merge(0, changes.selectExpr("key", "assert_true(key = 1)::INT AS value", "action"))
+            table.merge(0, failing)
         assert table.versions() == []
         table.merge(0, changes)
         assert rows_of(table.read()) == [(1, 10), (2, 20)]

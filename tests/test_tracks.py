@@ -56,6 +56,15 @@ def test_recovers_the_trips_of_vehicles_merged_under_one_id(spark, sample_dir):
     assert tracked.track_id.nunique() <= 1.2 * vehicle_trips(known).count()
 
 
+def test_merged_vehicles_get_nearly_the_fines_they_get_under_their_own_ids(spark, sample_dir):
+    known = complete_reports(spark, sample_dir).where("vid <> 0")
+    merged = known.selectExpr("* EXCEPT (vid)", "0L AS vid")
+    crossing = ("xway", "dir", "time1", "time2", "avg_spd")
+    own = set(rows_of(avg_speed_fines(known), *crossing))
+    recovered = set(rows_of(tracked_avg_speed_fines(merged), *crossing))
+    assert len(own & recovered) >= 0.9 * len(own | recovered)
+
+
 def test_every_distinct_awkward_report_gets_one_track(spark, awkward_dir):
     tracked = inference.shared_id_tracks(spark, awkward_dir)
     distinct = over_reports("SELECT DISTINCT * FROM reports")
