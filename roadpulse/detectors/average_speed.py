@@ -5,7 +5,7 @@ direction, with no pause over the zone's gap. A *crossing* is a session that hol
 and takes some time. Its speed is the distance between its outermost positions over its duration;
 the speeds that the vehicle reported play no part.
 
-These functions take a table, or a stream prepared by `roadpulse.streaming.clock.with_clock`.
+These functions take a table or a stream.
 """
 
 from pyspark.sql import DataFrame

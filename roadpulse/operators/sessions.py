@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.measures import Measures, aggregated, combined, highest, lowest, named
 from roadpulse.functions.road import bucket
-
-# The watermarked timestamp column that a stream needs; `roadpulse.streaming.clock` adds it.
-EVENT_TIME = "event_time"
+from roadpulse.operators.event_time import EVENT_TIME, with_watermark
 
 _SPAN = {"time1": lowest("time"), "time2": highest("time")}
 
@@ -18,7 +16,7 @@ def sessionize(rows: DataFrame, keys: Sequence[str], gap_s: int, measures: Measu
     """One row per session: `keys`, its first and last `time` as `time1` and `time2`, `measures`.
 
     Rows exactly `gap_s` apart share a session. A stream emits each session once the watermark has
-    passed its end.
+    passed its end; if it comes without a watermark, it is taken to be in time order.
 
     In a table, rows that fall into one stretch of `gap_s + 1` seconds always share a session, so
     they are totalled before they are shuffled. What one task then has to merge for a key depends on
@@ -26,8 +24,9 @@ def sessionize(rows: DataFrame, keys: Sequence[str], gap_s: int, measures: Measu
     """
     spanned = {**_SPAN, **measures}
     if rows.isStreaming:
+        timed = rows if EVENT_TIME in rows.columns else with_watermark(rows)
         session = F.session_window(EVENT_TIME, f"{gap_s} seconds")
-        return rows.groupBy(*keys, session).agg(*aggregated(spanned)).drop("session_window")
+        return timed.groupBy(*keys, session).agg(*aggregated(spanned)).drop("session_window")
     stretch = named(stretch=bucket("time", gap_s + 1))
     pieces = rows.groupBy(*keys, *stretch).agg(*aggregated(spanned))
     return merge_sessions(pieces, keys, gap_s, measures)

@@ -81,6 +81,11 @@ class LineFolder(LiveFolder):
         Folder(self.spark, f"{self.path}/{_MARKER}").write_text(f"{_MARKER}-{uuid4().hex}", "\n")
 
 
+def endless_feed(stream: DataFrame) -> DataFrame:
+    """A stream of reports or lines from any other source as a feed that is never closed."""
+    return stream.selectExpr("*", f"false AS {END_OF_FEED}")
+
+
 def parse_line_feed(lines: DataFrame, *, strict: bool = True) -> DataFrame:
     """Turn a feed of lines into a feed of reports; a malformed line fails it only if `strict`."""
     if strict:

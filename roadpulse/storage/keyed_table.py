@@ -14,7 +14,10 @@ class KeyedTable:
     Each merge is stored as `changes/version=N` and takes effect when its marker appears in
     `commits`, so a crash leaves the table as it was and a repeated merge changes nothing. Every
     `snapshot_every` merges the whole table is also stored as `snapshots/version=N`, which keeps
-    reads short. Older versions stay readable. One writer may work on a table at a time.
+    reads short; only `changes` still needs the older folders after that.
+
+    One writer may work on a table at a time. An instance sees the table as it was when opened, plus
+    its own merges.
     """
 
     def __init__(
@@ -31,10 +34,15 @@ class KeyedTable:
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
         self._commits = Folder(spark, f"{path}/commits")
+        markers = [name.partition("-") for name in self._commits.names()]
+        self._committed = {
+            kind: sorted(int(version) for prefix, _, version in markers if prefix == kind)
+            for kind in ("changes", "snapshots")
+        }
 
     def versions(self) -> list[int]:
         """The versions merged so far, ascending."""
-        return self._committed("changes")
+        return list(self._committed["changes"])
 
     def merge(self, version: int, changes: DataFrame) -> None:
         """Apply `changes` as `version`, unless that version is already in.
@@ -48,13 +56,13 @@ class KeyedTable:
         if versions and version < versions[-1]:
             raise ValueError(f"version {version} comes after version {versions[-1]}")
         self._commit("changes", version, changes)
-        last_snapshot = max(self._committed("snapshots"), default=-1)
+        last_snapshot = max(self._committed["snapshots"], default=-1)
         if sum(earlier > last_snapshot for earlier in versions) + 1 >= self._snapshot_every:
             self._commit("snapshots", version, self.read())
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
-        snapshots = self._committed("snapshots")[-1:]
+        snapshots = self._committed["snapshots"][-1:]
         snapshot = self._load("snapshots", snapshots, self._schema).drop("version")
         row = f"struct(action, {', '.join(snapshot.columns)})"
         latest = (
@@ -74,10 +82,7 @@ class KeyedTable:
     def _commit(self, kind: str, version: int, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(f"{self._path}/{kind}/version={version}")
         self._commits.write_text(f"{kind}-{version}")
-
-    def _committed(self, kind: str) -> list[int]:
-        markers = (name.partition("-") for name in self._commits.names())
-        return sorted(int(version) for prefix, _, version in markers if prefix == kind)
+        self._committed[kind].append(version)
 
     def _load(self, kind: str, versions: Sequence[int], schema: str) -> DataFrame:
         reader = self._spark.read.schema(f"{schema}, version BIGINT")

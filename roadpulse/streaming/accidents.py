@@ -19,11 +19,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from roadpulse.analytics.alerting import WARNING_S, accident_warnings
 from roadpulse.detectors.accidents import STOP, TIME_ORDER, accident_alerts
 from roadpulse.functions.road import IS_STOPPED
+from roadpulse.operators.event_time import watermark_ms, with_watermark
 from roadpulse.rules import ACCIDENT_REPORTS
 from roadpulse.sources.feeds import complete_feed_reports
 from roadpulse.storage.alert_files import ACCIDENTS
 from roadpulse.storage.scratch import write_table
-from roadpulse.streaming.clock import watermark_ms, with_watermark
 from roadpulse.streaming.runs import StreamRun
 
 WARNINGS = "warnings"

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions.measures import named
 from roadpulse.functions.road import IS_COMPLETE
-from roadpulse.operators.sessions import EVENT_TIME
+from roadpulse.operators.event_time import EVENT_TIME
 from roadpulse.rules import HOUR_S
 from roadpulse.schemas import REPORT_FIELDS
 from roadpulse.sources.feeds import feed_rows

@@ -1,27 +1,20 @@
-"""Event time for feeds, taken from the vehicles' own clocks."""
+"""Which reports of a feed advance its event time."""
 
 from pyspark.sql import DataFrame
 
 from roadpulse.functions.measures import named
 from roadpulse.functions.road import DELAY, IS_COMPLETE
-from roadpulse.operators.sessions import EVENT_TIME
-from roadpulse.rules import DAY_S
+from roadpulse.operators.event_time import with_watermark
 from roadpulse.sources.feeds import END_OF_FEED, feed_rows
 
-# Spark treats every time up to 1970 as late from the start. Shifting by this whole number of days
-# puts all 32-bit times after it and keeps windows aligned.
-_SHIFT_S = 25_000 * DAY_S
-
 # The time of the end marker, decades after any 32-bit time.
 _END_S = 2**32
 
 
 def with_clock(feed: DataFrame, keep: str = "true", disorder_s: int = 0) -> DataFrame:
-    """The complete reports that meet `keep`, with a watermarked `event_time` that they advance.
+    """The complete reports that meet `keep`, with a watermark that only they advance.
 
-    A report is safe if its time is at most `disorder_s` below the highest kept before it; an older
-    one may be dropped by the aggregation that follows. The watermark trails by one second more,
-    because other reports of the newest second may still come. The end marker closes everything.
+    They may be up to `disorder_s` out of order. The end marker closes all sessions and windows.
     """
     timed = feed.where(f"({IS_COMPLETE} AND {keep}) OR {END_OF_FEED}")
     watermarked = with_watermark(timed, f"if({END_OF_FEED}, {_END_S}, time)", disorder_s)
@@ -30,25 +23,9 @@ def with_clock(feed: DataFrame, keep: str = "true", disorder_s: int = 0) -> Data
     return feed_rows(watermarked.observe("clock", *named(highest_time="max(time)")))
 
 
-def with_watermark(rows: DataFrame, time: str = "time", disorder_s: int = 0) -> DataFrame:
-    """Add a watermarked `event_time` for the SQL expression `time`, in seconds."""
-    timed = rows.selectExpr("*", f"timestamp_seconds({time} + {_SHIFT_S}) AS {EVENT_TIME}")
-    return timed.withWatermark(EVENT_TIME, f"{disorder_s + 1} seconds")
-
-
 def arrived_within(max_delay_s: int) -> str:
     """SQL that admits the reports that arrived at most `max_delay_s` after they were made.
 
     On a feed in order of arrival, the admitted reports are never more than that out of order.
     """
     return f"({DELAY} BETWEEN 0 AND {max_delay_s})"
-
-
-def feed_time(timestamp: str) -> str:
-    """SQL that turns an event timestamp back into seconds on the vehicles' clock."""
-    return f"(unix_seconds({timestamp}) - {_SHIFT_S})"
-
-
-def watermark_ms(time: int) -> int:
-    """The watermark value that stands for `time` on the vehicles' clock."""
-    return (time + _SHIFT_S) * 1000

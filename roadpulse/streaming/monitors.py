@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions.measures import highest, named
 from roadpulse.functions.road import in_zone, is_speeding
-from roadpulse.operators.sessions import EVENT_TIME, sessionize
+from roadpulse.operators.event_time import EVENT_TIME, clock_time
+from roadpulse.operators.sessions import sessionize
 from roadpulse.rules import DEFAULT_ZONE, EXIT_LANE, MAX_SILENCE_S, SLOT_S, Zone
 from roadpulse.schemas import CARRIAGEWAY
 from roadpulse.sources.feeds import complete_feed_reports
 from roadpulse.storage.keyed_table import KeyedTable
-from roadpulse.streaming.clock import feed_time, with_clock
+from roadpulse.streaming.clock import with_clock
 from roadpulse.streaming.runs import StreamRun
 
 VEHICLES = "vehicles"
@@ -88,7 +89,7 @@ def start_zone_speeds(
         )
         .selectExpr(
             *CARRIAGEWAY,
-            f"{feed_time('window.start')} AS window_start",
+            f"{clock_time('window.start')} AS window_start",
             *("reports", "vehicles", "speed_fines", "mean_spd"),
         )
     )

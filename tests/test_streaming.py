@@ -6,10 +6,11 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
+from roadpulse import avg_speed_fines
 from roadpulse.cli import main
 from roadpulse.detectors.accidents import ARRIVAL_ORDER
 from roadpulse.schemas import TABLE_SCHEMAS
-from roadpulse.sources.feeds import ReportFolder
+from roadpulse.sources.feeds import ReportFolder, endless_feed
 from roadpulse.storage.alert_files import ACCIDENTS, AVG_SPEED_FINES, SPEED_FINES
 from roadpulse.streaming import accidents, cleaning, fines, monitors
 from roadpulse.streaming.replay import replay_reports
@@ -197,6 +198,20 @@ def test_silence_is_noticed_from_the_reports_of_others(live):
     assert job.table(monitors.SILENT_VEHICLES, "vid", "time") == [(1, 0)]
 
 
+def test_detectors_take_a_stream_from_any_source(spark, live):
+    job = live(None)
+    job.put(drive((0, 52, 0), (30, 56, 900), (61, 54, 0)) + stops(0, 1, 2, 3))
+    stream = spark.readStream.schema(TABLE_SCHEMAS["position_reports"]).parquet(str(job.input))
+    queries = [
+        job.run.append(avg_speed_fines(stream), "fines"),
+        *accidents.start_accident_reporter(endless_feed(stream), job.run),
+    ]
+    for query in queries:
+        query.awaitTermination()
+    assert job.table("fines", "time1", "time2") == [(0, 30)]
+    assert job.alerts(ACCIDENTS, "time1", "time2") == [(0, 3)]
+
+
 def test_a_job_with_an_interval_keeps_taking_files(live):
     job = live(fines.start_speed_radar)
     endless = StreamRun(job.run.output_dir, job.run.checkpoint_dir, "100 milliseconds")
