@@ -14,11 +14,11 @@ from roadpulse.functions.measures import count_rows, named
 from roadpulse.functions.road import HEADING, bucket, difference
 from roadpulse.operators.forest import find_roots
 from roadpulse.operators.joins import broadcast_if_small
-from roadpulse.operators.ordered import with_previous
 from roadpulse.operators.sessions import sessionize
 from roadpulse.rules import (
     MAX_METRES_PER_SECOND,
     MAX_SILENCE_S,
+    MAX_SPEED_MPH,
     MPH_PER_METRE_PER_SECOND,
     REPORT_INTERVAL_S,
 )
@@ -31,6 +31,10 @@ from roadpulse.storage.scratch import materialize
 _REGULAR_STEPS = {30: 30}
 _IRREGULAR_STEPS = {29: 100, 30: 300, 31: 100, 59: 400, 60: 600, 61: 400, 90: 900, 120: 1200}
 
+# Links are sought per second and section of this length. Any real road fits into one section, and
+# as there is one sighting per metre at most, a section fits into one task.
+_SECTION_M = 500_000
+
 _SIGHTING = (*VEHICLE_ON_ROAD, "time", "pos")
 
 
@@ -116,7 +120,7 @@ def _link(earlier: DataFrame, later: DataFrame, steps: Mapping[int, int]) -> Dat
     to be tried. Where candidates compete, the closer one wins.
     """
     table = ", ".join(f"{step}, {tolerance}" for step, tolerance in steps.items())
-    half_way = f"spd / {MPH_PER_METRE_PER_SECOND}D * step / 2"
+    half_way = f"least(greatest(spd, 0), {MAX_SPEED_MPH}) / {MPH_PER_METRE_PER_SECOND}D * step / 2"
     ends = (
         earlier.selectExpr("*", "true AS leads")
         .unionByName(later.selectExpr("*", "false AS leads"))
@@ -127,9 +131,13 @@ def _link(earlier: DataFrame, later: DataFrame, steps: Mapping[int, int]) -> Dat
             f"{HEADING} * pos + if(leads, 1, -1) * {half_way} AS point",
         )
     )
-    lags = {f"other_{name}": (name, 1) for name in ("node", "leads", "point")}
+    in_order = (
+        f"OVER (PARTITION BY {', '.join(VEHICLE_ON_ROAD)}, due, step, rint(point / {_SECTION_M})"
+        " ORDER BY point, node)"
+    )
+    others = (f"lag({name}) {in_order} AS other_{name}" for name in ("node", "leads", "point"))
     candidates = (
-        with_previous(ends, [*VEHICLE_ON_ROAD, "due", "step"], ["point", "node"], lags)
+        ends.selectExpr("*", *others)
         .where("leads <> other_leads AND point - other_point <= tolerance")
         .selectExpr(
             "if(leads, other_node, node) AS node",

@@ -12,8 +12,8 @@ from roadpulse.operators.ordered import with_running
 MAX_BROADCAST_ROWS_SETTING = "spark.roadpulse.maxBroadcastRows"
 _DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
-# A broadcast as-of join tests each row against every version of its key.
-_MAX_BROADCAST_VERSIONS_PER_KEY = 64
+# Most intervals that a row is tested against in one step of a broadcast as-of join.
+_FAN_OUT = 32
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
@@ -49,37 +49,53 @@ def join_as_of(
     `tie_break`. Its other columns are added as they are, nulls included; without a version they are
     null. Rows are neither lost nor multiplied.
 
-    A small history is broadcast as intervals, which leaves `rows` unshuffled. A large or lopsided
-    one is sorted in among the rows and carried forward.
+    A small history is broadcast as intervals, which leaves `rows` unshuffled. A large one is
+    sorted in among the rows and carried forward.
     """
     payload = [name for name in versions.columns if name not in (*keys, "valid_from", tie_break)]
     version = f"max_by(struct(valid_from, {', '.join(payload)}), {tie_break})"
     history = (
         versions.dropna(subset=list(keys)).groupBy(*keys, "valid_from").agg(*named(_held=version))
     )
-    attach = _look_up_intervals if _fits_broadcast(versions, keys) else _carry_forward
-    return attach(rows, history, keys, at).selectExpr(
-        *rows.columns, *(f"_held.{name} AS {name}" for name in payload)
-    )
-
-
-def _fits_broadcast(versions: DataFrame, keys: Sequence[str]) -> bool:
     sizes = versions.groupBy(*keys).count()
-    rows, longest = sizes.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
-    return rows <= _max_broadcast_rows(versions) and longest <= _MAX_BROADCAST_VERSIONS_PER_KEY
+    size, longest = sizes.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
+    if size <= _max_broadcast_rows(versions):
+        joined = _look_up_intervals(rows, history, keys, at, longest)
+    else:
+        joined = _carry_forward(rows, history, keys, at)
+    return joined.selectExpr(*rows.columns, *(f"_held.{name} AS {name}" for name in payload))
 
 
 def _look_up_intervals(
-    rows: DataFrame, history: DataFrame, keys: Sequence[str], at: str
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], at: str, longest: int
 ) -> DataFrame:
-    intervals = history.selectExpr(
-        *(f"{key} AS _{key}" for key in keys),
-        "_held",
-        f"lead(valid_from) OVER (PARTITION BY {', '.join(keys)} ORDER BY valid_from) AS _until",
-    )
-    same_key = " AND ".join(f"{key} = _{key}" for key in keys)
-    holds = f"{same_key} AND _held.valid_from <= {at} AND (_until IS NULL OR {at} < _until)"
-    return rows.join(F.broadcast(intervals), F.expr(holds), "left")
+    """Find each row's interval by broadcast joins; `longest` bounds the versions of one key.
+
+    One join is enough for short histories. A long one is searched coarse to fine: first among every
+    32nd version, then among the 32 that begin with the one found, and likewise for longer ones.
+    """
+    strides = [1]
+    while strides[-1] * _FAN_OUT < longest:
+        strides.append(strides[-1] * _FAN_OUT)
+    in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY valid_from)"
+    ranked = history.selectExpr("*", f"row_number() {in_order} - 1 AS _rank")
+    matches = [f"{key} = _{key}" for key in keys] + [
+        "_found = _found_before",
+        f"_held.valid_from <= {at} AND (_until IS NULL OR {at} < _until)",
+    ]
+    joined = rows.selectExpr("*", "0 AS _rank")
+    for stride in reversed(strides):
+        intervals = ranked.where(f"_rank % {stride} = 0").selectExpr(
+            *(f"{key} AS _{key}" for key in keys),
+            "_held",
+            "_rank",
+            f"_rank - _rank % {stride * _FAN_OUT} AS _found_before",
+            f"lead(valid_from) {in_order} AS _until",
+        )
+        joined = joined.selectExpr(*rows.columns, "_rank AS _found").join(
+            F.broadcast(intervals), F.expr(" AND ".join(matches)), "left"
+        )
+    return joined
 
 
 def _carry_forward(rows: DataFrame, history: DataFrame, keys: Sequence[str], at: str) -> DataFrame:

@@ -106,11 +106,11 @@ def _scan(
     max_rows = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
     counted = rows if sized_by is None else sized_by
     sizes = counted.groupBy(*keys).count().where(f"count > {max_rows}")
-    largest = sizes.orderBy(F.desc("count")).take(_MAX_CROWDED_GROUPS)
-    if not largest:
+    largest = sizes.orderBy(F.desc("count")).limit(_MAX_CROWDED_GROUPS).toArrow()
+    if not largest.num_rows:
         return rows.selectExpr("*", *outputs(_window(keys, order)))
 
-    crowded = F.broadcast(spark.createDataFrame(largest, sizes.schema))
+    crowded = F.broadcast(spark.createDataFrame(largest))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slices = _cut_into_slices(rows.join(crowded, list(keys), "left_semi"), [*keys, *order], tasks)
     # Every task gets one slice of the crowded groups, and its share of the others whole.

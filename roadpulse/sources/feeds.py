@@ -14,13 +14,11 @@ from pyspark.sql.streaming import DataStreamReader
 from roadpulse.functions.parsing import is_valid_line, report_columns
 from roadpulse.functions.road import IS_COMPLETE
 from roadpulse.schemas import TABLE_SCHEMAS
-from roadpulse.sources.text import require_valid_lines
+from roadpulse.sources.text import END_MARKER, IN_END_MARKER, require_valid_lines
 from roadpulse.storage.files import Folder
 
 END_OF_FEED = "end_of_feed"
 
-_MARKER = "END_OF_FEED"
-
 
 class LiveFolder(ABC):
     """A folder in which files arrive whole, to be read in order of modification time."""
@@ -41,7 +39,7 @@ class LiveFolder(ABC):
         """Declare that no more files will arrive. Each call adds a new marker."""
 
     def is_closed(self) -> bool:
-        return Folder(self.spark, self.path).has(_MARKER)
+        return Folder(self.spark, self.path).has(END_MARKER)
 
     def _reader(self) -> DataStreamReader:
         reader = self.spark.readStream.format(self.file_format).option("recursiveFileLookup", True)
@@ -61,7 +59,7 @@ class ReportFolder(LiveFolder):
 
     def close(self) -> None:
         marker = self.spark.range(1, numPartitions=1).selectExpr(f"true AS {END_OF_FEED}")
-        marker.write.mode("append").parquet(f"{self.path}/{_MARKER}")
+        marker.write.mode("append").parquet(f"{self.path}/{END_MARKER}")
 
 
 class LineFolder(LiveFolder):
@@ -74,11 +72,12 @@ class LineFolder(LiveFolder):
         return text.selectExpr(
             "_metadata.file_path AS file_name",
             "value AS line",
-            f"startswith(_metadata.file_name, '{_MARKER}') AS {END_OF_FEED}",
+            f"{IN_END_MARKER} AS {END_OF_FEED}",
         )
 
     def close(self) -> None:
-        Folder(self.spark, f"{self.path}/{_MARKER}").write_text(f"{_MARKER}-{uuid4().hex}", "\n")
+        markers = Folder(self.spark, f"{self.path}/{END_MARKER}")
+        markers.write_text(f"{END_MARKER}-{uuid4().hex}", "\n")
 
 
 def endless_feed(stream: DataFrame) -> DataFrame:

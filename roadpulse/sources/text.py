@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.functions.parsing import is_valid_line, line_fault, report_columns
 
+# Files named like this mark a live folder as complete and hold no reports.
+END_MARKER = "END_OF_FEED"
+IN_END_MARKER = f"startswith(_metadata.file_name, '{END_MARKER}')"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """`file_name` and `line` for each line of a file, a folder tree or a glob."""
-    text = spark.read.text(path, recursiveFileLookup=True)
+    text = spark.read.text(path, recursiveFileLookup=True).where(f"NOT {IN_END_MARKER}")
     return text.selectExpr("_metadata.file_path AS file_name", "value AS line")
 
 

@@ -96,11 +96,12 @@ class TestOrderedGroups:
 
 @pytest.mark.usefixtures("either_size")
 class TestJoins:
-    def test_as_of(self, spark):
-        events = lopsided_events(span=20)
+    @pytest.mark.parametrize(("count", "span"), [(60, 15), (4_000, 2_000)], ids=["short", "long"])
+    def test_as_of(self, spark, count, span):
+        events = lopsided_events(span=span + 5)
         versions = [
             (key, time, serial, value or None)
-            for serial, (key, time, value) in enumerate(lopsided_events(60, span=15, seed=1))
+            for serial, (key, time, value) in enumerate(lopsided_events(count, span, seed=1))
         ]
         history = frame(spark, versions * 2, "key INT, valid_from INT, serial INT, held INT")
         joined = join_as_of(frame(spark, events, EVENTS), history, ["key"], "time", "serial")

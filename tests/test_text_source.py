@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from roadpulse import parse_reports, read_reports
+from roadpulse.sources.feeds import LineFolder
 from roadpulse.sources.text import malformed_lines
 from tests.support import INT_MAX, INT_MIN, frame, rows_of
 
@@ -66,6 +67,12 @@ def test_formatting_and_parsing_gives_the_reports_back(spark, reports):
     assert rows_of(parse_reports(lines)) == sorted(reports)
 
 
+def test_a_closed_live_folder_can_be_read_as_a_batch(spark, tmp_path):
+    (tmp_path / "reports.csv").write_text(ACCEPTED[0])
+    LineFolder(spark, str(tmp_path)).close()
+    assert read_reports(spark, str(tmp_path)).count() == 1
+
+
 def test_reads_nested_compressed_and_crlf_files(spark, tmp_path):
     (tmp_path / "day1").mkdir()
     (tmp_path / "day1" / "a.csv.gz").write_bytes(gzip.compress(b"1,1,1,1,1,1,1,1\n"))
