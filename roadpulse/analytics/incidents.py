@@ -10,7 +10,7 @@ from roadpulse.detectors.radar import speed_fines
 from roadpulse.functions.measures import Measure, count_rows, highest, lowest, named, total
 from roadpulse.functions.road import IS_MOVING, IS_STOPPED, difference, segment_behind
 from roadpulse.operators.forest import find_roots
-from roadpulse.operators.joins import broadcast_if_small, join_as_of
+from roadpulse.operators.joins import join_as_of, join_by_size
 from roadpulse.operators.ordered import with_running
 from roadpulse.operators.periods import events_near, period_totals
 from roadpulse.operators.sessions import sessionize
@@ -32,17 +32,17 @@ def incidents(reports: DataFrame, **extra: Measure) -> DataFrame:
 def incidents_with_departure(reports: DataFrame) -> DataFrame:
     """Incidents with `moved_at`, when the vehicle next moved on that carriageway, if ever."""
     found = materialize(incidents(reports), "incidents")
-    moving = (
-        reports.where(IS_MOVING)
-        .join(broadcast_if_small(found), list(VEHICLE_ON_ROAD), "left_semi")
-        .selectExpr(*VEHICLE_ON_ROAD, "time AS moving_time")
-    )
+    moving = reports.where(IS_MOVING).selectExpr(*VEHICLE_ON_ROAD, "time AS moving_time")
+    involved = join_by_size(moving, found, VEHICLE_ON_ROAD, "left_semi")
     # Read from the future backwards, the lowest moving time so far is the next one to come.
-    timeline = found.unionByName(moving, allowMissingColumns=True).selectExpr(
+    timeline = found.unionByName(involved, allowMissingColumns=True).selectExpr(
         "*", "-bigint(nvl(moving_time, time2)) AS backwards", "moving_time IS NOT NULL AS moves"
     )
     scanned = with_running(
-        timeline, VEHICLE_ON_ROAD, ["backwards", "moves"], {"moved_at": lowest("moving_time")}
+        materialize(timeline, "timeline"),
+        keys=VEHICLE_ON_ROAD,
+        order=["backwards", "moves"],
+        measures={"moved_at": lowest("moving_time")},
     )
     return scanned.where("NOT moves").select(*found.columns, "moved_at")
 
@@ -90,6 +90,8 @@ def speed_impact(reports: DataFrame, period_s: int = 600, segments_behind: int =
     """Volume and mean speed of the other traffic approaching each incident, before and after it.
 
     The other vehicles' totals are those of all traffic less those of the stopped vehicle itself.
+    Both are found in one pass: each period is asked once of everyone's reports, with weight 1, and
+    once of the vehicle's own, with weight -1.
     """
     periods = (
         materialize(incidents(reports), "incidents")
@@ -138,6 +140,7 @@ def incident_chains(reports: DataFrame, within_s: int = 1800, segments_ahead: in
     own segment or the next ones ahead. Ties go to the lowest vehicle id, segment and position.
     """
     found = materialize(incidents(reports, node=lowest("report_id")), "incidents")
+    # The join prefers the greatest precedence, and `~` reverses an order without overflowing.
     causes = found.selectExpr("*", f"explode(sequence(0, {segments_ahead})) AS behind").selectExpr(
         *CARRIAGEWAY,
         f"{segment_behind('behind')} AS seg",

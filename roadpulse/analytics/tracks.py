@@ -13,7 +13,7 @@ from roadpulse.detectors.average_speed import avg_speed_fines
 from roadpulse.functions.measures import count_rows, named
 from roadpulse.functions.road import HEADING, bucket, difference
 from roadpulse.operators.forest import find_roots
-from roadpulse.operators.joins import broadcast_if_small
+from roadpulse.operators.joins import join_by_size
 from roadpulse.operators.sessions import sessionize
 from roadpulse.rules import (
     MAX_METRES_PER_SECOND,
@@ -47,7 +47,7 @@ def shared_ids(reports: DataFrame, min_conflicts: int = 3) -> DataFrame:
     """
     reach = f"{MAX_METRES_PER_SECOND} * {difference('max(time)', 'min(time)')}"
     conflict = (
-        f"min(xway) < max(xway) OR min(dir) < max(dir)"
+        "min(xway) < max(xway) OR min(dir) < max(dir)"
         f" OR {difference('max(pos)', 'min(pos)')} > {reach}"
     )
     conflicts = (
@@ -70,8 +70,8 @@ def with_tracks(reports: DataFrame) -> DataFrame:
     Under a shared id, `track_id` is the id of the first report of the track, which follows one
     vehicle along one carriageway. An id that is not shared keeps all its reports in track 0.
     """
-    shared = broadcast_if_small(materialize(shared_ids(reports), "shared-ids"))
-    mixed = reports.join(shared, "vid", "left_semi")
+    shared = materialize(shared_ids(reports), "shared-ids")
+    mixed = join_by_size(reports, shared, ["vid"], "left_semi")
     # Re-sent reports are one sighting, so that they stay on one track.
     sightings = materialize(
         mixed.groupBy(*_SIGHTING).agg(*named(node="min(report_id)", spd="min_by(spd, report_id)")),
@@ -82,7 +82,7 @@ def with_tracks(reports: DataFrame) -> DataFrame:
     )
     tracked = mixed.distinct().join(tracks, list(_SIGHTING)).selectExpr("*", "true AS shared")
     return (
-        reports.join(shared, "vid", "left_anti")
+        join_by_size(reports, shared, ["vid"], "left_anti")
         .distinct()
         .selectExpr(*reports.columns, "false AS shared", "0L AS track_id")
         .unionByName(tracked)
@@ -117,7 +117,7 @@ def _link(earlier: DataFrame, later: DataFrame, steps: Mapping[int, int]) -> Dat
 
     Two reports of one vehicle, each carried at its own speed over half the time between them, meet
     at about one point. So candidates are neighbours in the order of that point, and no pairs need
-    to be tried. Where candidates compete, the closer one wins.
+    to be tried. Where candidates compete, the tighter tolerance wins, then the closer match.
     """
     table = ", ".join(f"{step}, {tolerance}" for step, tolerance in steps.items())
     half_way = f"least(greatest(spd, 0), {MAX_SPEED_MPH}) / {MPH_PER_METRE_PER_SECOND}D * step / 2"

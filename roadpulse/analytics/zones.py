@@ -14,7 +14,7 @@ from roadpulse.detectors.average_speed import (
 )
 from roadpulse.functions.measures import count_rows, highest, lowest, named, total
 from roadpulse.functions.road import IS_MISPLACED, bucket, in_zone, is_speeding
-from roadpulse.operators.joins import broadcast_if_small, join_spans
+from roadpulse.operators.joins import join_by_size, join_spans
 from roadpulse.operators.ordered import with_running
 from roadpulse.operators.periods import overlap_counts
 from roadpulse.operators.sessions import sessionize
@@ -55,10 +55,9 @@ def multi_zone_fines(
     covered = control_zones.where("first_seg < last_seg AND limit_mph IS NOT NULL").selectExpr(
         "*", f"explode(sequence({seg_key('first_seg')}, {seg_key('last_seg')})) AS seg_key"
     )
-    inside = (
-        reports.selectExpr("*", f"{seg_key('seg')} AS seg_key")
-        .join(broadcast_if_small(covered), ["xway", "seg_key"])
-        .where("seg BETWEEN first_seg AND last_seg")
+    keyed = reports.selectExpr("*", f"{seg_key('seg')} AS seg_key")
+    inside = join_by_size(keyed, covered, ["xway", "seg_key"]).where(
+        "seg BETWEEN first_seg AND last_seg"
     )
     keys = ["zone_id", "limit_mph", *VEHICLE_ON_ROAD]
     sessions = sessionize(inside, keys, gap_s, session_facts("first_seg", "last_seg"))

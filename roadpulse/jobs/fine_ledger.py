@@ -8,7 +8,7 @@ from roadpulse.detectors.average_speed import (
     session_facts,
     zone_sessions,
 )
-from roadpulse.operators.joins import broadcast_if_small
+from roadpulse.operators.joins import join_by_size
 from roadpulse.operators.sessions import merge_sessions
 from roadpulse.rules import DEFAULT_ZONE, Zone
 from roadpulse.schemas import VEHICLE_ON_ROAD
@@ -42,15 +42,12 @@ class FineLedger:
         if load_no in applied:
             return
         fresh = write_table(zone_sessions(reports, self._zone), self._load_path(load_no))
-        touched = broadcast_if_small(fresh.select(*VEHICLE_ON_ROAD))
-        pieces = (
-            self._spark.read.schema(fresh.schema)
-            .parquet(*map(self._load_path, [*applied, load_no]))
-            .join(touched, touched.columns, "left_semi")
-        )
+        loads = map(self._load_path, [*applied, load_no])
+        stored = self._spark.read.schema(fresh.schema).parquet(*loads)
+        pieces = join_by_size(stored, fresh, VEHICLE_ON_ROAD, "left_semi")
         facts = session_facts(self._zone.first_seg, self._zone.last_seg)
         sessions = merge_sessions(pieces, VEHICLE_ON_ROAD, self._zone.gap_s, facts)
-        before = self.fines().join(touched, touched.columns, "left_semi")
+        before = join_by_size(self.fines(), fresh, VEHICLE_ON_ROAD, "left_semi")
         after = fined_crossings(sessions, self._zone.limit_mph)
         self._fines.merge(load_no, _differences(before, after))
 

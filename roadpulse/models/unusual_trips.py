@@ -22,7 +22,7 @@ _IS_JUDGED = f"(spd BETWEEN 0 AND {MAX_SPEED_MPH} AND lane > 0 AND lane < {EXIT_
 
 
 def score_trips(reports: DataFrame) -> DataFrame:
-    """One row per trip, with a `score` that is about 1 for ordinary driving and higher for unusual.
+    """One row per trip, with a `score` that stays below about 1 for ordinary driving.
 
     Each report in a travel lane departs from the norm of its segment and quarter hour by some
     number of standard deviations, so 60 mph through a queue stands out and crawling in it does

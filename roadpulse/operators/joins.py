@@ -1,4 +1,4 @@
-"""Joins on time that never pair all rows of a key with each other."""
+"""Joins that check what they broadcast and never pair all rows of a key with each other."""
 
 from collections.abc import Sequence
 
@@ -16,12 +16,30 @@ _DEFAULT_MAX_BROADCAST_ROWS = 500_000
 _FAN_OUT = 32
 
 
-def broadcast_if_small(side: DataFrame) -> DataFrame:
-    """Count a narrow join side, and mark it for broadcast if it is small or else for a shuffle.
+def join_by_size(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Count the narrow table `side`, and broadcast it if it is small or else `join_shuffled`.
 
     Spark's own size estimate does not see the growth that `explode` causes, so it is not relied on.
     """
-    return side.hint("broadcast" if side.count() <= _max_broadcast_rows(side) else "merge")
+    if side.count() <= _max_broadcast_rows(side):
+        return rows.join(F.broadcast(side), list(keys), how)
+    return join_shuffled(rows, side, keys, how)
+
+
+def join_shuffled(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A sort-merge join whose crowded keys adaptive execution is always free to split.
+
+    It does so only if no step before or after the join shares its partitioning. Joining also on a
+    hash of a key, which no other step knows, rules that out.
+    """
+    # Hashed as text, so that the two sides may hold the key in integers of different widths.
+    extra = f"hash(string({keys[0]})) AS _key_hash"
+    left, right = (table.selectExpr("*", extra) for table in (rows, side))
+    return left.join(right.hint("merge"), [*keys, "_key_hash"], how).drop("_key_hash")
 
 
 def join_spans(rows: DataFrame, spans: DataFrame, keys: Sequence[str], bucket_s: int) -> DataFrame:
@@ -32,9 +50,9 @@ def join_spans(rows: DataFrame, spans: DataFrame, keys: Sequence[str], bucket_s:
     """
     touched = f"sequence({bucket('span_start', bucket_s)}, {bucket('span_end', bucket_s)})"
     pieces = spans.selectExpr("*", f"explode({touched}) AS _bucket")
+    placed = rows.selectExpr("*", f"{bucket('time', bucket_s)} AS _bucket")
     return (
-        rows.selectExpr("*", f"{bucket('time', bucket_s)} AS _bucket")
-        .join(broadcast_if_small(pieces), [*keys, "_bucket"])
+        join_by_size(placed, pieces, [*keys, "_bucket"])
         .where("time BETWEEN span_start AND span_end")
         .drop("_bucket", "span_start", "span_end")
     )

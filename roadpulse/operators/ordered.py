@@ -9,14 +9,17 @@ lead-in rows that stand for everything before it. The result is the same either
 
 from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.measures import Measures, combined
 from roadpulse.storage.scratch import materialize
 
+# A group is crowded if it has more rows than this setting allows. If that is unset, it is crowded
+# if it is larger than an average shuffle partition and large enough to be worth the extra steps.
 MAX_GROUP_ROWS_SETTING = "spark.roadpulse.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = 1_000_000
+_MIN_CROWDED_ROWS = 200_000
 
 # Bounds the list of crowded keys. A group that misses it has under 1/20,000 of the rows, so it is
 # no larger than an ordinary shuffle partition and takes the plain window.
@@ -102,16 +105,11 @@ def _scan(
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add the window expressions `outputs`, starting each slice with the rows from `lead_in`."""
-    spark = rows.sparkSession
-    max_rows = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
-    counted = rows if sized_by is None else sized_by
-    sizes = counted.groupBy(*keys).count().where(f"count > {max_rows}")
-    largest = sizes.orderBy(F.desc("count")).limit(_MAX_CROWDED_GROUPS).toArrow()
-    if not largest.num_rows:
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = _crowded_keys(rows if sized_by is None else sized_by, keys, tasks)
+    if crowded is None:
         return rows.selectExpr("*", *outputs(_window(keys, order)))
 
-    crowded = F.broadcast(spark.createDataFrame(largest))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slices = _cut_into_slices(rows.join(crowded, list(keys), "left_semi"), [*keys, *order], tasks)
     # Every task gets one slice of the crowded groups, and its share of the others whole.
     return (
@@ -127,6 +125,17 @@ def _scan(
     )
 
 
+def _crowded_keys(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame | None:
+    """The keys of the groups that would hold up a task, marked for broadcast, if there are any."""
+    spark = rows.sparkSession
+    configured = spark.conf.get(MAX_GROUP_ROWS_SETTING, None)
+    sizes = rows.groupBy(*keys).count().where(f"count > {int(configured or _MIN_CROWDED_ROWS)}")
+    largest = sizes.orderBy(F.desc("count")).limit(_MAX_CROWDED_GROUPS).toArrow()
+    if largest.num_rows and configured is None:
+        largest = largest.filter(pc.field("count") > rows.count() // tasks)
+    return F.broadcast(spark.createDataFrame(largest)) if largest.num_rows else None
+
+
 def _cut_into_slices(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
     """Number consecutive ranges of about equal size in the column `_slice`.
 

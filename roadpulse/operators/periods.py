@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from roadpulse.functions.measures import Measures, combined, named
 from roadpulse.functions.road import bucket
-from roadpulse.operators.joins import broadcast_if_small
+from roadpulse.operators.joins import join_by_size, join_shuffled
 from roadpulse.rules import DAY_S
 
 
@@ -61,8 +61,7 @@ def period_totals(
         .where("wanted")
         .drop("wanted")
     )
-    # The halves grow with the periods, and their size is hard for Spark to estimate.
-    answered = periods.join(halves.hint("merge"), [*keys, "start"], "left")
+    answered = join_shuffled(periods, halves, [*keys, "start"], "left")
     return answered.groupBy(*per).agg(*combined(measures))
 
 
@@ -72,11 +71,8 @@ def events_near(
     """The events in the blocks that the periods touch; spares `period_totals` all the others."""
     first = bucket("start", length_s)
     touched = periods.selectExpr(*keys, f"explode(array({first}, {first} + 1)) AS _block")
-    return (
-        events.selectExpr("*", f"{bucket('time', length_s)} AS _block")
-        .join(broadcast_if_small(touched.distinct()), [*keys, "_block"], "left_semi")
-        .drop("_block")
-    )
+    placed = events.selectExpr("*", f"{bucket('time', length_s)} AS _block")
+    return join_by_size(placed, touched.distinct(), [*keys, "_block"], "left_semi").drop("_block")
 
 
 def overlap_counts(spans: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -85,13 +85,12 @@ class TestOrderedGroups:
             for n, row in enumerate(group)
         ]
 
-    @pytest.mark.usefixtures("as_if_huge")
     @pytest.mark.parametrize("time", ["id", "0"], ids=["distinct rows", "identical rows"])
     def test_no_task_gets_much_of_a_crowded_group(self, spark, time):
-        rows = spark.range(8_000, numPartitions=16).selectExpr("1 AS key", f"{time} AS time")
+        rows = spark.range(240_000, numPartitions=16).selectExpr("1 AS key", f"{time} AS time")
         scanned = with_running(rows, ["key"], ["time"], {"place": count_rows()})
         tasks = scanned.groupBy(*named(task="spark_partition_id()")).agg(*named(n="count(place)"))
-        assert max(n for _, n in rows_of(tasks)) <= 2_000
+        assert max(n for _, n in rows_of(tasks)) <= 60_000
 
 
 @pytest.mark.usefixtures("either_size")

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from roadpulse import accident_alerts, avg_speed_fines, speed_fines
+from roadpulse.operators.joins import join_shuffled
 from roadpulse.plans import radar, zone
 from roadpulse.sources.tables import complete_reports
 
@@ -60,6 +61,16 @@ def test_a_side_is_broadcast_only_while_it_is_small(spark, awkward_dir, plan_of,
     assert not re.search("Broadcast|Cartesian", plan_of(query(spark, awkward_dir)))
 
 
+def test_a_crowded_join_key_is_split_even_between_steps_on_the_same_key(spark, plan_of, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 4 = 0, id, 0) AS key", "id")
+    side = spark.range(100).selectExpr("id % 50 AS key").distinct()
+    totals = join_shuffled(rows, side, ["key"], "left_semi").groupBy("key").sum("id")
+    assert len(totals.collect()) == 13
+    assert "skew=true" in plan_of(totals)
+
+
 def test_the_sample_is_cut_down_before_the_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(radar.fine_audit_sample(spark, sample_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
