@@ -103,16 +103,19 @@ def start_alerts(
     rules: AlertRules = DEFAULT_RULES,
     strict: bool = True,
     disorder_s: int = 0,
+    state_entries: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the three detectors on a feed of lines in time order, give or take `disorder_s`.
 
-    A malformed line fails the queries if `strict`, and is otherwise appended to `quarantine`.
+    A malformed line fails the queries if `strict`, and is otherwise appended to `quarantine`. For
+    `state_entries`, see `StopCounter`.
     """
     feed = parse_line_feed(lines, strict=strict)
+    counter = StopCounter(reports_needed=rules.accident_reports, state_entries=state_entries)
     queries = [
         *start_speed_radar(feed, run, rules.speed_limit_mph),
         *start_avg_speed_control(feed, run, rules.zone, disorder_s),
-        *start_accident_reporter(feed, run, StopCounter(reports_needed=rules.accident_reports)),
+        *start_accident_reporter(feed, run, counter),
     ]
     if not strict:
         queries.append(run.append(malformed_lines(feed_rows(lines)), QUARANTINE))

@@ -20,8 +20,8 @@ def stream_traffic_alerts_job(
 ) -> DataFrame:
     """Run the live alerts job on the archived lines, delivered as text files in time order."""
     lines = read_table(streaming_session(spark), data_dir, "report_lines")
-    run = replay_lines(lines, partial(start_alerts, strict=False), output_dir)
-    return read_alerts(spark, run.output_dir)
+    job = partial(start_alerts, strict=False, state_entries=accidents.entries_for_backfill(lines))
+    return read_alerts(spark, replay_lines(lines, job, output_dir).output_dir)
 
 
 def stream_speed_fines(
@@ -59,7 +59,7 @@ def stream_accidents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raise accident alerts, counting each vehicle's stopped reports in order of arrival."""
-    counter = accidents.StopCounter(order=ARRIVAL_ORDER)
+    counter = _stop_counter(spark, data_dir, order=ARRIVAL_ORDER)
     job = partial(accidents.start_accident_reporter, counter=counter)
     return ACCIDENTS.read(spark, _replay(spark, data_dir, "received", job, output_dir).output_dir)
 
@@ -73,7 +73,7 @@ def stream_accidents_expiring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raise accident alerts, forgetting a stop after an hour without a stopped report."""
-    counter = accidents.StopCounter(forget_after_s=HOUR_S)
+    counter = _stop_counter(spark, data_dir, forget_after_s=HOUR_S)
     job = partial(accidents.start_accident_reporter, counter=counter)
     return ACCIDENTS.read(spark, _replay(spark, data_dir, "time", job, output_dir).output_dir)
 
@@ -87,7 +87,8 @@ def stream_accident_warnings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Warn moving vehicles of an accident just reported in their segment or the four ahead."""
-    run = _replay(spark, data_dir, "time", accidents.start_accident_warnings, output_dir)
+    job = partial(accidents.start_accident_warnings, counter=_stop_counter(spark, data_dir))
+    run = _replay(spark, data_dir, "time", job, output_dir)
     return run.read_table(spark, accidents.WARNINGS)
 
 
@@ -158,6 +159,11 @@ SILENT_VEHICLES_SQL = over_reports("""
       lead(time::BIGINT) OVER (PARTITION BY vid ORDER BY time, report_id) - time > 120, true)""")
 
 
+def _stop_counter(spark: SparkSession, data_dir: str, **settings) -> accidents.StopCounter:
+    entries = accidents.entries_for_backfill(read_table(spark, data_dir, "position_reports"))
+    return accidents.StopCounter(state_entries=entries, **settings)
+
+
 def _replay(
     spark: SparkSession, data_dir: str, order_by: str, job: LiveJob, output_dir: str | None
 ) -> StreamRun:

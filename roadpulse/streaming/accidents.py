@@ -6,7 +6,7 @@ front. So a stop with a huge number of reports is split like any other crowded g
 of its rows pass through the one task that holds its state.
 """
 
-import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
@@ -28,6 +28,12 @@ from roadpulse.streaming.runs import StreamRun
 
 WARNINGS = "warnings"
 
+# A backfill gets one state entry per this many reports, which bounds the stops in an entry.
+_REPORTS_PER_ENTRY = 10_000
+_MIN_ENTRIES = 64
+
+_TimesByStop = dict[tuple[int, int], list[int]]
+
 
 @dataclass(frozen=True)
 class StopCounter:
@@ -39,26 +45,33 @@ class StopCounter:
         reports_needed: How many stopped reports make an accident.
         forget_after_s: On a feed in time order, a longer pause restarts a stop's count and frees
             its state. By default nothing expires and no report is too late.
+        state_entries: Spread the stops over this many state entries, by hash, instead of giving
+            each its own. Every entry touched costs a Python call, so this is much faster when a
+            micro-batch touches most of them, as in a backfill. Fixed for the life of a checkpoint.
     """
 
     order: Sequence[str] = TIME_ORDER
     reports_needed: int = ACCIDENT_REPORTS
     forget_after_s: int | None = None
+    state_entries: int | None = None
 
     def with_remembered_stops(self, reports: DataFrame) -> DataFrame:
         """The stream, with `turn` 0, plus the earlier reports of its stops, with `turn` below 0."""
         # Only times are remembered, so the order of reports with equal times does not matter.
         sequence = [*takewhile(lambda column: column != "time", self.order), "time"]
         memory = _StopMemory(sequence, self.reports_needed - 1, self.forget_after_s)
-        stopped = reports.where(IS_STOPPED).selectExpr(*STOP, *sequence, "time AS clock")
+        entry = f"xxhash64({', '.join(STOP)})"
+        if self.state_entries is not None:
+            entry = f"pmod({entry}, {self.state_entries})"
+        stopped = reports.where(IS_STOPPED).selectExpr(*STOP, *sequence, f"{entry} AS entry")
         latest = stopped.mapInPandas(memory.keep_latest, stopped.schema)
         timeout = GroupStateTimeout.NoTimeout
         if self.forget_after_s is not None:
             latest, timeout = with_watermark(latest), GroupStateTimeout.EventTimeTimeout
-        remembered = latest.groupBy(*STOP).applyInPandasWithState(
+        remembered = latest.groupBy("entry").applyInPandasWithState(
             memory.swap,
             outputStructType="vid BIGINT, pos INT, time INT, spd INT, turn INT",
-            stateStructType="times ARRAY<INT>",
+            stateStructType="stops ARRAY<STRUCT<vid BIGINT, pos INT, times ARRAY<INT>>>",
             outputMode="append",
             timeoutConf=timeout,
         )
@@ -87,44 +100,57 @@ class _StopMemory:
     forget_after_s: int | None
 
     def keep_latest(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Thin out reports before the shuffle; `clock` is a time that the feed has reached."""
+        """Thin out each stop's reports before they are shuffled to its state."""
         for batch in batches:
-            stops = batch.sort_values(self.sequence).groupby(list(STOP))
-            yield stops.tail(self.size).assign(clock=batch["time"].max())
+            yield batch.sort_values(self.sequence).groupby(list(STOP)).tail(self.size)
 
     def swap(
-        self, stop: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+        self, _entry: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        """Store a stop's latest times, and emit the ones stored before as stopped reports."""
-        if state.hasTimedOut:
-            state.remove()
-            return
-        latest, clock = [], -math.inf
+        """Store the latest times of the reported stops, and emit the ones stored before."""
+        stored = {(vid, pos): times for vid, pos, times in state.get[0]} if state.exists else {}
+        recalled = []
+        for stop, times in self._latest_times(batches).items():
+            earlier = stored.get(stop, [])
+            recalled += [(*stop, time, 0, turn) for turn, time in enumerate(earlier, -len(earlier))]
+            stored[stop] = [*earlier, *times][-self.size :]
+        self._store(stored, state)
+        if recalled:
+            yield pd.DataFrame(recalled, columns=[*STOP, "time", "spd", "turn"])
+
+    def _latest_times(self, batches: Iterator[pd.DataFrame]) -> _TimesByStop:
+        latest = defaultdict(list)
         for batch in batches:
-            rows = zip(*(batch[column] for column in self.sequence), strict=True)
-            latest = sorted([*latest, *rows])[-self.size :]
-            clock = max(clock, *batch["clock"])
-        earlier = list(state.get[0]) if state.exists else []
-        times = (earlier + [row[-1] for row in latest])[-self.size :]
-
-        if self.forget_after_s is None:
-            state.update((times,))
-        elif (expiry := times[-1] + self.forget_after_s) >= clock:
-            state.update((times,))
-            state.setTimeoutTimestamp(max(watermark_ms(expiry), state.getCurrentWatermarkMs()))
-        else:
+            columns = (batch[name].tolist() for name in (*STOP, *self.sequence))
+            for vid, pos, *place in zip(*columns, strict=True):
+                latest[vid, pos] = sorted([*latest[vid, pos], place])[-self.size :]
+        return {stop: [time for *_, time in places] for stop, places in latest.items()}
+
+    def _store(self, stops: _TimesByStop, state: GroupState) -> None:
+        """Keep the stops that have not expired, and ask to be called when the next one does."""
+        expiries = {}
+        if self.forget_after_s is not None:
+            now = state.getCurrentWatermarkMs()
+            for stop, times in stops.items():
+                if (expiry := watermark_ms(times[-1] + self.forget_after_s)) >= now:
+                    expiries[stop] = expiry
+            stops = {stop: stops[stop] for stop in expiries}
+        if not stops:
             state.remove()
-
-        if earlier:
-            yield pd.DataFrame(
-                [(*stop, time, 0, turn) for turn, time in enumerate(earlier, -len(earlier))],
-                columns=[*STOP, "time", "spd", "turn"],
-            )
+            return
+        state.update(([(*stop, times) for stop, times in stops.items()],))
+        if expiries:
+            state.setTimeoutTimestamp(min(expiries.values()))
 
 
 DEFAULT_COUNTER = StopCounter()
 
 
+def entries_for_backfill(archive: DataFrame) -> int:
+    """A `StopCounter.state_entries` that keeps the entries small while `archive` is replayed."""
+    return max(archive.count() // _REPORTS_PER_ENTRY, _MIN_ENTRIES)
+
+
 def start_accident_reporter(
     feed: DataFrame, run: StreamRun, counter: StopCounter = DEFAULT_COUNTER
 ) -> list[StreamingQuery]:

@@ -126,13 +126,23 @@ class TestAverageSpeed:
 
 
 class TestAccidents:
+    @pytest.fixture(params=[None, 1], ids=["an entry per stop", "one shared entry"])
+    def reporter(self, request, live):
+        def start(**settings):
+            counter = accidents.StopCounter(state_entries=request.param, **settings)
+            return live(partial(accidents.start_accident_reporter, counter=counter))
+
+        return start
+
     @staticmethod
-    def reporter(**settings):
-        return partial(accidents.start_accident_reporter, counter=accidents.StopCounter(**settings))
+    def remembered_vehicles(job):
+        checkpoint = f"{job.run.checkpoint_dir}/{ACCIDENTS.name}"
+        state = job.source.spark.read.format("statestore").load(checkpoint)
+        return [vid for vid, *_ in rows_of(state.selectExpr("inline(value.groupState.stops)"))]
 
-    def test_each_alert_comes_with_the_delivery_that_causes_it(self, live, configure):
+    def test_each_alert_comes_with_the_delivery_that_causes_it(self, reporter, configure):
         configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
-        job = live(self.reporter(order=ARRIVAL_ORDER))
+        job = reporter(order=ARRIVAL_ORDER)
         job.deliver(stops(500, 100, received=500))
         assert job.alerts(ACCIDENTS) == []
         job.deliver_with_crash(stops(400, 200, 300, 250, 350, received=600))
@@ -141,14 +151,14 @@ class TestAccidents:
         job.deliver(stops(260, received=999_999))
         assert job.alerts(ACCIDENTS, "time1", "time2") == [*expected, (250, 350)]
 
-    def test_a_stop_is_forgotten_only_after_more_than_the_pause(self, live):
-        job = live(self.reporter(forget_after_s=3600))
+    def test_a_stop_is_forgotten_only_after_more_than_the_pause(self, reporter):
+        job = reporter(forget_after_s=3600)
         job.deliver(stops(0, 1, 10, vid=1) + stops(0, 1, 9, vid=2) + stops(2, vid=3))
         job.deliver(stops(3610, vid=4))
-        assert job.state_rows == 3
+        assert self.remembered_vehicles(job) == [1, 2, 4]
         job.deliver(stops(3610, vid=1) + stops(3610, vid=2) + stops(9_000, vid=5))
         assert job.alerts(ACCIDENTS, "vid", "time1", "time2") == [(1, 0, 3610)]
-        assert job.state_rows == 1
+        assert self.remembered_vehicles(job) == [5]
 
     def test_warnings_use_alerts_of_earlier_deliveries(self, live):
         job = live(accidents.start_accident_warnings)
