@@ -20,6 +20,8 @@ _STREAM_DEFAULTS = {
         f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Each task merges its own reports into sessions before the shuffle, which defuses shared ids.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Deliveries are small next to tables, and should still be read by all cores.

@@ -67,7 +67,8 @@ class HandFedJob:
 
 
 @pytest.fixture
-def live(spark, tmp_path):
+def live(spark, tmp_path, configure):
+    configure("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", True)
     return partial(HandFedJob, spark, tmp_path)
 
 
