@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadpulse.functions.measures import highest, named
 from roadpulse.functions.road import bucket
 from roadpulse.operators.ordered import with_running
 
-MAX_BROADCAST_ROWS_SETTING = "spark.roadpulse.maxBroadcastRows"
-_DEFAULT_MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES_SETTING = "spark.roadpulse.maxBroadcastBytes"
+_DEFAULT_MAX_BROADCAST_BYTES = 24 << 20
 
 # Most intervals that a row is tested against in one step of a broadcast as-of join.
 _FAN_OUT = 32
@@ -19,15 +20,20 @@ _FAN_OUT = 32
 def join_by_size(
     rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Count the narrow table `side`, and broadcast it if it is small or else `join_shuffled`.
+    """Measure the table `side`, and broadcast it if it is small or else `join_shuffled`.
 
     Spark's own size estimate does not see the growth that `explode` causes, so it is not relied on.
     """
-    if side.count() <= _max_broadcast_rows(side):
+    if fits_broadcast(side):
         return rows.join(F.broadcast(side), list(keys), how)
     return join_shuffled(rows, side, keys, how)
 
 
+def fits_broadcast(side: DataFrame) -> bool:
+    """Whether the rows, with all their strings and arrays, take few enough bytes to broadcast."""
+    return (side.select(F.sum(_row_bytes(side))).first()[0] or 0) <= _max_broadcast_bytes(side)
+
+
 def join_shuffled(
     rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -75,9 +81,11 @@ def join_as_of(
     history = (
         versions.dropna(subset=list(keys)).groupBy(*keys, "valid_from").agg(*named(_held=version))
     )
-    sizes = versions.groupBy(*keys).count()
-    size, longest = sizes.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
-    if size <= _max_broadcast_rows(versions):
+    sizes = versions.groupBy(*keys).agg(
+        F.sum(_row_bytes(versions)).alias("bytes"), F.count("*").alias("rows")
+    )
+    size, longest = sizes.selectExpr("nvl(sum(bytes), 0)", "nvl(max(rows), 0)").first()
+    if size <= _max_broadcast_bytes(versions):
         joined = _look_up_intervals(rows, history, keys, at, longest)
     else:
         joined = _carry_forward(rows, history, keys, at)
@@ -125,6 +133,26 @@ def _carry_forward(rows: DataFrame, history: DataFrame, keys: Sequence[str], at:
     return carried.where("_asks")
 
 
-def _max_broadcast_rows(side: DataFrame) -> int:
+def _row_bytes(rows: DataFrame) -> Column:
+    return _value_bytes(F.struct("*"), rows.schema)
+
+
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    """About what a value takes in Spark's memory: eight bytes, and its contents if they vary."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, T.StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _value_bytes(F.map_entries(value), T.ArrayType(entry))
+    if isinstance(kind, T.ArrayType):
+        total = F.aggregate(value, slot, lambda n, item: n + _value_bytes(item, kind.elementType))
+        return F.coalesce(total, slot)
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    return slot
+
+
+def _max_broadcast_bytes(side: DataFrame) -> int:
     settings = side.sparkSession.conf
-    return int(settings.get(MAX_BROADCAST_ROWS_SETTING, str(_DEFAULT_MAX_BROADCAST_ROWS)))
+    return int(settings.get(MAX_BROADCAST_BYTES_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))

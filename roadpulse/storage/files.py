@@ -15,6 +15,11 @@ class Folder:
         self._root = self._hadoop.Path(path)
         self._fs = self._root.getFileSystem(self._context._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, so that it means the same to any program on any machine."""
+        return self._fs.makeQualified(self._root).toString()
+
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 

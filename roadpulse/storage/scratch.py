@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where losing an executor cannot harm them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -46,6 +46,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, f"{scratch_folder(spark, purpose).path}/table")
 
 
+def keep_only_result(
+    spark: SparkSession, build: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
+    """`materialize` what `build` returns, and remove the scratch tables that it made on the way."""
+    folder = scratch_folder(spark, purpose)
+    with scratch_scope():
+        return write_table(build(), f"{folder.path}/table")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as a Parquet table in place of any earlier one, and return it read back."""
     rows.write.mode("overwrite").parquet(path)

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import settings as hypothesis_settings
 from pyspark.sql import SparkSession
 
-from roadpulse.operators.joins import MAX_BROADCAST_ROWS_SETTING
+from roadpulse.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from roadpulse.operators.ordered import MAX_GROUP_ROWS_SETTING
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
@@ -55,7 +55,7 @@ def configure(spark):
 def as_if_huge(configure):
     """Make small inputs take the ways meant for crowded groups and large join sides."""
     configure(MAX_GROUP_ROWS_SETTING, 3)
-    configure(MAX_BROADCAST_ROWS_SETTING, 0)
+    configure(MAX_BROADCAST_BYTES_SETTING, 0)
 
 
 @pytest.fixture(params=["small", "huge"])
