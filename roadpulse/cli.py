@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from roadpulse.detectors.accidents import ARRIVAL_ORDER
-from roadpulse.jobs.alerts import run_alerts, run_live_alerts
+from roadpulse.jobs.alerts import run_alerts, run_live_alerts, start_monitored_alerts
 from roadpulse.plans.catalog import all_queries
 from roadpulse.rules import DEFAULT_RULES, HOUR_S, AlertRules, Zone
 from roadpulse.sources.feeds import LineFolder, ReportFolder
@@ -16,6 +16,7 @@ from roadpulse.streaming import accidents, cleaning, fines, monitors
 from roadpulse.streaming.runs import StreamRun, run_job, streaming_session
 
 _WATCHES = {
+    "monitored-alerts": start_monitored_alerts,
     "speed-fines": fines.start_speed_radar,
     "avg-speed-fines": fines.start_avg_speed_control,
     "avg-speed-fines-with-cutoff": fines.start_avg_speed_control_with_cutoff,
@@ -61,6 +62,7 @@ def _live_alerts(args: argparse.Namespace) -> None:
         rules=_rules(args),
         strict=not args.quarantine,
         disorder_s=args.disorder,
+        state_entries=args.state_entries,
         interval=args.interval,
         max_files_per_batch=args.max_files,
         close=args.close,
@@ -69,7 +71,8 @@ def _live_alerts(args: argparse.Namespace) -> None:
 
 def _watch(args: argparse.Namespace) -> None:
     """Run one detector or monitor on a live folder of Parquet reports."""
-    source = ReportFolder(streaming_session(_session()), args.input, args.max_files)
+    spark = streaming_session(_session(), args.checkpoint)
+    source = ReportFolder(spark, args.input, args.max_files)
     run = StreamRun(args.output, args.checkpoint, args.interval)
     run_job(_WATCHES[args.job], source, run, close=args.close)
 
@@ -82,7 +85,10 @@ def _close_feed(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables and store its result as Parquet."""
-    all_queries()[args.name](_session(), args.data).write.parquet(args.result)
+    query = all_queries()[args.name]
+    if "output_dir" in inspect.signature(query).parameters:
+        query = partial(query, output_dir=args.outputs or f"{args.result.rstrip('/')}-outputs")
+    query(_session(), args.data).write.parquet(args.result)
 
 
 def _queries(_args: argparse.Namespace) -> None:
@@ -112,6 +118,12 @@ def _parser() -> argparse.ArgumentParser:
     live_alerts.add_argument(
         "--disorder", type=int, default=0, help="seconds by which zone reports may be out of order"
     )
+    live_alerts.add_argument(
+        "--state-entries",
+        type=int,
+        default=accidents.STATE_ENTRIES,
+        help="parts of the accident state, about one per 10,000 stops; fixed by the first run",
+    )
 
     watch = command("watch", _watch)
     watch.add_argument("job", choices=_WATCHES)
@@ -125,6 +137,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="see `queries`")
     query.add_argument("data", help="folder of Parquet tables")
     query.add_argument("result", help="folder for the result, which must not exist yet")
+    query.add_argument(
+        "--outputs", help="folder for what else the query stores; by default RESULT-outputs"
+    )
 
     command("queries", _queries)
     return parser

@@ -9,22 +9,25 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.detectors.accidents import accident_alerts
+from roadpulse.detectors.accidents import ARRIVAL_ORDER, accident_alerts
 from roadpulse.detectors.average_speed import avg_speed_fines
 from roadpulse.detectors.radar import speed_fines
 from roadpulse.functions.parsing import is_valid_line, report_columns
-from roadpulse.functions.road import IS_STOPPED, in_zone, is_speeding
-from roadpulse.rules import DEFAULT_RULES, AlertRules
+from roadpulse.functions.road import IS_COMPLETE, IS_STOPPED, in_zone, is_speeding
+from roadpulse.rules import DEFAULT_RULES, MAX_DELAY_S, AlertRules
 from roadpulse.schemas import REPORT_FIELDS
-from roadpulse.sources.feeds import LineFolder, feed_rows, parse_line_feed
-from roadpulse.sources.text import malformed_lines, parse_reports, read_lines
+from roadpulse.sources.feeds import END_OF_FEED, LineFolder, endless_feed
+from roadpulse.sources.text import malformed_lines, read_lines, require_valid_lines
 from roadpulse.storage.alert_files import ACCIDENTS, AVG_SPEED_FINES, SPEED_FINES, AlertFile
+from roadpulse.storage.files import Folder
 from roadpulse.storage.scratch import write_table
-from roadpulse.streaming.accidents import StopCounter, start_accident_reporter
+from roadpulse.streaming.accidents import STATE_ENTRIES, StopCounter, start_accident_reporter
 from roadpulse.streaming.fines import start_avg_speed_control, start_speed_radar
 from roadpulse.streaming.runs import StreamRun, run_job, streaming_session
+from roadpulse.streaming.time_warnings import start_time_warnings
 
 QUARANTINE = "quarantine"
+NEEDED_REPORTS = "needed_reports"
 
 
 def run_alerts(
@@ -44,27 +47,28 @@ def run_alerts(
         output_dir: Gets `speedfines.csv`, `avgspeedfines.csv` and `accidents.csv`.
         rules: Settings of the detectors.
         strict: A malformed line fails the job before any output is touched. Otherwise such lines
-            are set aside in the Parquet table `quarantine`.
+            are set aside in the Parquet table `quarantine`, which a strict rerun empties.
         single_file: Write each output as one file instead of a folder of part files.
     """
     # Only the rows that some output needs are cached; a lost executor's share is parsed again.
-    reports = _needed_rows(read_lines(spark, input_path), rules, strict).persist()
+    reports = _needed_rows(endless_feed(read_lines(spark, input_path)), rules, strict).persist()
 
     def save(output: AlertFile, alerts: DataFrame) -> None:
         output.write(alerts, output_dir, single_file=single_file)
 
     def set_aside() -> None:
-        bad_lines = reports.where("rejected IS NOT NULL").select("rejected.*")
-        write_table(malformed_lines(bad_lines), f"{output_dir}/{QUARANTINE}")
+        write_table(_rejected_lines(reports), f"{output_dir}/{QUARANTINE}")
 
     writes = [
         lambda: save(SPEED_FINES, speed_fines(reports, rules.speed_limit_mph)),
         lambda: save(AVG_SPEED_FINES, avg_speed_fines(reports, rules.zone)),
         lambda: save(ACCIDENTS, accident_alerts(reports, rules.accident_reports)),
     ]
+    if not strict or Folder(spark, output_dir).has(QUARANTINE):
+        writes.append(set_aside)
     try:
         reports.count()
-        _run_side_by_side(spark, writes if strict else [*writes, set_aside])
+        _run_side_by_side(spark, writes)
     finally:
         reports.unpersist()
 
@@ -78,6 +82,7 @@ def run_live_alerts(
     rules: AlertRules = DEFAULT_RULES,
     strict: bool = True,
     disorder_s: int = 0,
+    state_entries: int = STATE_ENTRIES,
     interval: str | None = None,
     max_files_per_batch: int | None = None,
     close: bool = False,
@@ -88,9 +93,12 @@ def run_live_alerts(
     again with the same folders resumes it. `close` declares the input complete, so that the
     sessions still open are judged too. See `start_alerts` for the other settings.
     """
+    job = partial(
+        start_alerts, rules=rules, strict=strict, disorder_s=disorder_s, state_entries=state_entries
+    )
     run_job(
-        partial(start_alerts, rules=rules, strict=strict, disorder_s=disorder_s),
-        LineFolder(streaming_session(spark), input_dir, max_files_per_batch),
+        job,
+        LineFolder(streaming_session(spark, checkpoint_dir), input_dir, max_files_per_batch),
         StreamRun(output_dir, checkpoint_dir, interval),
         close=close,
     )
@@ -103,23 +111,44 @@ def start_alerts(
     rules: AlertRules = DEFAULT_RULES,
     strict: bool = True,
     disorder_s: int = 0,
-    state_entries: int | None = None,
+    state_entries: int = STATE_ENTRIES,
 ) -> list[StreamingQuery]:
     """Start the three detectors on a feed of lines in time order, give or take `disorder_s`.
 
-    A malformed line fails the queries if `strict`, and is otherwise appended to `quarantine`. For
+    The lines are parsed once, into the table `needed_reports` that the detectors follow. A
+    malformed line fails the job if `strict`, and is otherwise appended to `quarantine`. For
     `state_entries`, see `StopCounter`.
     """
-    feed = parse_line_feed(lines, strict=strict)
     counter = StopCounter(reports_needed=rules.accident_reports, state_entries=state_entries)
-    queries = [
-        *start_speed_radar(feed, run, rules.speed_limit_mph),
-        *start_avg_speed_control(feed, run, rules.zone, disorder_s),
-        *start_accident_reporter(feed, run, counter),
-    ]
-    if not strict:
-        queries.append(run.append(malformed_lines(feed_rows(lines)), QUARANTINE))
-    return queries
+
+    def follow(feed: DataFrame, run: StreamRun) -> list[StreamingQuery]:
+        queries = _start_detectors(feed.drop("rejected"), run, rules, disorder_s, counter)
+        return queries if strict else [*queries, run.append(_rejected_lines(feed), QUARANTINE)]
+
+    return run.fan_out(_needed_rows(lines, rules, strict), NEEDED_REPORTS, follow)
+
+
+def start_monitored_alerts(
+    reports: DataFrame,
+    run: StreamRun,
+    *,
+    rules: AlertRules = DEFAULT_RULES,
+    disorder_s: int = MAX_DELAY_S,
+    state_entries: int = STATE_ENTRIES,
+) -> list[StreamingQuery]:
+    """Start the three detectors and the time warnings on one read of a feed in order of arrival.
+
+    The radar and the accident reporter take every report. Average-speed control may drop one that
+    is over `disorder_s` behind the zone's highest time, and `time_warnings` lists all those.
+    """
+    counter = StopCounter(ARRIVAL_ORDER, rules.accident_reports, state_entries=state_entries)
+
+    def follow(feed: DataFrame, run: StreamRun) -> list[StreamingQuery]:
+        detectors = _start_detectors(feed, run, rules, disorder_s, counter)
+        return [*detectors, *start_time_warnings(feed, run, rules)]
+
+    needed = reports.where(f"({IS_COMPLETE} AND {_is_needed(rules)}) OR {END_OF_FEED}")
+    return run.fan_out(needed, NEEDED_REPORTS, follow)
 
 
 def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -137,23 +166,40 @@ def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
+def _start_detectors(
+    feed: DataFrame, run: StreamRun, rules: AlertRules, disorder_s: int, counter: StopCounter
+) -> list[StreamingQuery]:
+    return [
+        *start_speed_radar(feed, run, rules.speed_limit_mph),
+        *start_avg_speed_control(feed, run, rules.zone, disorder_s),
+        *start_accident_reporter(feed, run, counter),
+    ]
+
+
+def _is_needed(rules: AlertRules) -> str:
+    return f"({is_speeding(rules.speed_limit_mph)} OR {in_zone(rules.zone)} OR {IS_STOPPED})"
+
+
 def _needed_rows(lines: DataFrame, rules: AlertRules, strict: bool) -> DataFrame:
-    """The reports that a detector will use.
+    """The reports in a feed of lines that a detector will use, and its end markers.
 
     Unless `strict`, each malformed line adds a row that has only `rejected`, its file and text.
     """
-    needed = f"{is_speeding(rules.speed_limit_mph)} OR {in_zone(rules.zone)} OR {IS_STOPPED}"
-    if strict:
-        return parse_reports(lines).where(needed).drop("file_name")
-    rejected = f"if({is_valid_line('line')}, NULL, struct(file_name, line)) AS rejected"
+    accepted = "true" if strict else f"{END_OF_FEED} OR {is_valid_line('line')}"
+    rejected = f"if({accepted}, NULL, struct(file_name, line)) AS rejected"
     fields = (f"if(rejected IS NULL, {name}, NULL) AS {name}" for name in REPORT_FIELDS)
     return (
-        lines.selectExpr(rejected, *report_columns("line"))
-        .where(f"{needed} OR rejected IS NOT NULL")
-        .selectExpr("rejected", *fields)
+        (require_valid_lines(lines, exempt=END_OF_FEED) if strict else lines)
+        .selectExpr(END_OF_FEED, rejected, *report_columns("line"))
+        .where(f"{_is_needed(rules)} OR rejected IS NOT NULL OR {END_OF_FEED}")
+        .selectExpr(END_OF_FEED, "rejected", *fields)
     )
 
 
+def _rejected_lines(needed_rows: DataFrame) -> DataFrame:
+    return malformed_lines(needed_rows.where("rejected IS NOT NULL").select("rejected.*"))
+
+
 def _run_side_by_side(spark: SparkSession, actions: list[Callable[[], None]]) -> None:
     """Submit independent Spark actions together, so that each one's last tasks leave no gap."""
     in_session = inheritable_thread_target(spark)

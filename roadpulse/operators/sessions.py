@@ -1,5 +1,6 @@
 """Sessions: runs of rows of one key with no pause longer than a gap."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,9 @@ from roadpulse.functions.measures import Measures, aggregated, combined, highest
 from roadpulse.functions.road import bucket
 from roadpulse.operators.event_time import EVENT_TIME, with_watermark
 
+# With this setting each task merges its own rows into sessions before a stream shuffles them.
+MERGE_IN_TASKS_SETTING = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 _SPAN = {"time1": lowest("time"), "time2": highest("time")}
 
 
@@ -24,6 +28,9 @@ def sessionize(rows: DataFrame, keys: Sequence[str], gap_s: int, measures: Measu
     """
     spanned = {**_SPAN, **measures}
     if rows.isStreaming:
+        if rows.sparkSession.conf.get(MERGE_IN_TASKS_SETTING, None) is None:
+            advice = "read the stream through streaming_session, or a shared id goes to one task"
+            warnings.warn(advice, stacklevel=2)
         timed = rows if EVENT_TIME in rows.columns else with_watermark(rows)
         session = F.session_window(EVENT_TIME, f"{gap_s} seconds")
         return timed.groupBy(*keys, session).agg(*aggregated(spanned)).drop("session_window")

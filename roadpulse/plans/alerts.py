@@ -9,6 +9,7 @@ from roadpulse.jobs.alerts import read_alerts, run_alerts
 from roadpulse.plans.definitions import PARSED_LINES, over_reports
 from roadpulse.plans.outputs import output_folder
 from roadpulse.sources.tables import complete_reports, read_table
+from roadpulse.sources.text import append_lines
 from roadpulse.storage.alert_files import ACCIDENTS, AVG_SPEED_FINES, SPEED_FINES, AlertFile
 from roadpulse.storage.scratch import scratch_folder
 
@@ -44,8 +45,7 @@ def traffic_alerts_job(
     """Run the alerts job on the archived lines, restored to text files; set bad lines aside."""
     output_dir = output_folder(spark, output_dir)
     with scratch_folder(spark, "report-files") as files:
-        lines = read_table(spark, data_dir, "report_lines").select("line")
-        lines.write.mode("append").text(files.path)
+        append_lines(read_table(spark, data_dir, "report_lines"), files.path)
         run_alerts(spark, files.path, output_dir, strict=False)
     return read_alerts(spark, output_dir)
 

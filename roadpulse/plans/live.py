@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.detectors.accidents import ARRIVAL_ORDER
-from roadpulse.jobs.alerts import read_alerts, start_alerts
+from roadpulse.jobs.alerts import read_alerts, start_alerts, start_monitored_alerts
 from roadpulse.plans.definitions import COMPLETE_REPORTS, accident_alerts_of, in_runs, over_reports
 from roadpulse.rules import HOUR_S
 from roadpulse.sources.tables import read_table
@@ -13,6 +13,7 @@ from roadpulse.storage.alert_files import ACCIDENTS, AVG_SPEED_FINES, SPEED_FINE
 from roadpulse.streaming import accidents, cleaning, fines, monitors
 from roadpulse.streaming.replay import replay_lines, replay_reports
 from roadpulse.streaming.runs import LiveJob, StreamRun, streaming_session
+from roadpulse.streaming.time_warnings import TIME_WARNINGS
 
 
 def stream_traffic_alerts_job(
@@ -20,10 +21,29 @@ def stream_traffic_alerts_job(
 ) -> DataFrame:
     """Run the live alerts job on the archived lines, delivered as text files in time order."""
     lines = read_table(streaming_session(spark), data_dir, "report_lines")
-    job = partial(start_alerts, strict=False, state_entries=accidents.entries_for_backfill(lines))
+    job = partial(start_alerts, strict=False)
     return read_alerts(spark, replay_lines(lines, job, output_dir).output_dir)
 
 
+def stream_monitored_alerts_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run all three detectors on one read of the feed, and warn whenever time goes backwards."""
+    run = _replay(spark, data_dir, "received", start_monitored_alerts, output_dir)
+    return run.read_table(spark, TIME_WARNINGS)
+
+
+TIME_WARNINGS_SQL = over_reports("""
+    SELECT branch, report_id, vid, time, high.t AS high_time, high.id AS high_report_id,
+           high.v AS high_vid, high.t::BIGINT - time AS behind_s
+    FROM (SELECT *, max({t: time, early: -place, id: report_id, v: vid})
+                      OVER (PARTITION BY branch ORDER BY place) AS high
+          FROM (SELECT *, row_number() OVER (ORDER BY received, report_id) AS place
+                FROM (SELECT 'speed' AS branch, * FROM speeding
+                      UNION SELECT 'zone', * FROM zone_reports)))
+    WHERE time < high.t""")
+
+
 def stream_speed_fines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -59,7 +79,7 @@ def stream_accidents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raise accident alerts, counting each vehicle's stopped reports in order of arrival."""
-    counter = _stop_counter(spark, data_dir, order=ARRIVAL_ORDER)
+    counter = accidents.StopCounter(order=ARRIVAL_ORDER)
     job = partial(accidents.start_accident_reporter, counter=counter)
     return ACCIDENTS.read(spark, _replay(spark, data_dir, "received", job, output_dir).output_dir)
 
@@ -73,7 +93,7 @@ def stream_accidents_expiring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raise accident alerts, forgetting a stop after an hour without a stopped report."""
-    counter = _stop_counter(spark, data_dir, forget_after_s=HOUR_S)
+    counter = accidents.StopCounter(forget_after_s=HOUR_S)
     job = partial(accidents.start_accident_reporter, counter=counter)
     return ACCIDENTS.read(spark, _replay(spark, data_dir, "time", job, output_dir).output_dir)
 
@@ -87,8 +107,7 @@ def stream_accident_warnings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Warn moving vehicles of an accident just reported in their segment or the four ahead."""
-    job = partial(accidents.start_accident_warnings, counter=_stop_counter(spark, data_dir))
-    run = _replay(spark, data_dir, "time", job, output_dir)
+    run = _replay(spark, data_dir, "time", accidents.start_accident_warnings, output_dir)
     return run.read_table(spark, accidents.WARNINGS)
 
 
@@ -159,11 +178,6 @@ SILENT_VEHICLES_SQL = over_reports("""
       lead(time::BIGINT) OVER (PARTITION BY vid ORDER BY time, report_id) - time > 120, true)""")
 
 
-def _stop_counter(spark: SparkSession, data_dir: str, **settings) -> accidents.StopCounter:
-    entries = accidents.entries_for_backfill(read_table(spark, data_dir, "position_reports"))
-    return accidents.StopCounter(state_entries=entries, **settings)
-
-
 def _replay(
     spark: SparkSession, data_dir: str, order_by: str, job: LiveJob, output_dir: str | None
 ) -> StreamRun:

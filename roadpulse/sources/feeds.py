@@ -11,14 +11,21 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from roadpulse.functions.parsing import is_valid_line, report_columns
 from roadpulse.functions.road import IS_COMPLETE
 from roadpulse.schemas import TABLE_SCHEMAS
-from roadpulse.sources.text import END_MARKER, IN_END_MARKER, require_valid_lines
+from roadpulse.sources.text import END_MARKER, IN_END_MARKER
 from roadpulse.storage.files import Folder
 
 END_OF_FEED = "end_of_feed"
 
+# Spark skips files this much older than the newest. Moved or copied files keep their age.
+_MAX_FILE_AGE = "36500d"
+_FILES_AT_CLOSE = f"{END_MARKER}/_files"
+
+
+class FeedClosedError(RuntimeError):
+    """A file has arrived in a live folder after it was closed."""
+
 
 class LiveFolder(ABC):
     """A folder in which files arrive whole, to be read in order of modification time."""
@@ -35,14 +42,32 @@ class LiveFolder(ABC):
         """The folder's files as a feed."""
 
     @abstractmethod
+    def _add_marker(self) -> None:
+        """Add a new end marker to the folder."""
+
     def close(self) -> None:
-        """Declare that no more files will arrive. Each call adds a new marker."""
+        """Declare that no more files will arrive. Each call adds a new marker.
+
+        The first call notes the files that are there. Later calls refuse any other, because the
+        sessions and windows that its reports belong to have been emitted.
+        """
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        files = listing.select("path").where(f"path NOT RLIKE '/{END_MARKER}/[^/]+$'")
+        if self.is_closed():
+            known = self.spark.read.schema(files.schema).parquet(f"{self.path}/{_FILES_AT_CLOSE}")
+            if late := files.subtract(known).first():
+                raise FeedClosedError(f"{late.path} arrived after the feed was closed")
+        else:
+            files.coalesce(1).write.mode("append").parquet(f"{self.path}/{_FILES_AT_CLOSE}")
+        self._add_marker()
 
     def is_closed(self) -> bool:
-        return Folder(self.spark, self.path).has(END_MARKER)
+        noted = Folder(self.spark, f"{self.path}/{_FILES_AT_CLOSE}")
+        return any(name.startswith("part-") for name in noted.names())
 
     def _reader(self) -> DataStreamReader:
-        reader = self.spark.readStream.format(self.file_format).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.format(self.file_format)
+        reader = reader.options(recursiveFileLookup=True, maxFileAge=_MAX_FILE_AGE)
         if self._max_files_per_batch is None:
             return reader
         return reader.option("maxFilesPerTrigger", self._max_files_per_batch)
@@ -57,7 +82,7 @@ class ReportFolder(LiveFolder):
         schema = f"{TABLE_SCHEMAS['position_reports']}, {END_OF_FEED} BOOLEAN"
         return self._reader().schema(schema).load(self.path).fillna({END_OF_FEED: False})
 
-    def close(self) -> None:
+    def _add_marker(self) -> None:
         marker = self.spark.range(1, numPartitions=1).selectExpr(f"true AS {END_OF_FEED}")
         marker.write.mode("append").parquet(f"{self.path}/{END_MARKER}")
 
@@ -75,7 +100,7 @@ class LineFolder(LiveFolder):
             f"{IN_END_MARKER} AS {END_OF_FEED}",
         )
 
-    def close(self) -> None:
+    def _add_marker(self) -> None:
         markers = Folder(self.spark, f"{self.path}/{END_MARKER}")
         markers.write_text(f"{END_MARKER}-{uuid4().hex}", "\n")
 
@@ -85,13 +110,10 @@ def endless_feed(stream: DataFrame) -> DataFrame:
     return stream.selectExpr("*", f"false AS {END_OF_FEED}")
 
 
-def parse_line_feed(lines: DataFrame, *, strict: bool = True) -> DataFrame:
-    """Turn a feed of lines into a feed of reports; a malformed line fails it only if `strict`."""
-    if strict:
-        valid = require_valid_lines(lines, exempt=END_OF_FEED)
-    else:
-        valid = lines.where(f"{is_valid_line('line')} OR {END_OF_FEED}")
-    return valid.selectExpr(*report_columns("line"), END_OF_FEED)
+def follow_output(rows: DataFrame, path: str) -> DataFrame:
+    """A stream of the Parquet output at `path`, to which the stream `rows` is being appended."""
+    reader = rows.sparkSession.readStream.schema(rows.schema)
+    return reader.option("maxFileAge", _MAX_FILE_AGE).parquet(path)
 
 
 def feed_rows(feed: DataFrame) -> DataFrame:

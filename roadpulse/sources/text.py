@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.functions.parsing import is_valid_line, line_fault, report_columns
 
-# Files named like this mark a live folder as complete and hold no reports.
+# Closing a live folder adds a marker: one blank line, in exactly this subfolder and form of name.
 END_MARKER = "END_OF_FEED"
-IN_END_MARKER = f"startswith(_metadata.file_name, '{END_MARKER}')"
+IN_END_MARKER = (
+    "(_metadata.file_size = 1 AND value = ''"
+    f" AND _metadata.file_path RLIKE '/{END_MARKER}/{END_MARKER}-[0-9a-f]{{32}}$')"
+)
+
+# Readers of text drop this character where it begins a file.
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -15,6 +21,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return text.selectExpr("_metadata.file_path AS file_name", "value AS line")
 
 
+def append_lines(lines: DataFrame, path: str) -> None:
+    """Add the column `line` to a folder of text files, from which it reads back unchanged.
+
+    Each file begins with a byte-order mark of its own, so that one in its first line survives.
+    """
+    opens_file = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)"
+    marked = lines.selectExpr(f"if({opens_file}, '{BYTE_ORDER_MARK}', '') || line")
+    marked.write.option("maxRecordsPerFile", 0).mode("append").text(path)
+
+
 def read_reports(spark: SparkSession, path: str, *, strict: bool = True) -> DataFrame:
     """The reports in the text files at `path`; see `parse_reports`."""
     return parse_reports(read_lines(spark, path), strict=strict).drop("file_name")

@@ -1,6 +1,7 @@
 """The three CSV outputs: comma-separated, without a header, numbers with all their digits."""
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +26,8 @@ class AlertFile:
         """Replace this output in `output_dir`, even if there are no alerts.
 
         The output is a folder of part files written in parallel. `single_file` makes it one plain
-        file instead, which one task has to write, so it suits small outputs only.
+        file instead, which one task has to write, so it suits small outputs only. A folder that is
+        in that file's way is renamed to begin with `_replaced`, and left for its owner to remove.
         """
         rows = alerts.select(*self.columns)
         if single_file:
@@ -35,17 +37,17 @@ class AlertFile:
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """Read this output back, whether a batch job or a stream wrote it."""
-        return spark.read.schema(self.schema).csv(self.path(output_dir)).select(*self.columns)
+        return spark.read.schema(self.schema).csv(self.path(output_dir))
 
     def _write_single_file(self, rows: DataFrame, output_dir: str) -> None:
         spark = rows.sparkSession
         output = Folder(spark, output_dir)
-        if output.has_folder(self.name):
-            raise IsADirectoryError(f"{self.path(output_dir)} is a folder, not a single file")
         with TemporaryFolder(spark, output_dir, "_draft") as draft:
             # Unlike coalesce, repartition leaves the detector itself running in parallel.
             rows.repartition(1).write.mode("append").csv(draft.path)
             (part,) = (name for name in draft.names() if name.startswith("part-"))
+            if output.has_folder(self.name):
+                output.move_in(self.path(output_dir), f"_replaced-{self.name}-{uuid4().hex}")
             output.replace_file(f"{draft.path}/{part}", self.name)
 
 

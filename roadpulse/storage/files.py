@@ -20,6 +20,9 @@ class Folder:
         """The path with its scheme, so that it means the same to any program on any machine."""
         return self._fs.makeQualified(self._root).toString()
 
+    def is_on_local_disk(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
+
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 
@@ -35,6 +38,9 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
 
+    def size_of(self, name: str) -> int:
+        return self._fs.getFileStatus(self._child(name)).getLen()
+
     def write_text(self, name: str, text: str = "") -> None:
         """Write a small file, which appears under its name only once it is complete."""
         draft = f".{name}.draft"
@@ -64,17 +70,27 @@ class Folder:
         return self._hadoop.Path(self._root, name)
 
 
-class TemporaryFolder(Folder):
-    """A folder made by this process, removed on leaving a `with` block or when Spark ends."""
+class NewFolder(Folder):
+    """A folder that this process makes under a fresh name, and may therefore remove."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
         self.create()
+
+    def remove(self) -> None:
+        self._fs.delete(self._root, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed on leaving a `with` block or when Spark ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, parent, prefix)
         self._fs.deleteOnExit(self._root)
 
     def __enter__(self) -> "TemporaryFolder":
         return self
 
     def __exit__(self, *_exception: object) -> None:
-        self._fs.delete(self._root, True)
+        self.remove()
         self._fs.cancelDeleteOnExit(self._root)

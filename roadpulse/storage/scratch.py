@@ -14,13 +14,9 @@ CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new folder that lasts until the enclosing `scratch_scope`, or else Spark, ends."""
-    folder = TemporaryFolder(spark, _shared_root(spark), f"roadpulse-{purpose}")
+    folder = TemporaryFolder(spark, shared_root(spark), f"roadpulse-{purpose}")
     scope = _scope.get()
     return folder if scope is None else scope.enter_context(folder)
 
@@ -61,10 +57,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder for scratch tables. Only a session without other machines may leave it unset."""
     root = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if runs_on_one_machine(spark):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors can reach")

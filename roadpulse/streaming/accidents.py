@@ -6,11 +6,11 @@ front. So a stop with a huge number of reports is split like any other crowded g
 of its rows pass through the one task that holds its state.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -28,11 +28,10 @@ from roadpulse.streaming.runs import StreamRun
 
 WARNINGS = "warnings"
 
-# A backfill gets one state entry per this many reports, which bounds the stops in an entry.
-_REPORTS_PER_ENTRY = 10_000
-_MIN_ENTRIES = 64
+STATE_ENTRIES = 256
 
-_TimesByStop = dict[tuple[int, int], list[int]]
+# A state entry is a packed array of these, sorted by stop and then from earlier to later.
+REMEMBERED_REPORT = np.dtype([("vid", "<i8"), ("pos", "<i4"), ("time", "<i4")])
 
 
 @dataclass(frozen=True)
@@ -45,24 +44,22 @@ class StopCounter:
         reports_needed: How many stopped reports make an accident.
         forget_after_s: On a feed in time order, a longer pause restarts a stop's count and frees
             its state. By default nothing expires and no report is too late.
-        state_entries: Spread the stops over this many state entries, by hash, instead of giving
-            each its own. Every entry touched costs a Python call, so this is much faster when a
-            micro-batch touches most of them, as in a backfill. Fixed for the life of a checkpoint.
+        state_entries: The stops are spread over this many state entries by hash. A micro-batch
+            rewrites each entry that it touches, at up to 48 bytes a stop, so allow one entry per
+            10,000 stops or so. Fixed for the life of a checkpoint.
     """
 
     order: Sequence[str] = TIME_ORDER
     reports_needed: int = ACCIDENT_REPORTS
     forget_after_s: int | None = None
-    state_entries: int | None = None
+    state_entries: int = STATE_ENTRIES
 
     def with_remembered_stops(self, reports: DataFrame) -> DataFrame:
         """The stream, with `turn` 0, plus the earlier reports of its stops, with `turn` below 0."""
         # Only times are remembered, so the order of reports with equal times does not matter.
         sequence = [*takewhile(lambda column: column != "time", self.order), "time"]
         memory = _StopMemory(sequence, self.reports_needed - 1, self.forget_after_s)
-        entry = f"xxhash64({', '.join(STOP)})"
-        if self.state_entries is not None:
-            entry = f"pmod({entry}, {self.state_entries})"
+        entry = f"pmod(xxhash64({', '.join(STOP)}), {self.state_entries})"
         stopped = reports.where(IS_STOPPED).selectExpr(*STOP, *sequence, f"{entry} AS entry")
         latest = stopped.mapInPandas(memory.keep_latest, stopped.schema)
         timeout = GroupStateTimeout.NoTimeout
@@ -71,7 +68,7 @@ class StopCounter:
         remembered = latest.groupBy("entry").applyInPandasWithState(
             memory.swap,
             outputStructType="vid BIGINT, pos INT, time INT, spd INT, turn INT",
-            stateStructType="stops ARRAY<STRUCT<vid BIGINT, pos INT, times ARRAY<INT>>>",
+            stateStructType="reports BINARY",
             outputMode="append",
             timeoutConf=timeout,
         )
@@ -108,49 +105,45 @@ class _StopMemory:
         self, _entry: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         """Store the latest times of the reported stops, and emit the ones stored before."""
-        stored = {(vid, pos): times for vid, pos, times in state.get[0]} if state.exists else {}
-        recalled = []
-        for stop, times in self._latest_times(batches).items():
-            earlier = stored.get(stop, [])
-            recalled += [(*stop, time, 0, turn) for turn, time in enumerate(earlier, -len(earlier))]
-            stored[stop] = [*earlier, *times][-self.size :]
-        self._store(stored, state)
-        if recalled:
-            yield pd.DataFrame(recalled, columns=[*STOP, "time", "spd", "turn"])
-
-    def _latest_times(self, batches: Iterator[pd.DataFrame]) -> _TimesByStop:
-        latest = defaultdict(list)
-        for batch in batches:
-            columns = (batch[name].tolist() for name in (*STOP, *self.sequence))
-            for vid, pos, *place in zip(*columns, strict=True):
-                latest[vid, pos] = sorted([*latest[vid, pos], place])[-self.size :]
-        return {stop: [time for *_, time in places] for stop, places in latest.items()}
-
-    def _store(self, stops: _TimesByStop, state: GroupState) -> None:
+        stored = np.frombuffer(state.get[0] if state.exists else b"", REMEMBERED_REPORT)
+        reports = np.concatenate([stored, self._in_sequence(batches)])
+        order = np.lexsort([reports[name] for name in STOP])
+        reports, is_stored, places = reports[order], order < len(stored), np.arange(len(order))
+        stops = reports[list(STOP)]
+        ends = np.flatnonzero(np.append(stops[1:] != stops[:-1], True))
+        last_of_stop = ends[ends.searchsorted(places)]
+
+        recent = last_of_stop - places < self.size
+        self._store(reports[recent], reports["time"][last_of_stop[recent]], state)
+        recalled = is_stored & ~is_stored[last_of_stop]
+        if recalled.any():
+            columns = {name: reports[name][recalled] for name in REMEMBERED_REPORT.names}
+            yield pd.DataFrame({**columns, "spd": 0, "turn": (places - last_of_stop)[recalled]})
+
+    def _in_sequence(self, batches: Iterator[pd.DataFrame]) -> np.ndarray:
+        fresh = pd.concat(batches)
+        order = np.lexsort([fresh[name].to_numpy(np.int64) for name in reversed(self.sequence)])
+        columns = [fresh[name].to_numpy()[order] for name in REMEMBERED_REPORT.names]
+        return np.rec.fromarrays(columns, REMEMBERED_REPORT)
+
+    def _store(self, reports: np.ndarray, last_times: np.ndarray, state: GroupState) -> None:
         """Keep the stops that have not expired, and ask to be called when the next one does."""
-        expiries = {}
+        next_expiry = None
         if self.forget_after_s is not None:
-            now = state.getCurrentWatermarkMs()
-            for stop, times in stops.items():
-                if (expiry := watermark_ms(times[-1] + self.forget_after_s)) >= now:
-                    expiries[stop] = expiry
-            stops = {stop: stops[stop] for stop in expiries}
-        if not stops:
+            expiries = watermark_ms(last_times.astype(np.int64) + self.forget_after_s)
+            alive = expiries >= state.getCurrentWatermarkMs()
+            reports, next_expiry = reports[alive], expiries[alive].min(initial=2**62)
+        if not len(reports):
             state.remove()
             return
-        state.update(([(*stop, times) for stop, times in stops.items()],))
-        if expiries:
-            state.setTimeoutTimestamp(min(expiries.values()))
+        state.update((reports.tobytes(),))
+        if next_expiry is not None:
+            state.setTimeoutTimestamp(int(next_expiry))
 
 
 DEFAULT_COUNTER = StopCounter()
 
 
-def entries_for_backfill(archive: DataFrame) -> int:
-    """A `StopCounter.state_entries` that keeps the entries small while `archive` is replayed."""
-    return max(archive.count() // _REPORTS_PER_ENTRY, _MIN_ENTRIES)
-
-
 def start_accident_reporter(
     feed: DataFrame, run: StreamRun, counter: StopCounter = DEFAULT_COUNTER
 ) -> list[StreamingQuery]:

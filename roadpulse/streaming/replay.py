@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from roadpulse.functions.parsing import field_value
 from roadpulse.sources.feeds import LineFolder, LiveFolder, ReportFolder
+from roadpulse.sources.text import BYTE_ORDER_MARK, append_lines
 from roadpulse.storage.files import Folder
 from roadpulse.storage.scratch import scratch_folder
 from roadpulse.streaming.runs import LiveJob, StreamRun, run_job
@@ -21,7 +22,6 @@ _DEFAULT_MIN_DELIVERIES = 2
 
 # A larger archive gets more deliveries, which bounds the state that one micro-batch builds up.
 _DELIVERY_ROWS_PER_CORE = 1_000_000
-_QUANTILES = 1000
 
 # A delivery is spread over at least one file per core, unless the files would be smaller than this.
 _MIN_FILE_ROWS = 25_000
@@ -66,26 +66,31 @@ def _write_deliveries(archive: DataFrame, order_by: str, path: str, file_format:
 
     Only the cut points are estimated, so nothing is shuffled. Nulls go into the first delivery.
     """
-    shares = f"array({', '.join(f'{step / _QUANTILES}D' for step in range(_QUANTILES))})"
-    rows, quantiles = archive.selectExpr(
-        "count(*)", f"percentile_approx(nvl({order_by}, 0), {shares}, {_QUANTILES})"
-    ).first()
+    spark, rows = archive.sparkSession, archive.count()
     if not rows:
         return []
-    spark = archive.sparkSession
     cores = spark.sparkContext.defaultParallelism
     count = max(
         int(spark.conf.get(MIN_DELIVERIES_SETTING, str(_DEFAULT_MIN_DELIVERIES))),
         math.ceil(rows / (_DELIVERY_ROWS_PER_CORE * cores)),
     )
-    starts = sorted({quantiles[number * _QUANTILES // count] for number in range(count)})
+    shares = f"array({', '.join(f'{number / count}D' for number in range(count))})"
+    # Such a line has no time, and would lose its mark if it came first in one of the files below.
+    marked = f"startswith(line, '{BYTE_ORDER_MARK}') IS TRUE" if file_format == "text" else "false"
+    quantiles, any_marked = archive.selectExpr(
+        f"percentile_approx(nvl({order_by}, 0), {shares}, {100 * count})", f"bool_or({marked})"
+    ).first()
+    starts = sorted(set(quantiles))
     branches = [f"WHEN {order_by} >= {start} THEN {number}" for number, start in enumerate(starts)]
     (
-        archive.selectExpr("*", f"CASE {' '.join(reversed(branches))} ELSE 0 END AS delivery")
+        archive.where(f"NOT ({marked})")
+        .selectExpr("*", f"CASE {' '.join(reversed(branches))} ELSE 0 END AS delivery")
         .write.option("maxRecordsPerFile", max(rows // (count * cores), _MIN_FILE_ROWS))
         .option("parquet.enable.dictionary", False)
         .save(path, file_format, partitionBy="delivery")
     )
-    written = Folder(spark, path).names()
+    if any_marked:
+        append_lines(archive.where(marked), f"{path}/delivery=0")
+    written = set(Folder(spark, path).names())
     names = (f"delivery={number}" for number in range(len(starts)))
     return [f"{path}/{name}" for name in names if name in written]

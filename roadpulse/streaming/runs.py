@@ -1,5 +1,6 @@
 """Starting and awaiting streaming queries whose output survives a restart exactly once."""
 
+import warnings
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
@@ -8,9 +9,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from roadpulse.sources.feeds import LiveFolder
+from roadpulse.operators.sessions import MERGE_IN_TASKS_SETTING
+from roadpulse.sources.feeds import LiveFolder, follow_output
+from roadpulse.storage.batch_files import BatchFiles
 from roadpulse.storage.files import Folder
-from roadpulse.storage.scratch import runs_on_one_machine, scratch_scope
+from roadpulse.storage.scratch import scratch_scope, shared_root
 
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 
@@ -22,8 +25,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows for the progress report costs a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Each task merges its own reports into sessions before the shuffle, which defuses shared ids.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Defuses shared ids.
+    MERGE_IN_TASKS_SETTING: "true",
     # Deliveries are small next to tables, and should still be read by all cores.
     "spark.sql.files.openCostInBytes": "256k",
     # Lets a replay write its deliveries side by side without sorting the archive.
@@ -42,19 +45,21 @@ _ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 _POLL_S = 0.5
 
 
-def streaming_session(spark: SparkSession) -> SparkSession:
+class LateReportsWarning(UserWarning):
+    """A job has dropped reports that came behind its clock."""
+
+
+def streaming_session(spark: SparkSession, checkpoint_dir: str | None = None) -> SparkSession:
     """A sibling of `spark` with its settings, plus defaults for streams where it has none.
 
-    A stream's first checkpoint fixes its number of state partitions, which is
-    `spark.sql.shuffle.partitions`. On one machine that is held to the number of cores.
+    Some defaults apply only if `checkpoint_dir`, by default the scratch folder, is on a local disk.
+    One of them is a state partition per core. A stream's first checkpoint fixes that number, which
+    is `spark.sql.shuffle.partitions`.
     """
     settings = {**_STREAM_DEFAULTS, **spark.conf.getAll}
-    if runs_on_one_machine(spark):
-        partitions = "spark.sql.shuffle.partitions"
-        settings = {**_LOCAL_DISK_DEFAULTS, **settings}
-        settings[partitions] = min(
-            int(spark.conf.get(partitions)), spark.sparkContext.defaultParallelism
-        )
+    if Folder(spark, checkpoint_dir or shared_root(spark)).is_on_local_disk():
+        partitions = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+        settings = {**_LOCAL_DISK_DEFAULTS, **partitions, **settings}
     session = spark.newSession()
     for name, value in settings.items() - session.conf.getAll.items():
         # Settings of the whole application are shared already, and a session refuses them.
@@ -84,12 +89,22 @@ class StreamRun:
 
     def read_table(self, spark: SparkSession, name: str) -> DataFrame:
         """What has been appended to the Parquet output `name` so far."""
-        return spark.read.parquet(self.path(name)).drop("batch")
+        return spark.read.parquet(self.path(name))
 
     def append(self, rows: DataFrame, name: str, file_format: str = "parquet") -> StreamingQuery:
         """Start appending a stream to the output `name`."""
         return self._writer(rows, name).format(file_format).start(self.path(name))
 
+    def fan_out(self, rows: DataFrame, name: str, job: "LiveJob") -> list[StreamingQuery]:
+        """Append a feed to the output `name`, and start the queries of `job` on that copy.
+
+        So the source is read and parsed once, however many queries follow.
+        """
+        copying = self.append(rows, name)
+        if self.interval is None:
+            copying.awaitTermination()
+        return [*job(follow_output(rows, self.path(name)), self), copying]
+
     def append_batches(
         self,
         rows: DataFrame,
@@ -98,16 +113,13 @@ class StreamRun:
         file_format: str = "parquet",
         mode: str = "append",
     ) -> StreamingQuery:
-        """Start appending `finish(micro-batch, its id)` to the output `name`.
-
-        Each micro-batch owns the subfolder `batch=<id>`, so repeating it adds no second copy.
-        """
+        """Start appending `finish(micro-batch, its id)` to the output `name`, exactly once."""
+        files = BatchFiles(rows.sparkSession, self.path(name), file_format)
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            target = f"{self.path(name)}/batch={batch_id}"
-            finish(batch, batch_id).write.save(target, file_format, mode="overwrite")
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            files.append(finish(batch, batch_id), f"{batch_id:08}-{query_id}")
 
-        Folder(rows.sparkSession, self.path(name)).create()
         return self.for_each_batch(rows, name, write, mode)
 
     def for_each_batch(
@@ -150,7 +162,8 @@ def run_job(
     """Start or resume a job and return its queries once they end. `close` ends the feed first.
 
     After a crash Spark may count the end marker as read without having emitted what it closed. So a
-    folder that is already closed gets a new marker for each run.
+    folder that is already closed gets a new marker for each run, or raises `FeedClosedError` if a
+    file has come since. A micro-batch that drops reports as late gives a `LateReportsWarning`.
     """
     if close or source.is_closed():
         source.close()
@@ -161,10 +174,26 @@ def run_job(
 
 def _await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait for the queries to end. If one fails, stop the others and raise its error."""
-    running = list(queries)
+    running, reported = list(queries), {}
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_S)]
+            for query in queries:
+                reported[query.id] = _warn_of_drops(query, reported.get(query.id, -1))
     finally:
         for query in running:
             query.stop()
+
+
+def _warn_of_drops(query: StreamingQuery, after_batch: int) -> int:
+    """Report the micro-batches after this one that dropped rows, and return the last of them."""
+    for progress in query.recentProgress:
+        dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        if dropped and progress.batchId > after_batch:
+            after_batch = progress.batchId
+            message = (
+                f"micro-batch {after_batch} of {progress.sink.description} dropped at least"
+                f" {dropped} reports as late; allow more disorder, or look for a clock set ahead"
+            )
+            warnings.warn(message, LateReportsWarning, stacklevel=2)
+    return after_batch

@@ -1,5 +1,8 @@
 """The jobs from input files to stored outputs. The damaged line is made up for these tests."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -7,9 +10,11 @@ from roadpulse import avg_speed_fines, read_alerts, run_alerts
 from roadpulse.cli import main
 from roadpulse.jobs.archive import compact_reports, ingest_lines
 from roadpulse.jobs.fine_ledger import FineLedger
+from roadpulse.plans.alerts import traffic_alerts_job
 from roadpulse.plans.catalog import all_queries
+from roadpulse.plans.live import stream_traffic_alerts_job
 from roadpulse.schemas import TABLE_SCHEMAS
-from tests.support import as_line, as_text, drive, frame, report, rows_of, stops
+from tests.support import as_line, as_text, drive, frame, report, rows_of, stops, write_tables
 
 BAD_LINE = "60,9,99,0,x,0,54,1"
 REPORTS = [
@@ -61,11 +66,20 @@ class TestAlertsJob:
         assert written(out) == dict.fromkeys(OUTPUTS, "")
         assert read_alerts(spark, str(out)).count() == 0
 
-    def test_a_single_file_never_replaces_a_folder(self, spark, source, out):
-        run_alerts(spark, str(source), str(out))
-        with pytest.raises(IsADirectoryError):
-            run_alerts(spark, str(source), str(out), single_file=True)
-        assert written(out) == OUTPUTS
+    def test_folders_and_single_files_replace_each_other(self, spark, source, out):
+        for spd, single_file in [(91, False), (92, True), (93, False)]:
+            source.write_text(as_text([report(0, spd=spd)]))
+            run_alerts(spark, str(source), str(out), single_file=single_file)
+            assert rows_of(read_alerts(spark, str(out)), "spd") == [(spd,)]
+            assert all(path.is_file() == single_file for path in out.glob("*.csv"))
+
+    @pytest.mark.parametrize("query", [traffic_alerts_job, stream_traffic_alerts_job])
+    def test_an_archived_line_keeps_its_byte_order_mark(self, spark, tmp_path, out, query):
+        marked = "\ufeff" + as_line(REPORTS[0])
+        texts = [marked, marked, as_line(report(9, spd=99))]
+        tables = write_tables(tmp_path, report_lines=[(n, "a", n, t) for n, t in enumerate(texts)])
+        assert rows_of(query(spark, tables, str(out)), "spd") == [(99,)]
+        assert rows_of(spark.read.parquet(str(out / "quarantine")), "line") == [(marked,)] * 2
 
     def test_a_malformed_line_fails_before_any_output_is_touched(self, spark, source, out):
         source.write_text(as_text(REPORTS) + BAD_LINE)
@@ -80,6 +94,10 @@ class TestAlertsJob:
         quarantine = spark.read.parquet(str(out / "quarantine"))
         assert rows_of(quarantine) == [(f"file:{source}", BAD_LINE, "not_integer", 5)]
 
+        source.write_text(as_text(REPORTS))
+        run_alerts(spark, str(source), str(out))
+        assert spark.read.parquet(str(out / "quarantine")).count() == 0
+
 
 @pytest.mark.usefixtures("spark")
 class TestCommandLine:
@@ -110,9 +128,25 @@ class TestCommandLine:
         main(command)
         assert written(out) == OUTPUTS
 
-        (source.parent / "later.txt").write_text(BAD_LINE)
+        (tmp_path / "bad").mkdir()
+        (tmp_path / "bad" / "later.txt").write_text(BAD_LINE)
         with pytest.raises(PySparkException, match="Malformed report line"):
-            main(command)
+            main(["live-alerts", *(str(tmp_path / name) for name in ("bad", "out2", "state2"))])
+
+    def test_no_file_is_skipped_for_its_age_or_name(self, source, out, tmp_path):
+        command = ["live-alerts", str(source.parent), str(out), str(tmp_path / "state")]
+        source.write_text(as_text([report(0)]))
+        main(command)
+        old = source.parent / "END_OF_FEED_day2.txt"
+        old.write_text(as_text(REPORTS))
+        os.utime(old, (time.time() - 8 * 86_400,) * 2)
+        main([*command, "--close"])
+        main(["alerts", str(source.parent), str(tmp_path / "batch")])
+        assert written(out) == written(tmp_path / "batch") == OUTPUTS
+
+    def test_query_keeps_its_side_outputs(self, spark, awkward_dir, out):
+        main(["query", "ingest_reports", awkward_dir, str(out)])
+        assert spark.read.parquet(f"{out}-outputs/quarantine").count() > 0
 
     def test_query_stores_its_result(self, spark, awkward_dir, out):
         main(["query", "speed_limit_sweep", awkward_dir, str(out)])

@@ -57,7 +57,7 @@ def test_sessions_are_totalled_by_time_before_they_meet_by_vehicle(spark, sample
 @pytest.mark.parametrize("query", [radar.posted_limit_fines, zone.multi_zone_avg_speed_fines])
 def test_a_side_is_broadcast_only_while_it_is_small(spark, awkward_dir, plan_of, configure, query):
     assert "BroadcastHashJoin" in plan_of(query(spark, awkward_dir))
-    configure("spark.roadpulse.maxBroadcastRows", 10)
+    configure("spark.roadpulse.maxBroadcastBytes", 10)
     assert not re.search("Broadcast|Cartesian", plan_of(query(spark, awkward_dir)))
 
 

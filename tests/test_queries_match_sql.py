@@ -54,6 +54,7 @@ STATEMENTS = {
     flow.corridor_journey_times: flow.JOURNEY_TIMES_SQL,
     inference.shared_vehicle_ids: inference.SHARED_IDS_SQL,
     live.stream_traffic_alerts_job: alerts.ALL_ALERTS_SQL,
+    live.stream_monitored_alerts_job: live.TIME_WARNINGS_SQL,
     live.stream_speed_fines: alerts.SPEED_FINES_SQL,
     live.stream_avg_speed_fines: alerts.AVG_SPEED_FINES_SQL,
     live.stream_avg_speed_late_cutoff: live.PUNCTUAL_AVG_SPEED_FINES_SQL,

@@ -1,20 +1,26 @@
 """Live jobs, fed by hand one delivery at a time and restarted after each."""
 
+import os
 import time
 from functools import partial
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from roadpulse import avg_speed_fines
 from roadpulse.cli import main
 from roadpulse.detectors.accidents import ARRIVAL_ORDER
+from roadpulse.jobs.alerts import start_monitored_alerts
 from roadpulse.schemas import TABLE_SCHEMAS
-from roadpulse.sources.feeds import ReportFolder, endless_feed
+from roadpulse.sources.feeds import FeedClosedError, ReportFolder, endless_feed
 from roadpulse.storage.alert_files import ACCIDENTS, AVG_SPEED_FINES, SPEED_FINES
+from roadpulse.storage.batch_files import BatchFiles
+from roadpulse.storage.files import Folder
 from roadpulse.streaming import accidents, cleaning, fines, monitors
 from roadpulse.streaming.replay import replay_reports
-from roadpulse.streaming.runs import StreamRun, run_job, streaming_session
+from roadpulse.streaming.runs import LateReportsWarning, StreamRun, run_job, streaming_session
+from roadpulse.streaming.time_warnings import TIME_WARNINGS
 from tests.support import arrow_table, drive, frame, report, rows_of, stops
 
 
@@ -27,11 +33,12 @@ class HandFedJob:
         self.input.mkdir()
         self.run = StreamRun(str(root / "out"), str(root / "state"))
         self.source = ReportFolder(streaming_session(spark), str(self.input))
-        self.state_rows = None
+        self.state_rows, self.queries = None, []
 
-    def put(self, reports):
+    def put(self, reports, age_days=0):
         table = arrow_table(reports, TABLE_SCHEMAS["position_reports"])
         pq.write_table(table, self.root / "upload")
+        os.utime(self.root / "upload", (time.time() - age_days * 86_400,) * 2)
         (self.root / "upload").rename(self.input / f"{time.time_ns()}.parquet")
 
     def deliver(self, reports, close=False):
@@ -56,7 +63,7 @@ class HandFedJob:
         self.resume(close=True)
 
     def resume(self, close=False):
-        queries = run_job(self.job, self.source, self.run, close=close)
+        queries = self.queries = run_job(self.job, self.source, self.run, close=close)
         self.state_rows = sum(op.numRowsTotal for op in queries[0].lastProgress.stateOperators)
 
     def alerts(self, output, *columns):
@@ -80,7 +87,64 @@ def test_radar_fines_at_once_and_drops_nothing_late(live):
     assert job.alerts(SPEED_FINES, "time") == [(5,), (9_000,)]
 
 
+def test_a_file_that_was_written_long_ago_is_still_read(live):
+    job = live(fines.start_speed_radar)
+    job.deliver([report(1, spd=91)])
+    job.put([report(2, spd=91)], age_days=8)
+    job.resume()
+    assert job.alerts(SPEED_FINES, "time") == [(1,), (2,)]
+
+
+def test_a_file_that_comes_after_the_close_is_refused(live):
+    job = live(fines.start_speed_radar)
+    job.close()
+    with pytest.raises(FeedClosedError, match=r"\d\.parquet arrived after"):
+        job.deliver([report(2, spd=91)])
+
+
+def test_monitored_alerts_read_the_feed_once_and_name_the_report_that_ran_ahead(live):
+    job = live(start_monitored_alerts)
+    ahead, equal = (report(4000, vid, seg=54, spd=95, received=10) for vid in (7, 8))
+    behind = report(20, vid=2, seg=52, spd=95)
+    job.deliver([report(5, seg=52), equal, ahead, behind, behind, *stops(1, 2, 3)])
+    sources = [source for query in job.queries for source in query.lastProgress.sources]
+    assert [s.numInputRows for s in sources if str(job.input) in s.description] == [8]
+    with pytest.warns(LateReportsWarning):
+        job.deliver_with_crash([behind, report(30, vid=3, seg=56), *stops(0, received=9_000)])
+    assert job.table(TIME_WARNINGS, "branch", "vid", "high_report_id", "behind_s") == [
+        ("speed", 2, ahead["report_id"], 3980),
+        ("zone", 2, ahead["report_id"], 3980),
+        ("zone", 3, ahead["report_id"], 3970),
+    ]
+    assert job.alerts(SPEED_FINES, "vid") == [(2,), (2,), (2,), (7,), (8,)]
+    assert job.alerts(ACCIDENTS, "time1", "time2") == [(0, 3)]
+
+
+def test_a_batch_that_was_half_published_is_completed_once(spark, tmp_path, monkeypatch):
+    move_in = Folder.move_in
+
+    def die_at_the_second_file(folder, source, name):
+        if list(tmp_path.glob("part-*")):
+            raise OSError("the machine is gone")
+        move_in(folder, source, name)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="gone"):
+        patch.setattr(Folder, "move_in", die_at_the_second_file)
+        BatchFiles(spark, str(tmp_path), "csv").append(spark.range(6, numPartitions=3), "0")
+    files = BatchFiles(spark, str(tmp_path), "csv")
+    files.append(spark.range(6, numPartitions=2), "0")
+    files.append(spark.range(0), "1")
+    assert len(list(tmp_path.glob("part-*"))) == 3
+    assert rows_of(spark.read.csv(str(tmp_path))) == [(str(number),) for number in range(6)]
+
+
 class TestAverageSpeed:
+    def test_reports_lost_behind_a_clock_that_ran_ahead_give_a_warning(self, live):
+        job = live(partial(fines.start_avg_speed_control, disorder_s=300))
+        job.deliver([report(3700, vid=2, seg=54)])
+        with pytest.warns(LateReportsWarning, match="avgspeedfines.csv"):
+            job.deliver(drive((100, 52, 0), (130, 56, 900)))
+
     def test_a_gap_of_30_s_survives_other_traffic_and_restarts(self, live):
         job = live(fines.start_avg_speed_control)
         job.deliver(drive((100, 52, 0)))
@@ -104,6 +168,7 @@ class TestAverageSpeed:
             job.resume()
             assert job.alerts(AVG_SPEED_FINES, "vid") == [(1,)]
 
+    @pytest.mark.filterwarnings("ignore:micro-batch")
     @pytest.mark.parametrize(("disorder_s", "fined"), [(0, []), (400, [(1,)])])
     def test_reports_behind_the_clock_need_an_allowance(self, live, disorder_s, fined):
         job = live(partial(fines.start_avg_speed_control, disorder_s=disorder_s))
@@ -127,7 +192,7 @@ class TestAverageSpeed:
 
 
 class TestAccidents:
-    @pytest.fixture(params=[None, 1], ids=["an entry per stop", "one shared entry"])
+    @pytest.fixture(params=[accidents.STATE_ENTRIES, 1], ids=["many entries", "one entry"])
     def reporter(self, request, live):
         def start(**settings):
             counter = accidents.StopCounter(state_entries=request.param, **settings)
@@ -139,7 +204,8 @@ class TestAccidents:
     def remembered_vehicles(job):
         checkpoint = f"{job.run.checkpoint_dir}/{ACCIDENTS.name}"
         state = job.source.spark.read.format("statestore").load(checkpoint)
-        return [vid for vid, *_ in rows_of(state.selectExpr("inline(value.groupState.stops)"))]
+        packed = b"".join(reports for (reports,) in rows_of(state, "value.groupState.reports"))
+        return sorted(set(np.frombuffer(packed, accidents.REMEMBERED_REPORT)["vid"]))
 
     def test_each_alert_comes_with_the_delivery_that_causes_it(self, reporter, configure):
         configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
@@ -213,14 +279,17 @@ def test_detectors_take_a_stream_from_any_source(spark, live):
     job = live(None)
     job.put(drive((0, 52, 0), (30, 56, 900), (61, 54, 0)) + stops(0, 1, 2, 3))
     stream = spark.readStream.schema(TABLE_SCHEMAS["position_reports"]).parquet(str(job.input))
+    with pytest.warns(UserWarning, match="streaming_session"):
+        live_fines = avg_speed_fines(stream)
     queries = [
-        job.run.append(avg_speed_fines(stream), "fines"),
+        job.run.append(live_fines, "fines"),
         *accidents.start_accident_reporter(endless_feed(stream), job.run),
     ]
     for query in queries:
         query.awaitTermination()
     assert job.table("fines", "time1", "time2") == [(0, 30)]
     assert job.alerts(ACCIDENTS, "time1", "time2") == [(0, 3)]
+    assert len(spark.read.csv(ACCIDENTS.path(job.run.output_dir)).columns) == 7
 
 
 def test_a_job_with_an_interval_keeps_taking_files(live):
@@ -259,3 +328,13 @@ def test_streaming_session_keeps_the_callers_settings_and_leaves_them_alone(spar
     assert merging not in spark.conf.getAll
     configure(merging, "false")
     assert streaming_session(spark).conf.get(merging) == "false"
+
+
+def test_durability_follows_the_file_system_of_the_checkpoint(spark, tmp_path, configure):
+    checksums = "spark.sql.streaming.checkpoint.fileChecksum.enabled"
+    configure("spark.sql.shuffle.partitions", 333)
+    local = streaming_session(spark, str(tmp_path)).conf
+    assert (local.get(checksums), local.get("spark.sql.shuffle.partitions")) == ("false", "333")
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.remote.link./state", tmp_path.as_uri())
+    assert streaming_session(spark, "viewfs://remote/state").conf.get(checksums) == "true"
