@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 
 from roadpulse.detectors.radar import speed_fines
 from roadpulse.functions.measures import Measure, count_rows, highest, lowest, named, total
-from roadpulse.functions.road import IS_MOVING, IS_STOPPED, difference, segment_behind
+from roadpulse.functions.road import IS_MOVING, IS_STOPPED, bucket, difference, segment_behind
 from roadpulse.operators.forest import find_roots
-from roadpulse.operators.joins import join_as_of, join_by_size
+from roadpulse.operators.joins import join_as_of, join_by_size, join_shuffled
 from roadpulse.operators.ordered import with_running
 from roadpulse.operators.periods import events_near, period_totals
 from roadpulse.operators.sessions import sessionize
-from roadpulse.rules import ACCIDENT_REPORTS, MAX_SILENCE_S
+from roadpulse.rules import ACCIDENT_REPORTS, MAX_SILENCE_S, SLOT_S
 from roadpulse.schemas import CARRIAGEWAY, SEGMENT, VEHICLE_ON_ROAD
 from roadpulse.storage.scratch import materialize
 
@@ -30,10 +30,20 @@ def incidents(reports: DataFrame, **extra: Measure) -> DataFrame:
 
 
 def incidents_with_departure(reports: DataFrame) -> DataFrame:
-    """Incidents with `moved_at`, when the vehicle next moved on that carriageway, if ever."""
+    """Incidents with `moved_at`, when the vehicle next moved on that carriageway, if ever.
+
+    Only the first move of each five minutes can be the answer, unless an incident ends in them.
+    """
     found = materialize(incidents(reports), "incidents")
-    moving = reports.where(IS_MOVING).selectExpr(*VEHICLE_ON_ROAD, "time AS moving_time")
-    involved = join_by_size(moving, found, VEHICLE_ON_ROAD, "left_semi")
+    ends = found.selectExpr(*VEHICLE_ON_ROAD, f"{bucket('time2', SLOT_S)} AS slot", "true AS ends")
+    moving = reports.where(IS_MOVING).selectExpr("*", f"{bucket('time', SLOT_S)} AS slot")
+    moving = join_by_size(moving, found.select(*VEHICLE_ON_ROAD), VEHICLE_ON_ROAD, "left_semi")
+    involved = (
+        join_by_size(moving, ends.distinct(), [*VEHICLE_ON_ROAD, "slot"], "left")
+        .groupBy(*VEHICLE_ON_ROAD, "slot", *named(second="if(ends, time, NULL)"))
+        .agg(*named(moving_time="min(time)"))
+        .drop("slot", "second")
+    )
     # Read from the future backwards, the lowest moving time so far is the next one to come.
     timeline = found.unionByName(involved, allowMissingColumns=True).selectExpr(
         "*", "-bigint(nvl(moving_time, time2)) AS backwards", "moving_time IS NOT NULL AS moves"
@@ -103,17 +113,16 @@ def speed_impact(reports: DataFrame, period_s: int = 600, segments_behind: int =
             f"stack(2, false, time1 - {period_s}L, true, bigint(time1)) AS (after, start)",
         )
     )
-    everyone = events_near(periods, reports, SEGMENT, period_s)
-    own = events_near(periods, everyone, ["vid", *SEGMENT], period_s)
+    stopped = periods.selectExpr("vid", *SEGMENT, "true AS own").distinct()
+    nearby = events_near(periods, reports, SEGMENT, period_s)
 
-    def signed(added: DataFrame, subtracted: DataFrame) -> DataFrame:
-        return added.selectExpr("*", "1L AS weight", "0L AS whose").unionByName(
-            subtracted.selectExpr("*", "-1L AS weight", "vid AS whose")
-        )
+    def signed(rows: DataFrame, is_own: str) -> DataFrame:
+        weights = f"explode(if({is_own}, array(1L, -1L), array(1L))) AS weight"
+        return rows.selectExpr("*", weights).selectExpr("*", "if(weight < 0, vid, 0) AS whose")
 
     totals = period_totals(
-        signed(periods, periods),
-        signed(everyone, own),
+        signed(periods, "true"),
+        signed(join_by_size(nearby, stopped, ["vid", *SEGMENT], "left"), "own"),
         keys=[*SEGMENT, "weight", "whose"],
         length_s=period_s,
         measures={"n": total("weight"), "spd_sum": total("weight * spd")},
@@ -157,8 +166,7 @@ def incident_chains(reports: DataFrame, within_s: int = 1800, segments_ahead: in
     )
     described = [f"root_{name}" for name in ("vid", "seg", "pos", "time1")]
     roots = found.select("node", "vid", "seg", "pos", "time1").toDF("root", *described)
-    return (
-        find_roots(linked, [*CARRIAGEWAY, "time1", "node"])
-        .join(roots, "root")
-        .selectExpr(*_INCIDENT, "int(depth) AS depth", *described)
+    traced = find_roots(linked, [*CARRIAGEWAY, "time1", "node"])
+    return join_shuffled(traced, roots, ["root"]).selectExpr(
+        *_INCIDENT, "int(depth) AS depth", *described
     )

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from roadpulse.functions.measures import highest, named
 from roadpulse.functions.parsing import field_value, is_valid_line
 from roadpulse.functions.road import DELAY, IS_COMPLETE, IS_MISPLACED, bucket, difference, in_zone
-from roadpulse.operators.ordered import with_previous, with_running
+from roadpulse.operators.joins import join_by_size
+from roadpulse.operators.ordered import with_predecessor, with_running
 from roadpulse.operators.summaries import threshold_counts
 from roadpulse.rules import (
     DEFAULT_ZONE,
@@ -17,8 +18,10 @@ from roadpulse.rules import (
     MAX_METRES_PER_SECOND,
     MAX_SPEED_MPH,
     SEGMENTS,
+    SLOT_S,
     Zone,
 )
+from roadpulse.storage.scratch import materialize
 
 ALLOWANCES_S = (0, 1, 5, 30, 300, 3600)
 
@@ -97,14 +100,13 @@ def implausible_moves(reports: DataFrame) -> DataFrame:
 
     Copies of a report sort next to each other and make no move, so they need not be removed.
     """
-    lags = {f"prev_{name}": (name, 1) for name in ("report_id", "time", "pos")}
     positions = reports.select("report_id", "vid", "xway", "time", "pos")
     return (
-        with_previous(positions, ["vid", "xway"], ["time", "report_id"], lags)
+        with_predecessor(positions, ["vid", "xway"], "report_id", SLOT_S)
         .selectExpr(
-            *("report_id", "prev_report_id", "vid", "xway", "time"),
-            f"{difference('time', 'prev_time')} AS gap_s",
-            f"abs({difference('pos', 'prev_pos')}) AS jump_m",
+            *("report_id", "previous.report_id AS prev_report_id", "vid", "xway", "time"),
+            f"{difference('time', 'previous.time')} AS gap_s",
+            f"abs({difference('pos', 'previous.pos')}) AS jump_m",
         )
         .where(f"jump_m > {MAX_METRES_PER_SECOND} * gap_s")
     )
@@ -119,7 +121,7 @@ def lateness_by_allowance(
     from clocks that run ahead of the collector's are left out.
     """
     kept = reports.where(f"{in_zone(zone)} AND time <= received")
-    lags = kept.join(_highest_earlier_time(kept), "received").selectExpr(
+    lags = join_by_size(kept, _highest_earlier_time(kept), ["received"]).selectExpr(
         "vid", f"nvl({difference('high_time', 'time')}, 0) AS lag_s"
     )
     return threshold_counts(lags, "vid", "lag_s", allowances_s).toDF(
@@ -134,11 +136,8 @@ def _highest_earlier_time(reports: DataFrame) -> DataFrame:
     hour goes through the single task that carries it from hour to hour.
     """
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    seconds = (
-        reports.groupBy("received")
-        .agg(*named(high="max(time)"))
-        .selectExpr("*", f"{bucket('received', HOUR_S)} AS hour_no")
-    )
+    maxima = materialize(reports.groupBy("received").agg(*named(high="max(time)")), "arrivals")
+    seconds = maxima.selectExpr("*", f"{bucket('received', HOUR_S)} AS hour_no")
     hours = (
         seconds.groupBy("hour_no")
         .agg(*named(high="max(high)"))

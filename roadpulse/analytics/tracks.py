@@ -70,33 +70,48 @@ def with_tracks(reports: DataFrame) -> DataFrame:
     Under a shared id, `track_id` is the id of the first report of the track, which follows one
     vehicle along one carriageway. An id that is not shared keeps all its reports in track 0.
     """
-    shared = materialize(shared_ids(reports), "shared-ids")
-    mixed = join_by_size(reports, shared, ["vid"], "left_semi")
-    # Re-sent reports are one sighting, so that they stay on one track.
-    sightings = materialize(
-        mixed.groupBy(*_SIGHTING).agg(*named(node="min(report_id)", spd="min_by(spd, report_id)")),
-        "sightings",
-    )
-    tracks = find_roots(_with_parents(sightings), _SIGHTING).selectExpr(
-        *_SIGHTING, "root AS track_id"
-    )
-    tracked = mixed.distinct().join(tracks, list(_SIGHTING)).selectExpr("*", "true AS shared")
-    return (
-        join_by_size(reports, shared, ["vid"], "left_anti")
-        .distinct()
-        .selectExpr(*reports.columns, "false AS shared", "0L AS track_id")
-        .unionByName(tracked)
+    sole, mixed = _part_by_sharing(reports)
+    return sole.distinct().unionByName(_follow_tracks(mixed))
+
+
+def with_vehicles(reports: DataFrame, *, reused: bool = False) -> DataFrame:
+    """The reports with `vid` as a struct of `vid`, `shared` and `track_id`, which is one vehicle.
+
+    The reports of ids that are not shared pass without a shuffle, copies included. Set `reused` if
+    the result will be read more than once.
+    """
+    sole, mixed = _part_by_sharing(reports)
+    tracked = _follow_tracks(mixed)
+    return sole.unionByName(materialize(tracked, "tracks") if reused else tracked).selectExpr(
+        "* EXCEPT (vid, shared, track_id)", "struct(vid, shared, track_id) AS vid"
     )
 
 
 def tracked_avg_speed_fines(reports: DataFrame) -> DataFrame:
     """Average-speed fines with each track of a shared id judged as a vehicle of its own."""
-    vehicles = with_tracks(reports).selectExpr(
-        "* EXCEPT (vid)", "struct(vid, shared, track_id) AS vid"
-    )
+    vehicles = with_vehicles(reports)
     return avg_speed_fines(vehicles).select("time1", "time2", "vid.*", "xway", "dir", "avg_spd")
 
 
+def _part_by_sharing(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The reports of ids that one vehicle has, in track 0, and a stored copy of the others."""
+    shared = materialize(shared_ids(reports).select("vid"), "shared-ids")
+    marked = join_by_size(reports, shared.selectExpr("vid", "true AS shared"), ["vid"], "left")
+    sole = marked.where("shared IS NULL").drop("shared")
+    mixed = materialize(marked.where("shared").distinct(), "shared-reports")
+    return sole.selectExpr(*reports.columns, "false AS shared", "0L AS track_id"), mixed
+
+
+def _follow_tracks(mixed: DataFrame) -> DataFrame:
+    # Re-sent reports are one sighting, so that they stay on one track.
+    sightings = materialize(
+        mixed.groupBy(*_SIGHTING).agg(*named(node="min(report_id)", spd="min_by(spd, report_id)")),
+        "sightings",
+    )
+    tracks = find_roots(_with_parents(sightings), _SIGHTING)
+    return mixed.join(tracks.selectExpr(*_SIGHTING, "root AS track_id"), list(_SIGHTING))
+
+
 def _with_parents(sightings: DataFrame) -> DataFrame:
     """Add `parent`, the sighting that each one continues; null where a track begins."""
     regular = materialize(_link(sightings, sightings, _REGULAR_STEPS), "links")

@@ -14,7 +14,7 @@ from roadpulse.functions.road import (
     difference,
     is_speeding,
 )
-from roadpulse.operators.ordered import with_previous
+from roadpulse.operators.ordered import with_predecessor
 from roadpulse.operators.regions import summarize_regions
 from roadpulse.operators.sessions import sessionize
 from roadpulse.operators.summaries import exact_percentiles
@@ -92,11 +92,10 @@ def harsh_braking_segments(reports: DataFrame, drop_mph: int = 30) -> DataFrame:
     Copies of a report sort next to each other and make no move, so they need not be removed.
     """
     speeds = reports.select("report_id", "vid", *SEGMENT, "time", "spd")
-    lags = {"prev_time": ("time", 1), "prev_spd": ("spd", 1)}
     return (
-        with_previous(speeds, VEHICLE_ON_ROAD, ["time", "report_id"], lags)
-        .where(f"{difference('time', 'prev_time')} BETWEEN 1 AND {REPORT_INTERVAL_S}")
-        .selectExpr(*SEGMENT, "vid", f"{difference('prev_spd', 'spd')} AS lost")
+        with_predecessor(speeds, VEHICLE_ON_ROAD, "report_id", SLOT_S)
+        .where(f"{difference('time', 'previous.time')} BETWEEN 1 AND {REPORT_INTERVAL_S}")
+        .selectExpr(*SEGMENT, "vid", f"{difference('previous.spd', 'spd')} AS lost")
         .groupBy(*SEGMENT)
         .agg(
             *named(

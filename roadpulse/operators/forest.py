@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from roadpulse.operators.joins import join_shuffled
 from roadpulse.storage.scratch import materialize
 
 # Every step doubles the length covered, so only a cycle can outlast this many.
@@ -42,7 +43,7 @@ def find_roots(nodes: DataFrame, locality: Sequence[str]) -> DataFrame:
 def _jump(unfinished: DataFrame, everything: DataFrame) -> DataFrame:
     """Move each node on to wherever its current ancestor has got to."""
     ancestors = everything.selectExpr("node AS root", "struct(root, depth, _done) AS _onward")
-    return unfinished.join(ancestors, "root").selectExpr(
+    return join_shuffled(unfinished, ancestors, ["root"]).selectExpr(
         "* EXCEPT (root, depth, _done, _onward)",
         "_onward.root AS root",
         "depth + _onward.depth AS depth",

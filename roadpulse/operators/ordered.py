@@ -1,10 +1,11 @@
 """Window functions over ordered groups of any size.
 
 A plain window sorts each group in one task, which fails when a default vehicle id or one huge file
-holds a large share of the rows. The functions here first count the groups, so calling them runs a
-Spark job and `rows` should be cheap to read twice. Groups that fit a task get the plain window.
-Crowded groups are cut into consecutive slices by range partitioning, and each slice is given
-lead-in rows that stand for everything before it. The result is the same either way.
+holds a large share of the rows. `with_predecessor` cuts every group by time. The other functions
+first count the groups, so calling them runs a Spark job and `rows` should be cheap to read twice.
+Groups that fit a task get the plain window. Crowded groups are cut into consecutive slices by range
+partitioning, and each slice is given lead-in rows that stand for everything before it. The result
+is the same either way.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.measures import Measures, combined
+from roadpulse.functions.road import bucket
 from roadpulse.storage.scratch import materialize
 
 # A group is crowded if it has more rows than this setting allows. If that is unset, it is crowded
@@ -26,6 +28,35 @@ _MIN_CROWDED_ROWS = 200_000
 _MAX_CROWDED_GROUPS = 20_000
 
 
+def with_predecessor(
+    rows: DataFrame, keys: Sequence[str], tie_break: str, bucket_s: int
+) -> DataFrame:
+    """Add the struct `previous`: the row before in its group by `time` and `tie_break`, or null.
+
+    Rows are sorted within buckets of `bucket_s` seconds, and only each bucket's first and last row
+    meet the rest of their group. That takes one scan and no count, however crowded a key is.
+    """
+    row = f"struct({', '.join(name for name in rows.columns if name not in keys)}) AS _row"
+    within = _window([*keys, "_bucket"], ["_row.time", f"_row.{tie_break}"])
+    linked = (
+        rows.selectExpr(*keys, f"{bucket('time', bucket_s)} AS _bucket", row)
+        .repartition(*keys, "_bucket")
+        .selectExpr(
+            "*",
+            f"lag(_row) OVER ({within}) AS _before",
+            f"lead(_bucket) OVER ({within}) IS NULL AS _is_last",
+        )
+    )
+    across = _window(keys, ["_bucket", "_is_last"])
+    firsts = (
+        linked.where("_before IS NULL OR _is_last")
+        .selectExpr("*", f"lag(_row) OVER ({across}) AS previous")
+        .where("_before IS NULL")
+    )
+    others = linked.where("_before IS NOT NULL").selectExpr("*", "_before AS previous")
+    return firsts.union(others).select(*keys, "_row.*", "previous")
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from roadpulse.functions.measures import count_rows, highest, lowest, named, total
 from roadpulse.operators.forest import find_roots
 from roadpulse.operators.joins import join_as_of, join_spans
-from roadpulse.operators.ordered import with_previous, with_running
+from roadpulse.operators.ordered import with_predecessor, with_previous, with_running
 from roadpulse.operators.periods import events_near, overlap_counts, period_totals
 from roadpulse.operators.regions import summarize_regions
 from roadpulse.operators.sessions import merge_sessions, sessionize
@@ -61,6 +61,18 @@ class TestSessions:
 
 
 class TestOrderedGroups:
+    @pytest.mark.parametrize("bucket_s", [1, 7, 1000])
+    def test_predecessors_across_full_and_empty_buckets(self, spark, bucket_s):
+        events = lopsided_events() + [(0, 0, 0)] * 5
+        result = with_predecessor(frame(spark, events, EVENTS), ["key"], "value", bucket_s)
+        expected = [
+            (*row, *(group[n - 1][1:] if n else (None, None)))
+            for group in by_key(events)
+            for n, row in enumerate(group)
+        ]
+        found = rows_of(result, "key", "time", "value", "previous.*")
+        assert sorted(found, key=str) == sorted(expected, key=str)
+
     @pytest.mark.usefixtures("either_size")
     @pytest.mark.parametrize("count", [12, 300])
     def test_previous_rows(self, spark, count):

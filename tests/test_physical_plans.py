@@ -5,8 +5,8 @@ import re
 import pytest
 
 from roadpulse import accident_alerts, avg_speed_fines, speed_fines
-from roadpulse.operators.joins import join_shuffled
-from roadpulse.plans import radar, zone
+from roadpulse.operators.joins import fits_broadcast, join_shuffled
+from roadpulse.plans import flow, intake, radar, safety, zone
 from roadpulse.sources.tables import complete_reports
 
 
@@ -74,3 +74,21 @@ def test_a_crowded_join_key_is_split_even_between_steps_on_the_same_key(spark, p
 def test_the_sample_is_cut_down_before_the_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(radar.fine_audit_sample(spark, sample_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
+
+
+def test_a_few_long_values_are_too_much_to_broadcast(spark, configure):
+    configure("spark.roadpulse.maxBroadcastBytes", 10_000)
+    assert fits_broadcast(spark.range(100))
+    for value in ("repeat('x', 6000)", "array(struct(sequence(1, 700)))", "map(1, space(6000))"):
+        assert not fits_broadcast(spark.range(2).selectExpr(f"{value} AS value"))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize(
+    "query", [intake.implausible_moves, flow.harsh_braking_segments, safety.accident_speed_impact]
+)
+def test_the_final_plan_scans_the_reports_once_even_if_crowded(spark, awkward_dir, plan_of, query):
+    result = query(spark, awkward_dir)
+    result.collect()
+    executed = plan_of(result).partition("== Initial Plan ==")[0]
+    assert executed.count("position_reports.parquet") == 1
