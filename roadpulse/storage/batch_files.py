@@ -1,5 +1,7 @@
 """A flat folder of part files that takes each micro-batch exactly once."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.storage.files import Folder, NewFolder
@@ -28,7 +30,8 @@ class BatchFiles:
         if draft is None:
             if self._latest is not None:
                 self._latest.remove()
-            draft = self._latest = NewFolder(self._spark, self._drafts.path, batch)
+            draft = NewFolder(self._spark, f"{self._drafts.path}/{batch}-{uuid4().hex}")
+            self._latest = draft
             rows.write.save(draft.path, self._format, mode="append")
             draft.write_text(_COMPLETE)
         else:

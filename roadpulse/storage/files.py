@@ -71,10 +71,12 @@ class Folder:
 
 
 class NewFolder(Folder):
-    """A folder that this process makes under a fresh name, and may therefore remove."""
+    """A folder that this process makes where there was nothing, and may therefore remove."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        if self._fs.exists(self._root):
+            raise FileExistsError(path)
         self.create()
 
     def remove(self) -> None:
@@ -85,7 +87,7 @@ class TemporaryFolder(NewFolder):
     """A new folder that is removed on leaving a `with` block or when Spark ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        super().__init__(spark, parent, prefix)
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
         self._fs.deleteOnExit(self._root)
 
     def __enter__(self) -> "TemporaryFolder":

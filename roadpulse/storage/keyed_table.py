@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.functions.measures import named
-from roadpulse.storage.files import Folder
+from roadpulse.storage.files import Folder, NewFolder
 
 
 class KeyedTable:
@@ -14,7 +14,8 @@ class KeyedTable:
     Each merge is stored as `changes/version=N` and takes effect when its marker appears in
     `commits`, so a crash leaves the table as it was and a repeated merge changes nothing. Every
     `snapshot_every` merges the whole table is also stored as `snapshots/version=N`, which keeps
-    reads short; only `changes` still needs the older folders after that.
+    reads short; only `changes` still needs the older folders after that. Of the snapshots that it
+    wrote itself, an instance keeps the latest `keep_snapshots`; those of earlier runs stay.
 
     One writer may work on a table at a time. An instance sees the table as it was when opened, plus
     its own merges.
@@ -27,12 +28,17 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         snapshot_every: int = 16,
+        keep_snapshots: int = 2,
     ) -> None:
+        if keep_snapshots < 1:
+            raise ValueError("the latest snapshot must be kept")
         self._spark = spark
         self._path = path
         self._schema = schema
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
+        self._keep_snapshots = keep_snapshots
+        self._own_snapshots: list[NewFolder] = []
         self._commits = Folder(spark, f"{path}/commits")
         markers = [name.partition("-") for name in self._commits.names()]
         self._committed = {
@@ -58,7 +64,7 @@ class KeyedTable:
         self._commit("changes", version, changes)
         last_snapshot = max(self._committed["snapshots"], default=-1)
         if sum(earlier > last_snapshot for earlier in versions) + 1 >= self._snapshot_every:
-            self._commit("snapshots", version, self.read())
+            self._take_snapshot(version)
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
@@ -79,6 +85,13 @@ class KeyedTable:
         versions = [version for version in self.versions() if version > after]
         return self._load("changes", versions, f"{self._schema}, action STRING")
 
+    def _take_snapshot(self, version: int) -> None:
+        folder = NewFolder(self._spark, f"{self._path}/snapshots/version={version}")
+        self._commit("snapshots", version, self.read())
+        self._own_snapshots.append(folder)
+        if len(self._own_snapshots) > self._keep_snapshots:
+            self._own_snapshots.pop(0).remove()
+
     def _commit(self, kind: str, version: int, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(f"{self._path}/{kind}/version={version}")
         self._commits.write_text(f"{kind}-{version}")

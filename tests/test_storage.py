@@ -60,6 +60,14 @@ class TestKeyedTable:
             assert rows_of(table.read()) == expected
         assert sorted(p.name for p in tmp_path.glob("snapshots/*")) == ["version=11", "version=9"]
 
+    def test_only_its_own_older_snapshots_are_removed(self, spark, tmp_path):
+        for versions in ([0], [1, 2]):
+            table = KeyedTable(spark, str(tmp_path), "key INT, value INT", ["key"], 1, 1)
+            for version in versions:
+                table.merge(version, self.changes(spark, (version, 0, "insert")))
+        assert sorted(p.name for p in tmp_path.glob("snapshots/*")) == ["version=0", "version=2"]
+        assert rows_of(table.read(), "key") == [(0,), (1,), (2,)]
+
     def test_a_version_is_merged_once_and_in_order(self, spark, table):
         table.merge(5, self.changes(spark, (1, 10, "insert")))
         table.merge(5, self.changes(spark, (1, 99, "update")))
