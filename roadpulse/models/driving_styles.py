@@ -15,9 +15,9 @@ _AXES = tuple(f"scaled_{trait}" for trait in _TRAITS)
 # A trait that varies by less than this is constant but for floating-point noise.
 _MIN_SPREAD = 1e-9
 
-# K-means stops once no more than this share of the vehicles would change cluster.
+# K-means stops once no more than this share of the vehicles would change cluster. It always gets
+# there, because every iteration that moves a vehicle lowers the sum of squared distances.
 _UNSETTLED_SHARE = 0.02
-_MAX_ITERATIONS = 100
 
 
 def driving_traits(reports: DataFrame, min_reports: int = 10) -> DataFrame:
@@ -59,7 +59,7 @@ def driving_styles(reports: DataFrame, styles: int = 4) -> DataFrame:
 
     centres, _ = _cluster_means(_in_speed_groups(points, vehicles, styles), "speed_group")
     assignment = "-1"
-    for _ in range(_MAX_ITERATIONS):
+    while True:
         refilled = _refill_empty_cluster(points, centres, styles)
         proposal = f"{_nearest(refilled)}.cluster_no"
         means, moved = _cluster_means(points, proposal, compared_with=assignment)

@@ -1,77 +1,118 @@
-"""Trips scored by how far they depart from the traffic around them."""
+"""Trips scored by the kinds of dangerous driving that the three fixed rules cannot see."""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from roadpulse.functions.measures import count_rows, highest, named, total
-from roadpulse.functions.road import bucket, is_speeding
+from roadpulse.analytics.tracks import with_vehicles
+from roadpulse.detectors.accidents import accident_alerts
+from roadpulse.detectors.average_speed import avg_speed_fines
+from roadpulse.functions.measures import named, total
+from roadpulse.functions.road import bucket, difference, is_speeding
+from roadpulse.operators.joins import join_shuffled
+from roadpulse.operators.ordered import with_predecessor
 from roadpulse.operators.sessions import sessionize
-from roadpulse.rules import EXIT_LANE, MAX_SILENCE_S, MAX_SPEED_MPH
+from roadpulse.rules import (
+    EXIT_LANE,
+    MAX_SILENCE_S,
+    MAX_SPEED_MPH,
+    REPORT_INTERVAL_S,
+    SLOT_S,
+    SPEED_LIMIT_MPH,
+)
 from roadpulse.schemas import SEGMENT, VEHICLE_ON_ROAD
+from roadpulse.storage.scratch import materialize
 
-_PERIOD_S = 900
+HABITS = ("weaving", "braking", "rushing", "crawling")
+_ALERTS = ("speed_fines", "avg_speed_fines", "accident_alerts")
 
-# A period's norm leans on the segment's all-time norm as if it held this many more reports.
-_PRIOR_REPORTS = 10
-_MIN_SPREAD_MPH = 5
+_PERIOD_S = 900
+_HARD_DROP_MPH = 15
+_QUEUE_MPH, _RUSH_MARGIN_MPH = 45, 15
+_FREE_FLOW_MPH, _CRAWL_MPH = 55, 42
+_LONGEST_STEP_S = REPORT_INTERVAL_S + 5
 
-# A trip's score is damped as if it held this many more ordinary reports.
-_DAMPING_REPORTS = 3
 
-# Ramps and the shoulder are slow by design, and impossible speeds are sensor faults.
-_IS_JUDGED = f"(spd BETWEEN 0 AND {MAX_SPEED_MPH} AND lane > 0 AND lane < {EXIT_LANE})"
+def score_trips(reports: DataFrame) -> DataFrame:
+    """One row per trip, with a `score` that stays below about 2 for ordinary driving.
 
+    Four habits are counted, on moving reports in the travel lanes:
 
-def score_trips(reports: DataFrame) -> DataFrame:
-    """One row per trip, with a `score` that stays below about 1 for ordinary driving.
+    - `weaving`: changes of lane from one report to the next;
+    - `braking`: drops of 15 mph or more, not counting the part above the radar's limit;
+    - `rushing`: segments passed 15 mph faster than other vehicles that are queuing there;
+    - `crawling`: segments passed below 42 mph while other vehicles flow freely there.
 
-    Each report in a travel lane departs from the norm of its segment and quarter hour by some
-    number of standard deviations, so 60 mph through a queue stands out and crawling in it does
-    not. The score is the root mean square of a trip's departures. `mean_departure` is positive if
-    it was faster than the traffic, `worst_departure` is its greatest either way, and `pattern` says
-    what dominates: 'fast', 'slow' or 'erratic'. `speed_fines` shows whether the radar caught it.
+    The other vehicles are those in the same segment and quarter hour. Each count is compared with
+    the average over a trip of that length; speeders, who must overtake, are compared with speeders.
+    The score joins the excesses, in standard deviations, and `pattern` names the greatest. Plain
+    speeding and standing still add nothing. `caught` marks the trips that got a fine or an alert.
+    Each track of a `shared` id is a vehicle of its own, told apart by `track_id`.
     """
-    placed = reports.selectExpr(
-        *("vid", *SEGMENT, "time", "spd"),
-        f"{bucket('time', _PERIOD_S)} AS period",
-        f"if({_IS_JUDGED}, spd, NULL) AS judged_spd",
-    )
-    departures = placed.join(_norms(placed), [*SEGMENT, "period"], "left").selectExpr(
-        "*", "(judged_spd - norm_spd) / norm_spread AS departure"
-    )
-    measures = {
-        "reports": count_rows(),
-        "speed_fines": count_rows(is_speeding()),
-        "judged": count_rows("departure IS NOT NULL"),
-        "departures": total("departure"),
-        "squares": total("departure * departure"),
-        "worst_departure": highest("abs(departure)"),
+    vehicles = with_vehicles(reports, reused=True)
+    sources = [
+        _moves(vehicles),
+        _passages(vehicles),
+        avg_speed_fines(vehicles).selectExpr("*", "time2 AS time", "true AS avg_speed_fines"),
+        accident_alerts(vehicles).selectExpr("*", "time2 AS time", "true AS accident_alerts"),
+    ]
+    events = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
+    counts = {name: total(f"if({name}, 1L, 0L)") for name in ("reports", *_ALERTS, *HABITS)}
+    trips = materialize(sessionize(events, VEHICLE_ON_ROAD, MAX_SILENCE_S, counts), "trips")
+
+    trips = trips.selectExpr("*", "speed_fines > 0 AS speeder")
+    averages = ", ".join(f"sum({habit}) / sum(reports) AS {habit}" for habit in HABITS)
+    both_kinds = trips.groupBy("speeder").agg(*named(rate=f"struct({averages})"))
+    trips = trips.join(F.broadcast(both_kinds), "speeder")
+    # Twice the root of a count of rare events varies by about 1, whatever its mean.
+    excesses = {
+        habit: f"greatest(2 * (sqrt({habit} + 0.375) - sqrt(rate.{habit} * reports + 0.375)), 0)"
+        for habit in HABITS
     }
-    return sessionize(departures, VEHICLE_ON_ROAD, MAX_SILENCE_S, measures).selectExpr(
-        *(*VEHICLE_ON_ROAD, "time1", "time2", "reports", "speed_fines"),
-        f"sqrt(nvl(squares, 0) / (judged + {_DAMPING_REPORTS})) AS score",
-        "try_divide(departures, judged) AS mean_departure",
-        "worst_departure",
-        """CASE WHEN 2 * departures * departures < squares * judged THEN 'erratic'
-                WHEN departures > 0 THEN 'fast'
-                WHEN departures < 0 THEN 'slow' END AS pattern""",
+    ranked = ", ".join(f"struct({excess} AS by, '{h}' AS habit)" for h, excess in excesses.items())
+    return trips.selectExpr(
+        *("vid.*", "* EXCEPT (vid, speeder, rate)", f"{' + '.join(_ALERTS)} > 0 AS caught"),
+        f"sqrt({' + '.join(f'pow({excess}, 2)' for excess in excesses.values())}) AS score",
+        f"if(score > 0, greatest({ranked}).habit, NULL) AS pattern",
     )
 
 
-def _norms(placed: DataFrame) -> DataFrame:
-    """Mean and standard deviation of the judged speeds per segment and period."""
-    segment = f"OVER (PARTITION BY {', '.join(SEGMENT)})"
+def _is_judged(prefix: str = "") -> str:
+    """Ramps and the shoulder are slow by design, and impossible speeds are sensor faults."""
+    in_travel_lane = f"{prefix}lane BETWEEN 1 AND {EXIT_LANE - 1}"
+    return f"({prefix}spd BETWEEN 1 AND {MAX_SPEED_MPH} AND {in_travel_lane})"
+
+
+def _moves(vehicles: DataFrame) -> DataFrame:
+    """Every report, with what the vehicle did since its previous one."""
+    step = f"{difference('time', 'previous.time')} BETWEEN 1 AND {_LONGEST_STEP_S}"
+    is_move = f"{step} AND {_is_judged()} AND {_is_judged('previous.')}"
+    drop = difference(f"least(previous.spd, {SPEED_LIMIT_MPH})", "spd")
+    states = vehicles.select(*VEHICLE_ON_ROAD, "time", "report_id", "spd", "lane")
+    return with_predecessor(states, VEHICLE_ON_ROAD, "report_id", SLOT_S).selectExpr(
+        *(*VEHICLE_ON_ROAD, "time", "true AS reports", f"{is_speeding()} AS speed_fines"),
+        f"{is_move} AND lane <> previous.lane AS weaving",
+        f"{is_move} AND {drop} >= {_HARD_DROP_MPH} AS braking",
+    )
 
-    def smoothed(moment: str) -> str:
-        prior = f"sum({moment}) {segment} / sum(n) {segment}"
-        return f"({moment} + {_PRIOR_REPORTS} * {prior}) / (n + {_PRIOR_REPORTS})"
 
+def _passages(vehicles: DataFrame) -> DataFrame:
+    """The passages of a segment that were far faster or slower than those of the other vehicles."""
+    passages = (
+        vehicles.where(_is_judged())
+        .groupBy("vid", *SEGMENT, *named(period=bucket("time", _PERIOD_S)))
+        .agg(*named(time="min(time)", mph="sum(spd) div count(*)"))
+    )
+    cell = [*SEGMENT, "period"]
+    traffic = passages.groupBy(*cell).agg(*named(n="count(*)", all_mph="sum(mph)")).where("n > 1")
+    others = "try_divide(all_mph - mph, n - 1)"
     return (
-        placed.where("judged_spd IS NOT NULL")
-        .groupBy(*SEGMENT, "period")
-        .agg(*named(n="count(*)", speeds="sum(judged_spd)", squares="sum(judged_spd * judged_spd)"))
-        .selectExpr("*", f"{smoothed('speeds')} AS norm_spd", f"{smoothed('squares')} AS square")
+        join_shuffled(passages, traffic, cell)
         .selectExpr(
-            *(*SEGMENT, "period", "norm_spd"),
-            f"sqrt(greatest(square - norm_spd * norm_spd, {_MIN_SPREAD_MPH**2})) AS norm_spread",
+            *(*VEHICLE_ON_ROAD, "time"),
+            f"{others} < {_QUEUE_MPH} AND mph >= {others} + {_RUSH_MARGIN_MPH} AS rushing",
+            f"{others} >= {_FREE_FLOW_MPH} AND mph < {_CRAWL_MPH} AS crawling",
         )
+        .where("rushing OR crawling")
     )

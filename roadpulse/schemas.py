@@ -8,11 +8,15 @@ CARRIAGEWAY = ("xway", "dir")
 SEGMENT = ("xway", "dir", "seg")
 VEHICLE_ON_ROAD = ("vid", "xway", "dir")
 
+_REPORTS = (
+    "report_id BIGINT, time INT, vid BIGINT, spd INT, xway INT, lane INT, dir INT, seg INT,"
+    " pos INT, received INT"
+)
+
 TABLE_SCHEMAS = {
-    "position_reports": (
-        "report_id BIGINT, time INT, vid BIGINT, spd INT, xway INT, lane INT, dir INT, seg INT,"
-        " pos INT, received INT"
-    ),
+    "position_reports": _REPORTS,
+    "dashcam_reports": _REPORTS,
+    "trip_reviews": "review_id BIGINT, vid BIGINT, seen_at INT, dangerous BOOLEAN",
     "report_lines": "line_id BIGINT, file_name STRING, line_no BIGINT, line STRING",
     "registrations": (
         "reg_id BIGINT, vid BIGINT, valid_from INT, keeper_id BIGINT, vehicle_class STRING"

@@ -1,5 +1,7 @@
 """The models: accuracy on held-out data, no use of the future, and degenerate input."""
 
+from itertools import cycle
+
 import numpy as np
 import pytest
 
@@ -7,12 +9,12 @@ from roadpulse.models.crashes import crash_probabilities
 from roadpulse.models.crossing_times import predict_crossing_times
 from roadpulse.models.driving_styles import driving_styles
 from roadpulse.models.speed_forecast import forecast_speeds
-from roadpulse.models.unusual_trips import score_trips
+from roadpulse.models.unusual_trips import HABITS, score_trips
 from roadpulse.plans import inference
 from roadpulse.plans.definitions import over_reports
 from roadpulse.schemas import TABLE_SCHEMAS
 from roadpulse.sources.tables import complete_reports, read_table
-from tests.support import assert_matches_sql, drive, frame, report, rows_of, run_sql
+from tests.support import assert_matches_sql, drive, frame, report, rows_of, run_sql, stops
 
 CUTOFF = inference.DEFAULT_CUTOFF
 CELLS = """SELECT xway, dir, seg, floor(time / 300)::BIGINT * 300 AS slot_start,
@@ -170,40 +172,40 @@ class TestDrivingStyles:
 
 
 class TestUnusualTrips:
-    def test_judges_a_trip_by_the_traffic_around_it(self, spark):
-        def trip(vid, start, *speeds):
-            return [report(start + 30 * n, vid, spd=spd) for n, spd in enumerate(speeds * 3)]
-
-        open_road = [row for vid in range(100, 160) for row in trip(vid, 0, 58, 62)]
-        queue = [row for vid in range(200, 260) for row in trip(vid, 9_000, 8, 12)]
-        odd = trip(1, 9_000, 58, 62) + trip(2, 0, 8, 12) + trip(3, 0, 30, 90)
-        scores = to_pandas(score_trips(frame(spark, open_road + queue + odd))).set_index("vid")
-        top = scores.nlargest(3, "score")
-        assert top.pattern.to_dict() == {1: "fast", 2: "slow", 3: "erratic"}
-        assert top.score.min() > 2 * scores.drop(top.index).score.max()
-        assert top.speed_fines.sum() == 0
-
-    def test_scores_every_trip_of_awkward_rows_as_brute_force_does(self, spark, awkward_dir):
+    def test_danger_below_the_limit_outranks_plain_speeding(self, spark):
+        def trip(vid, start, speeds, lanes=(1,), xway=0):
+            return [
+                report(start + 30 * n, vid, spd=spd, lane=lane, seg=n, xway=xway, pos=800 * n)
+                for n, spd, lane in zip(range(10), cycle(speeds), cycle(lanes), strict=False)
+            ]
+
+        ordinary = [trip(100 + n, 9_000 * (n % 2), [(60, 10)[n % 2]]) for n in range(60)]
+        odd = [trip(1, 0, [60], (1, 3)), trip(2, 0, [80, 50])]
+        odd += [trip(3, 9_000, [60]), trip(4, 0, [20])]
+        caught = [trip(5, 0, [130, 95]), drive((0, 52, 0), (30, 56, 900), vid=6)]
+        caught += [stops(0, 30, 60, 90, vid=7)]
+        shared = [trip(0, 0, [60], (1,)), trip(0, 0, [60], (3,), xway=1), trip(0, 10, [60], (3,))]
+        reports = frame(spark, [row for rows in ordinary + odd + caught + shared for row in rows])
+        scores = to_pandas(score_trips(reports)).set_index("vid").sort_index()
+        assert scores.pattern.dropna().to_dict() == dict(enumerate(HABITS, 1))
+        assert scores.score[[1, 2, 3, 4]].min() > 3
+        assert list(scores.index[scores.caught]) == [5, 6, 7]
+        assert list(scores.reports[scores.shared]) == [10, 10, 10]
+
+    def test_high_scores_go_to_the_trips_whose_footage_shows_danger(self, spark, sample_dir):
+        filmed = read_table(spark, sample_dir, "dashcam_reports").dropna()
+        trips = score_trips(complete_reports(spark, sample_dir).union(filmed)).where("NOT shared")
+        reviews = read_table(spark, sample_dir, "trip_reviews").dropna()
+        seen = to_pandas(trips.join(reviews, "vid").where("seen_at BETWEEN time1 AND time2"))
+        missed_danger = seen.score[seen.dangerous & (seen.speed_fines == 0)].to_numpy()
+        for harmless in (~seen.dangerous, ~seen.dangerous & (seen.speed_fines > 0)):
+            ahead = np.sign(missed_danger[:, None] - seen.score[harmless].to_numpy())
+            assert (ahead.mean() + 1) / 2 > 0.7
+
+    def test_scores_every_trip_of_awkward_rows(self, spark, awkward_dir):
         result = inference.unusual_trip_scores(spark, awkward_dir)
         columns = ["vid", "xway", "dir", "time1", "time2", "reports", "speed_fines"]
-        trips = over_reports(f"SELECT {', '.join(columns)} FROM trips")
-        assert_matches_sql(result.select(*columns), awkward_dir, trips)
-
-        reports = complete_reports(spark, awkward_dir).collect()
-        judged = [r for r in reports if 0 <= r.spd <= 200 and r.lane in (1, 2, 3)]
-
-        def departure(r):
-            segment = [o for o in judged if (o.xway, o.dir, o.seg) == (r.xway, r.dir, r.seg)]
-            weights = [10 / len(segment) + (o.time // 900 == r.time // 900) for o in segment]
-            speeds = np.array([o.spd for o in segment])
-            norm = np.average(speeds, weights=weights)
-            return (r.spd - norm) / max(np.average((speeds - norm) ** 2, weights=weights) ** 0.5, 5)
-
-        departures = {r: departure(r) for r in set(judged)}
-        for trip in result.collect():
-            squares = [
-                departures[r] ** 2
-                for r in judged
-                if (r.vid, r.xway, r.dir) == trip[:3] and trip.time1 <= r.time <= trip.time2
-            ]
-            assert trip.score == pytest.approx((sum(squares) / (len(squares) + 3)) ** 0.5)
+        shared = f"SELECT vid FROM ({inference.SHARED_IDS_SQL})"
+        trips = over_reports(f"SELECT {', '.join(columns)} FROM trips WHERE vid NOT IN ({shared})")
+        assert_matches_sql(result.where("NOT shared").select(*columns), awkward_dir, trips)
+        assert np.isfinite(to_pandas(result).score).all()
