@@ -8,7 +8,7 @@ They are stored together as sorted arrays of 64-bit hashes, one row per shard. B
 n-gram stands its log probability, and beside that of a context its log backoff weight.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from math import ceil, log
@@ -33,9 +33,9 @@ BEGIN, END = 0xFF, 0xFE
 _NORMALIZE = bytes.maketrans(b"123456789\xfe\xff", b"000000000\xfd\xfd")
 _UNIFORM = 1 / 255
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _BLOCK_BYTES = 4 << 20
-_COUNTS_PER_FLUSH = 4_000_000
+_COUNTS_PER_FLUSH = 2_000_000
 _SHARD_ENTRIES = 1 << 10
 
 _PROBABILITY, _BACKOFF = 0, 1
@@ -73,26 +73,32 @@ def train_models(docs: DataFrame, order: int = 5) -> KneserNeyModels:
 
 
 def with_perplexity(
-    docs: DataFrame, models: KneserNeyModels, max_broadcast_entries: int = MAX_BROADCAST_ENTRIES
+    docs: DataFrame,
+    models: KneserNeyModels,
+    max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
+    more_fields: Sequence[str] = (),
+    measure: Callable[[pa.Array], Sequence] = lambda _texts: (),
 ) -> DataFrame:
     """Add the `perplexity` per byte of each `text`, its end included, under the row's `model`.
 
     A model that saw no text is uniform. Models of up to `max_broadcast_entries` are broadcast.
     With larger ones, each block of documents is sent just the entries that it needs; the results
-    are the same.
+    are the same. `measure` may compute `more_fields` from the same texts, which spares each task a
+    second Python process.
     """
     if models.entries() > max_broadcast_entries:
+        if more_fields:
+            docs = annotate(docs, [text_bytes()], ", ".join(more_fields), lambda: measure)
         return _score_in_blocks(docs, models)
     shards = models.shards.toArrow().sort_by("shard")
     arrays = [pc.list_flatten(shards[name]).to_numpy() for name in ("hashes", "values")]
     shared, order = docs.sparkSession.sparkContext.broadcast(arrays), models.order
-    return annotate(
-        docs,
-        [text_bytes(), F.col("model")],
-        "perplexity DOUBLE",
-        lambda: _HashArrays(*shared.value, order).perplexities,
-        _SLICE_BYTES,
-    )
+
+    def score(texts: pa.Array, numbers: pa.Array) -> list:
+        return [_HashArrays(*shared.value, order).perplexities(texts, numbers), *measure(texts)]
+
+    fields = ", ".join(["perplexity DOUBLE", *more_fields])
+    return annotate(docs, [text_bytes(), F.col("model")], fields, lambda: score, _SLICE_BYTES)
 
 
 def _with_lower_orders(longest: DataFrame, order: int) -> DataFrame:
@@ -235,7 +241,7 @@ class _HashArrays:
     values: np.ndarray
     order: int
 
-    def perplexities(self, texts: pa.Array, models: pa.Array) -> list[np.ndarray]:
+    def perplexities(self, texts: pa.Array, models: pa.Array) -> np.ndarray:
         result = np.empty(len(texts))
         for model, rows, grams in _grams_by_model(texts, models, self.order):
             distinct = pc.dictionary_encode(grams)
@@ -244,7 +250,7 @@ class _HashArrays:
             starts = np.concatenate([[0], ends[:-1]])
             totals = np.add.reduceat(logs.take(distinct.indices.to_numpy()), starts)
             result[rows] = np.exp(-totals / (ends - starts))
-        return [result]
+        return result
 
     def _log_probabilities(self, model: int, grams: np.ndarray) -> np.ndarray:
         """Take the longest suffix that was seen, and the backoffs of the contexts on the way."""
@@ -288,7 +294,7 @@ def _score_in_blocks(docs: DataFrame, models: KneserNeyModels) -> DataFrame:
     def score(rows: pa.Table, entries: pa.Table) -> pa.Table:
         entries = entries.sort_by("hash")
         arrays = _HashArrays(entries["hash"].to_numpy(), entries["value"].to_numpy(), order)
-        [perplexity] = arrays.perplexities(*_texts_and_models(rows))
+        perplexity = arrays.perplexities(*_texts_and_models(rows))
         return pa.table({"row": rows["row"], "perplexity": perplexity})
 
     texts = docs.select(block, F.struct("text", "model").alias("row")).groupBy("block")

@@ -17,6 +17,8 @@ REPEAT_WINDOW = 5
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_COUNT_FIELDS = [f"{name} BIGINT" for name in _COUNTS]
+_FAILS_BASE = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
 
 # By chance alone, the log perplexity of n words strays from the median by up to this share of it,
 # divided by the root of n.
@@ -43,9 +45,11 @@ def judge_quality(
     texts = docs.selectExpr("doc_id", "string(text) AS text", "nvl(string(lang), '') AS language")
     half = F.pmod(F.xxhash64("text"), F.lit(2))
     models = train_models(texts.withColumn("model", F.xxhash64("language", half)), order)
-    scored = with_perplexity(texts.withColumn("model", F.xxhash64("language", 1 - half)), models)
-    measures = with_base_rules(scored).selectExpr(
+    crossed = texts.withColumn("model", F.xxhash64("language", 1 - half))
+    scored = with_perplexity(crossed, models, more_fields=_COUNT_FIELDS, measure=_count)
+    measures = scored.selectExpr(
         "* EXCEPT (text, model, perplexity)",
+        f"{_FAILS_BASE} AS base_failed",
         "ln(perplexity) AS byte_log",
         "ln(perplexity) * (nvl(octet_length(text), 0) + 1) / (n_words + 1) AS word_log",
     )
@@ -73,10 +77,8 @@ def with_base_rules(docs: DataFrame) -> DataFrame:
     five-word windows that the text has more than once. `base_failed` marks texts of under ten words
     or with over a fifth of them repeated.
     """
-    fields = ", ".join(f"{name} BIGINT" for name in _COUNTS)
-    failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
-    counted = annotate(docs, [text_bytes()], fields, lambda: _count)
-    return counted.withColumn("base_failed", F.expr(failed))
+    counted = annotate(docs, [text_bytes()], ", ".join(_COUNT_FIELDS), lambda: _count)
+    return counted.withColumn("base_failed", F.expr(_FAILS_BASE))
 
 
 def _quartiles(measures: DataFrame, min_documents: int) -> DataFrame:
@@ -105,7 +107,7 @@ def _count(values: pa.Array) -> tuple:
     return (
         np.diff(words.bounds),
         word_bytes - texts.count(is_continuation(texts.data)),
-        texts.count(_IS_SYMBOL.take(texts.data)),
+        texts.count(_IS_SYMBOL[texts.data]),
         [_repeated_lines(text) for text in texts],
         _repeated_words(texts, words),
     )

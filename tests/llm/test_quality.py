@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.llm.kneser_ney import train_models, with_perplexity
-from roadpulse.llm.quality import judge_quality
+from roadpulse.llm.quality import judge_quality, with_base_rules
 from roadpulse.llm.queries import document_quality
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_texts, with_clashes
@@ -17,6 +17,13 @@ def assert_base_counts(rows, texts):
         assert plain.base_counts(text).items() <= row.items()
 
 
+def test_base_rules_equal_brute_force(spark):
+    random = Random(0)
+    parts = ["a ", "b ", "a ", "b\n", "é#|", "\n", " ", "\r\n", "\xa0"]
+    texts = ODD_TEXTS + ["".join(random.choices(parts, k=number // 3)) for number in range(300)]
+    assert_base_counts(by_id(with_base_rules(documents(spark, texts))), texts)
+
+
 def test_the_plain_model_is_a_distribution():
     model = plain.KneserNey([prose(Random(1), 300)], 3)
     for context in (tuple(b"th"), tuple(b"zq"), ("begin", "begin")):
@@ -35,8 +42,14 @@ def test_perplexities_equal_the_textbook_recursion_broadcast_or_not(spark):
     textbook = [plain.KneserNey(texts, 4) for texts in (seen[0::2], seen[1::2], [])]
     expected = [textbook[number % 3].perplexity(text) for number, text in enumerate(unseen)]
     docs = documents(spark, unseen).withColumn("model", F.col("doc_id") % 3)
+    docs = with_clashes(docs, "block", "perplexity")
+
+    def is_known(texts):
+        return [texts.is_valid()]
+
     for limit in (10**6, 0):
-        rows = by_id(with_perplexity(with_clashes(docs, "block", "perplexity"), models, limit))
+        rows = by_id(with_perplexity(docs, models, limit, ["known BOOLEAN"], is_known))
+        assert [row["known"] for row in rows] == [text is not None for text in unseen]
         assert [row["perplexity"] for row in rows] == pytest.approx(expected, rel=1e-5)
         assert rows[0]["block"] == "mine"
 
