@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from roadpulse.llm import warc_records
 from roadpulse.llm.zip_directory import ArchiveError, Member, open_range, read_members
-from roadpulse.operators.joins import join_by_size
+from roadpulse.operators.joins import join_shuffled
 from roadpulse.storage.scratch import materialize
 
 RANGE_BYTES = 8 << 20
@@ -54,9 +54,8 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
     task. Null and repeated paths and other columns are ignored. A damaged package fails the job
     with its path in the message.
     """
-    paths = archives.select("archive").dropna().distinct()
     plan = partial(_plan_ranges, range_bytes=range_bytes)
-    ranges = materialize(_for_each_file(paths, plan, _RANGE_SCHEMA), "ranges")
+    ranges = materialize(_for_each_file(_spread(archives), plan, _RANGE_SCHEMA), "ranges")
     total = ranges.selectExpr("nvl(sum(length), 1)").first()[0]
     return read_ranges(ranges.repartition(ceil(total / range_bytes)))
 
@@ -66,8 +65,7 @@ def read_indexes(archives: DataFrame) -> DataFrame:
 
     Filter these rows and pass them to `read_ranges` to fetch single pages.
     """
-    paths = archives.select("archive").dropna().distinct()
-    return _for_each_file(paths, _list_index, f"{_RANGE_SCHEMA}, url STRING")
+    return _for_each_file(_spread(archives), _list_index, f"{_RANGE_SCHEMA}, url STRING")
 
 
 def read_ranges(ranges: DataFrame) -> DataFrame:
@@ -96,7 +94,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     originals = responses.groupBy(F.col("record_id").alias("original_id")).agg(
         F.min(F.struct("page_id", "payload_bytes", "payload_digest")).alias("original")
     )
-    resolved = join_by_size(revisits, originals, ["original_id"], "left").selectExpr(
+    resolved = join_shuffled(revisits, originals, ["original_id"], "left").selectExpr(
         "page_id",
         "original.payload_bytes",
         "original.payload_digest",
@@ -115,6 +113,12 @@ def file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
+def _spread(archives: DataFrame) -> DataFrame:
+    """The distinct paths over all cores; by their size alone Spark would give them to one task."""
+    tasks = archives.sparkSession.sparkContext.defaultParallelism
+    return archives.select("archive").dropna().repartition(tasks, "archive").distinct()
+
+
 def _for_each_file(rows: DataFrame, read: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Call `read` with each row's opened `archive` and its columns, and gather what it yields."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
