@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadpulse.llm.batches import slices
 from roadpulse.llm.components import connected_components, smallest_reachable
 from roadpulse.llm.projection_forest import ProjectionForest
-from roadpulse.llm.tiles import deal_tiles, facing_rows, map_tiles
+from roadpulse.llm.tiles import deal_tiles, facing_rows, map_tiles, plan_tiles
 from roadpulse.llm.training import bounded_sample
 from roadpulse.operators.joins import join_by_size
 from roadpulse.storage.scratch import keep_only_result, materialize
@@ -75,15 +75,17 @@ def _compare_within_leaves(
     vectors = distinct.select("node", "copies", "embedding")
     schema = vectors.selectExpr("*", "array(0L) AS leaves").schema
     placed = materialize(vectors.mapInArrow(partial(_route, forest=forest), schema), "leaves")
+    # Vectors that share their smallest leaf have met there, so a large family is compared once and
+    # not in every tree.
     members = placed.selectExpr("*", "posexplode(leaves) AS (place, leaf)").selectExpr(
-        *vectors.columns, "leaf", "slice(leaves, 1, place) AS smaller_leaves"
+        "*", "slice(leaves, 1, place) AS smaller_leaves", "if(place = 0, node, leaves[0]) AS label"
     )
-    sizes = placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count()
-    crowded = sizes.selectExpr("leaf", f"ceil(count / {block_size}) AS blocks").where("blocks > 1")
-    members = join_by_size(members, materialize(crowded, "crowded"), ["leaf"], "left")
-    tiles = deal_tiles(members, ["leaf"], "pmod(xxhash64(node), nvl(blocks, 1))", "nvl(blocks, 1)")
-    compare = partial(_compare, threshold=threshold)
-    return map_tiles(tiles.drop("leaf", "blocks"), compare, ["node", "links", "root"])
+    crowded = members.groupBy("leaf").count().where(f"count > {block_size}")
+    crowds = join_by_size(members, materialize(crowded, "crowded"), ["leaf"], "left_semi")
+    plans = materialize(plan_tiles(crowds, ["leaf"], block_size), "tiling")
+    tiles = deal_tiles(join_by_size(members, plans, ["leaf"], "left"), ["leaf"], "node")
+    tiles = tiles.select("tile", "side", *vectors.columns, "smaller_leaves")
+    return map_tiles(tiles, partial(_compare, threshold=threshold), ["node", "links", "root"])
 
 
 def _per_row(rows: DataFrame, distinct: DataFrame, found: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from roadpulse.llm.batches import annotate, list_array, slices, text_bytes
 from roadpulse.llm.components import connected_components
 from roadpulse.llm.shingles import Similarity, as_set, bitmap, shingle_hashes, size_band
 from roadpulse.llm.texts import Texts
-from roadpulse.llm.tiles import deal_tiles, map_tiles
+from roadpulse.llm.tiles import deal_tiles, map_tiles, plan_tiles
 from roadpulse.operators.joins import join_by_size, join_shuffled
 from roadpulse.storage.scratch import keep_only_result, materialize
 
@@ -117,24 +117,9 @@ class _Join:
 
     def remaining_tiles(self, members: DataFrame) -> DataFrame:
         """Tiles that hold every pair of a group, but for those within its commonest label."""
-        plans = (
-            members.groupBy(*_GROUP, "label")
-            .count()
-            .groupBy(*_GROUP)
-            .agg(F.sum("count").alias("total"), F.max(F.struct("count", "label")).alias("main"))
-            .where("total > main.count")
-            .selectExpr(
-                *_GROUP,
-                "main.label AS main_label",
-                f"ceil(main.count / {self._block}) AS main_blocks",
-                f"ceil((total - main.count) / {self._block}) AS blocks",
-            )
-        )
+        plans = plan_tiles(members, _GROUP, self._block).where("blocks > 0")
         planned = join_by_size(members, materialize(plans, "tiling"), _GROUP)
-        draw = "xxhash64(doc_id)"
-        block = f"if(label = main_label, blocks + pmod({draw}, main_blocks), pmod({draw}, blocks))"
-        partners = "if(label = main_label, blocks, blocks + main_blocks)"
-        tiles = deal_tiles(planned, _GROUP, block, partners)
+        tiles = deal_tiles(planned, _GROUP, "doc_id")
         return tiles.select("tile", "side", "doc_id", "label")
 
     def links(self, tiles: DataFrame, spanning: bool) -> DataFrame:

@@ -107,7 +107,7 @@ def gradients(weights: Weights, graph: TokenGraph, labels: np.ndarray) -> Weight
 def train(
     batches: Sequence[tuple[TokenGraph, np.ndarray]], features: int, labels: int, steps: int
 ) -> Weights:
-    """Take `steps` gradient steps, going round the batches of labelled documents."""
+    """Take `steps` gradient steps, cycling through the batches of labelled documents."""
     shapes = {"emission": (features, labels), "chain": (labels, labels), "skip": (labels, labels)}
     weights = {name: np.zeros(shape, np.float32) for name, shape in shapes.items()}
     optimiser = Adam(weights, rate=0.2, steps=steps)

@@ -1,7 +1,8 @@
 """Compare the members of groups of any size in tiles of bounded size.
 
 A group is cut into blocks, and a tile holds either one block, to be compared with itself, or two.
-Pairs exist only as cells of a matrix inside a task, never as rows.
+Pairs exist only as cells of a matrix inside a task, never as rows. Members with the same `label`
+need no comparing, so those of a group's commonest label meet only the others.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -10,25 +11,45 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadpulse.llm.batches import whole_groups
 
 _TILES_PER_BATCH = 32
 
 
-def deal_tiles(members: DataFrame, group: Sequence[str], block: str, partners: str) -> DataFrame:
-    """Copy each member into the tiles of its own block with each of the blocks below `partners`.
+def plan_tiles(members: DataFrame, group: Sequence[str], block_size: int | str) -> DataFrame:
+    """Per group: `total`, `main_label`, the `main_blocks` of that and the `blocks` of the rest."""
+    return (
+        members.groupBy(*group, "label")
+        .count()
+        .groupBy(*group)
+        .agg(F.sum("count").alias("total"), F.max(F.struct("count", "label")).alias("main"))
+        .selectExpr(
+            *group,
+            "total",
+            "main.label AS main_label",
+            f"ceil(main.count / {block_size}) AS main_blocks",
+            f"ceil((total - main.count) / {block_size}) AS blocks",
+        )
+    )
+
+
+def deal_tiles(planned: DataFrame, group: Sequence[str], member_id: str) -> DataFrame:
+    """Copy members, joined with their group's plan, into their tiles. No plan means one tile.
 
-    `block` and `partners` are SQL expressions. Adds `tile`, and `side`, which is 0 in a tile of one
-    block and otherwise -1 or 1.
+    Adds `tile`, and `side`, which is 0 in a tile of one block and otherwise -1 or 1.
     """
-    paired = members.selectExpr(
-        "*", f"bigint({block}) AS _own", f"explode(sequence(0L, {partners} - 1)) AS _other"
+    draw = f"xxhash64({member_id})"
+    block = f"if(label = main_label, blocks + pmod({draw}, main_blocks), pmod({draw}, blocks))"
+    partners = "if(label = main_label, blocks, blocks + main_blocks)"
+    paired = planned.where("blocks IS DISTINCT FROM 0").selectExpr(
+        "*", f"nvl({block}, 0) AS own", f"explode(sequence(0, nvl({partners}, 1) - 1)) AS other"
     )
     return paired.selectExpr(
-        *members.columns,
-        f"xxhash64({', '.join(group)}, least(_own, _other), greatest(_own, _other)) AS tile",
-        "tinyint(sign(_own - _other)) AS side",
+        *planned.columns,
+        f"xxhash64({', '.join(group)}, least(own, other), greatest(own, other)) AS tile",
+        "tinyint(sign(own - other)) AS side",
     )
 
 
