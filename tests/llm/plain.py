@@ -102,10 +102,11 @@ def without_repeated_lines(texts, window):
 
 
 def secret_spans(text):
+    name = "(?ai)(password|passwd|secret|token|api_?key)"
     assigned = r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     return _spans(
         text,
-        assign=(f"(?ai)(password|passwd|secret|token|api_?key){assigned}", lambda m: len(m[2]) > 11),
+        assign=(name + assigned, lambda match: len(match[2]) >= 12),
         access=("AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 18),
         hex=("[0-9a-f]+", lambda match: len(match[0]) >= 16),
     )
