@@ -19,6 +19,17 @@ from roadpulse.llm.texts import Texts, is_space
 # The pieces that a text is split into before merging; no token spans two of them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and numbers assigned after Unicode 16.0. The `regex` module knows them, but tiktoken
+# splits them as symbols, and so must we to give the same ids.
+_RECENT_LETTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF3 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128
+    1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_RECENT_NUMBERS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
+
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _ID = np.dtype("<u4")
@@ -69,6 +80,15 @@ def edit_encoded(
     return _apply(encoded, ranks, _Tokenizer.edit_column, inputs, fields)
 
 
+def _piece_splitter() -> Callable[[str], list[str]]:
+    """Finds the matches of `SPLIT_PATTERN`, with the letters and numbers of Unicode 16.0."""
+    pattern = SPLIT_PATTERN
+    for category, recent in ((r"\p{L}", _RECENT_LETTERS), (r"\p{N}", _RECENT_NUMBERS)):
+        ranges = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), recent)
+        pattern = pattern.replace(category, f"[{category}--[{ranges}]]")
+    return regex.compile(pattern, regex.VERSION1).findall
+
+
 def _apply(
     rows: DataFrame,
     ranks: dict[bytes, int],
@@ -87,7 +107,7 @@ class _Tokenizer:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._ranks = ranks
         self._encoder = PrefixEncoder(ranks)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = _piece_splitter()
         self._words = pa.array([], pa.large_binary())
         self._encodings = pa.array([], pa.list_(pa.int32()))
 

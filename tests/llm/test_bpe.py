@@ -59,6 +59,19 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, ranks):
         assert (row["n_tokens"], row["decoded"]) == (len(row["token_ids"]), (text or "").encode())
 
 
+def test_every_code_point_is_split_as_the_library_splits_it(spark):
+    # With these merges, the ids show whether a character joins the letter, digit or mark before it.
+    tokens = [lead + bytes([value]) for lead in (b"", b"a", b"1", b"!") for value in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    planes_in_use = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE1000)]
+    texts = [
+        "".join(f"a{c}\n1{c}\n!{c}\n" for c in map(chr, planes_in_use[start : start + 4096]))
+        for start in range(0, len(planes_in_use), 4096)
+    ]
+    rows = by_id(encode_texts(documents(spark, texts), ranks).select("doc_id", "n_tokens"))
+    assert [row["n_tokens"] for row in rows] == list(map(len, map(library_encoder(ranks), texts)))
+
+
 def test_white_space_at_the_end_of_a_text_ignores_the_next_text(spark):
     ranks = {bytes([value]): value for value in range(256)} | {b"  ": 256}
     rows = by_id(encode_texts(documents(spark, ["a  "] * 9), ranks))
