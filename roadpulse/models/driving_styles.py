@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from roadpulse.functions.measures import count_rows, named
+from roadpulse.functions.measures import named
 from roadpulse.functions.road import IS_MOVING, is_speeding
-from roadpulse.operators.ordered import with_running
+from roadpulse.operators.ordered import values_at_places
 from roadpulse.storage.scratch import materialize
 
 Centres = dict[int, tuple[float, ...]]
@@ -72,11 +72,10 @@ def driving_styles(reports: DataFrame, styles: int = 4) -> DataFrame:
 def _in_speed_groups(points: DataFrame, vehicles: int, groups: int) -> DataFrame:
     """Add `speed_group`: equal groups by mean speed, the earlier ones taking the remainder."""
     size, remainder = divmod(vehicles, groups)
-    last_places = [group * size + min(group, remainder) for group in range(1, groups + 1)]
-    everyone = points.selectExpr("*", "true AS fleet")
-    ranked = with_running(everyone, ["fleet"], ["mean_spd", "vid"], {"place": count_rows()})
-    group = " + ".join(f"int(place > {last})" for last in last_places)
-    return ranked.selectExpr("*", f"{group} AS speed_group")
+    last_places = [group * size + min(group, remainder) for group in range(1, groups)]
+    cuts = values_at_places(points, ["mean_spd", "vid"], last_places)
+    passed = [f"int((mean_spd, vid) > ({spd!r}D AS mean_spd, {vid}L AS vid))" for spd, vid in cuts]
+    return points.selectExpr("*", f"{' + '.join(passed) or 0} AS speed_group")
 
 
 def _cluster_means(

@@ -11,10 +11,10 @@ is the same either way.
 from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from roadpulse.functions.measures import Measures, combined
+from roadpulse.functions.measures import Measures, combined, count_rows
 from roadpulse.functions.road import bucket
 from roadpulse.storage.scratch import materialize
 
@@ -27,6 +27,9 @@ _MIN_CROWDED_ROWS = 200_000
 # no larger than an ordinary shuffle partition and takes the plain window.
 _MAX_CROWDED_GROUPS = 20_000
 
+# A percentile sketch misses the wanted place by at most the number of rows divided by this.
+_SKETCH_ACCURACY = 10_000
+
 
 def with_predecessor(
     rows: DataFrame, keys: Sequence[str], tie_break: str, bucket_s: int
@@ -127,6 +130,33 @@ def with_running(
     return _scan(values, keys, order, outputs, totals_before, sized_by).drop(*inputs)
 
 
+def values_at_places(rows: DataFrame, order: Sequence[str], places: Sequence[int]) -> list[Row]:
+    """The `order` columns of the rows at a few `places`, from 1 to the number of rows.
+
+    The first column must be a number that is never null. A sketch with a known error brackets each
+    place, and only the rows inside a bracket are ranked. The result is exact.
+    """
+    if not places:
+        return []
+    value, total = F.col(order[0]), rows.count()
+    reach = 2 * total / _SKETCH_ACCURACY + 1
+    shares = [min(max((place + d) / total, 0.0), 1.0) for place in places for d in (-reach, reach)]
+    edges = rows.select(F.percentile_approx(value, shares, _SKETCH_ACCURACY)).first()[0]
+    lows, highs = edges[::2], edges[1::2]
+    below = rows.select(*(F.count_if(value < low) for low in lows)).first()
+    brackets = [
+        F.when(
+            value.between(lows[n], highs[n]),
+            F.expr(f"struct({n} AS _n, {place - below[n]}L AS _rank)"),
+        )
+        for n, place in enumerate(places)
+    ]
+    near = rows.select(*order, F.inline(F.array_compact(F.array(*brackets))))
+    ranked = with_running(near, ["_n"], order, {"_place": count_rows()})
+    found = dict(ranked.where("_place = _rank").select("_n", F.struct(*order)).collect())
+    return [found[n] for n in range(len(places))]
+
+
 def _scan(
     rows: DataFrame,
     keys: Sequence[str],

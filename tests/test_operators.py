@@ -11,7 +11,12 @@ from pyspark.errors import PySparkException
 from roadpulse.functions.measures import count_rows, highest, lowest, named, total
 from roadpulse.operators.forest import find_roots
 from roadpulse.operators.joins import join_as_of, join_spans
-from roadpulse.operators.ordered import with_predecessor, with_previous, with_running
+from roadpulse.operators.ordered import (
+    values_at_places,
+    with_predecessor,
+    with_previous,
+    with_running,
+)
 from roadpulse.operators.periods import events_near, overlap_counts, period_totals
 from roadpulse.operators.regions import summarize_regions
 from roadpulse.operators.sessions import merge_sessions, sessionize
@@ -61,6 +66,13 @@ class TestSessions:
 
 
 class TestOrderedGroups:
+    @pytest.mark.usefixtures("either_size")
+    def test_values_at_places_when_a_third_of_the_rows_are_tied(self, spark):
+        rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, hash(id)) / 7 AS value", "id")
+        places, expected = [1, 2, 15_000, 30_000, 30_000, 45_001, 60_000], rows_of(rows)
+        found = values_at_places(rows, ["value", "id"], places)
+        assert found == [expected[place - 1] for place in places]
+
     @pytest.mark.parametrize("bucket_s", [1, 7, 1000])
     def test_predecessors_across_full_and_empty_buckets(self, spark, bucket_s):
         events = lopsided_events() + [(0, 0, 0)] * 5
