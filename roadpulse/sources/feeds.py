@@ -51,20 +51,27 @@ class LiveFolder(ABC):
         The first call notes the files that are there. Later calls refuse any other, because the
         sessions and windows that its reports belong to have been emitted.
         """
-        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        files = listing.select("path").where(f"path NOT RLIKE '/{END_MARKER}/[^/]+$'")
         if self.is_closed():
-            known = self.spark.read.schema(files.schema).parquet(f"{self.path}/{_FILES_AT_CLOSE}")
-            if late := files.subtract(known).first():
-                raise FeedClosedError(f"{late.path} arrived after the feed was closed")
+            self.refuse_late_files()
         else:
-            files.coalesce(1).write.mode("append").parquet(f"{self.path}/{_FILES_AT_CLOSE}")
+            self._files().coalesce(1).write.mode("append").parquet(f"{self.path}/{_FILES_AT_CLOSE}")
         self._add_marker()
 
+    def refuse_late_files(self) -> None:
+        """Raise `FeedClosedError` if the folder is closed and a file has arrived since."""
+        if self.is_closed():
+            known = self.spark.read.schema("path STRING").parquet(f"{self.path}/{_FILES_AT_CLOSE}")
+            if late := self._files().subtract(known).first():
+                raise FeedClosedError(f"{late.path} arrived after the feed was closed")
+
     def is_closed(self) -> bool:
         noted = Folder(self.spark, f"{self.path}/{_FILES_AT_CLOSE}")
         return any(name.startswith("part-") for name in noted.names())
 
+    def _files(self) -> DataFrame:
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return listing.select("path").where(f"path NOT RLIKE '/{END_MARKER}/[^/]+$'")
+
     def _reader(self) -> DataStreamReader:
         reader = self.spark.readStream.format(self.file_format)
         reader = reader.options(recursiveFileLookup=True, maxFileAge=_MAX_FILE_AGE)

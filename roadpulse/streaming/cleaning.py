@@ -15,6 +15,9 @@ from roadpulse.streaming.runs import StreamRun
 CLEAN_REPORTS = "reports"
 QUARANTINE = "quarantine"
 
+# A random number that all tasks of a micro-batch share, since Spark runs a subquery once per plan.
+_BATCH_MARK = "(SELECT xxhash64(reflect('java.util.UUID', 'randomUUID')) FROM range(0, 1, 1, 1))"
+
 
 def start_deduplication(
     feed: DataFrame, run: StreamRun, max_delay_s: int = HOUR_S
@@ -30,9 +33,9 @@ def start_deduplication(
     admitted = arrived_within(max_delay_s)
     first_copies = (
         with_clock(feed, admitted, max_delay_s)
-        .selectExpr("*", "current_timestamp() AS batch_time")
+        .selectExpr("*", f"{_BATCH_MARK} AS batch_mark")
         .groupBy(EVENT_TIME, *REPORT_FIELDS)
-        .agg(*named(first_received="min(received)", is_new="min(batch_time) = max(batch_time)"))
+        .agg(*named(first_received="min(received)", is_new="min(batch_mark) = max(batch_mark)"))
         .where("is_new")
         .select(*REPORT_FIELDS, "first_received")
     )

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from roadpulse.operators.sessions import MERGE_IN_TASKS_SETTING
 from roadpulse.sources.feeds import LiveFolder, follow_output
@@ -162,38 +163,41 @@ def run_job(
     """Start or resume a job and return its queries once they end. `close` ends the feed first.
 
     After a crash Spark may count the end marker as read without having emitted what it closed. So a
-    folder that is already closed gets a new marker for each run, or raises `FeedClosedError` if a
-    file has come since. A micro-batch that drops reports as late gives a `LateReportsWarning`.
+    folder that is already closed gets a new marker for each run. A file that comes after the close
+    raises `FeedClosedError`: at the start, or once a running job has read it, which stops the job.
+    A micro-batch that drops reports as late gives a `LateReportsWarning`.
     """
     if close or source.is_closed():
         source.close()
     queries = job(source.feed(), run)
-    _await_all(queries)
+    # Without an interval, a job reads only the files that were there at its start.
+    _await_all(queries, source.refuse_late_files if run.interval else lambda: None)
     return queries
 
 
-def _await_all(queries: Sequence[StreamingQuery]) -> None:
+def _await_all(queries: Sequence[StreamingQuery], after_input: Callable[[], None]) -> None:
     """Wait for the queries to end. If one fails, stop the others and raise its error."""
-    running, reported = list(queries), {}
+    running, seen = list(queries), {query.id: -1 for query in queries}
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_S)]
+            seen_before = dict(seen)
             for query in queries:
-                reported[query.id] = _warn_of_drops(query, reported.get(query.id, -1))
+                for progress in query.recentProgress:
+                    if progress.numInputRows and progress.batchId > seen[query.id]:
+                        seen[query.id] = progress.batchId
+                        _warn_of_drops(progress)
+            if seen != seen_before:
+                after_input()
     finally:
         for query in running:
             query.stop()
 
 
-def _warn_of_drops(query: StreamingQuery, after_batch: int) -> int:
-    """Report the micro-batches after this one that dropped rows, and return the last of them."""
-    for progress in query.recentProgress:
-        dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-        if dropped and progress.batchId > after_batch:
-            after_batch = progress.batchId
-            message = (
-                f"micro-batch {after_batch} of {progress.sink.description} dropped at least"
-                f" {dropped} reports as late; allow more disorder, or look for a clock set ahead"
-            )
-            warnings.warn(message, LateReportsWarning, stacklevel=2)
-    return after_batch
+def _warn_of_drops(progress: StreamingQueryProgress) -> None:
+    if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+        message = (
+            f"micro-batch {progress.batchId} of {progress.sink.description} dropped at least"
+            f" {dropped} reports as late; allow more disorder, or look for a clock set ahead"
+        )
+        warnings.warn(message, LateReportsWarning, stacklevel=2)

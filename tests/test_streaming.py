@@ -1,12 +1,15 @@
 """Live jobs, fed by hand one delivery at a time and restarted after each."""
 
 import os
+import re
 import time
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from roadpulse import avg_speed_fines
 from roadpulse.cli import main
@@ -102,6 +105,20 @@ def test_a_file_that_comes_after_the_close_is_refused(live):
         job.deliver([report(2, spd=91)])
 
 
+def test_a_running_job_stops_at_a_file_that_comes_after_the_close(live):
+    def start_then_close_and_deliver(feed, run):
+        job.queries = fines.start_speed_radar(feed, run)
+        job.source.close()
+        job.put([report(2, spd=91)])
+        return job.queries
+
+    job = live(start_then_close_and_deliver)
+    job.run = replace(job.run, interval="100 milliseconds")
+    with pytest.raises(FeedClosedError, match=r"\d\.parquet arrived after"):
+        job.resume()
+    assert not any(query.isActive for query in job.queries)
+
+
 def test_monitored_alerts_read_the_feed_once_and_name_the_report_that_ran_ahead(live):
     job = live(start_monitored_alerts)
     ahead, equal = (report(4000, vid, seg=54, spd=95, received=10) for vid in (7, 8))
@@ -248,6 +265,24 @@ def test_deduplication_passes_first_copies_on_and_quarantines_the_rest(live):
     assert job.state_rows == 1
 
 
+def test_deduplication_does_not_rely_on_the_wall_clock(live, monkeypatch):
+    job = live(cleaning.start_deduplication)
+    job.put([report(0, received=2)])
+    job.deliver([report(0, received=3)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(BatchFiles, "append")
+        job.deliver([report(0, received=3), report(0, vid=2, received=3)])
+
+    # The failed micro-batch is planned already; give it the very time of the first one.
+    log = job.root / "state" / cleaning.CLEAN_REPORTS / "offsets"
+    first, *_, last = sorted(log.glob("[0-9]*"))
+    stamp = re.compile(r'"batchTimestampMs":\d+')
+    last.write_text(stamp.sub(stamp.search(first.read_text())[0], last.read_text()))
+    (log / f".{last.name}.crc").unlink(missing_ok=True)
+    job.resume()
+    assert job.table(cleaning.CLEAN_REPORTS, "vid", "first_received") == [(1, 2), (2, 3)]
+
+
 def test_vehicle_table_counts_no_delivery_twice_and_never_goes_back(spark, live):
     job = live(monitors.start_vehicle_tracking)
     job.deliver([report(100, pos=1), report(100, vid=2, pos=2)])
