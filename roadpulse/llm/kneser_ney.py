@@ -18,9 +18,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 from roadpulse.llm.batches import annotate, columns_except, slices, text_bytes
+from roadpulse.llm.shingles import as_set
 from roadpulse.llm.texts import eight_bytes, mix
 from roadpulse.operators.joins import join_by_size, join_shuffled
 from roadpulse.storage.scratch import keep_only_result, materialize
@@ -28,13 +30,17 @@ from roadpulse.storage.scratch import keep_only_result, materialize
 # Entries take 12 bytes each, so this bounds a broadcast at 72 MB.
 MAX_BROADCAST_ENTRIES = 6_000_000
 
+# The text that one task scores at a time with a larger model. The more there is of it, the more of
+# its n-grams repeat, and the fewer entries have to be sent per byte.
+BLOCK_BYTES = 16 << 20
+
 # Two bytes that UTF-8 never uses mark the ends of a text. All digits are read as 0.
 BEGIN, END = 0xFF, 0xFE
 _NORMALIZE = bytes.maketrans(b"123456789\xfe\xff", b"000000000\xfd\xfd")
 _UNIFORM = 1 / 255
 
 _SLICE_BYTES = 2 << 20
-_BLOCK_BYTES = 4 << 20
+_ROW_BYTES = 64
 _COUNTS_PER_FLUSH = 2_000_000
 _SHARD_ENTRIES = 1 << 10
 
@@ -78,18 +84,18 @@ def with_perplexity(
     max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
     more_fields: Sequence[str] = (),
     measure: Callable[[pa.Array], Sequence] = lambda _texts: (),
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add the `perplexity` per byte of each `text`, its end included, under the row's `model`.
 
     A model that saw no text is uniform. Models of up to `max_broadcast_entries` are broadcast.
-    With larger ones, each block of documents is sent just the entries that it needs; the results
-    are the same. `measure` may compute `more_fields` from the same texts, which spares each task a
-    second Python process.
+    With larger ones, the texts of each model are dealt into blocks of about `block_bytes`, and each
+    block is sent just the entries that it needs; the results are the same. `measure` may compute
+    `more_fields` from the same texts, which spares each task a second Python process.
     """
+    fields = ", ".join(["perplexity DOUBLE", *more_fields])
     if models.entries() > max_broadcast_entries:
-        if more_fields:
-            docs = annotate(docs, [text_bytes()], ", ".join(more_fields), lambda: measure)
-        return _score_in_blocks(docs, models)
+        return _score_in_blocks(docs, models, StructType.fromDDL(fields), measure, block_bytes)
     shards = models.shards.toArrow().sort_by("shard")
     arrays = [pc.list_flatten(shards[name]).to_numpy() for name in ("hashes", "values")]
     shared, order = docs.sparkSession.sparkContext.broadcast(arrays), models.order
@@ -97,7 +103,6 @@ def with_perplexity(
     def score(texts: pa.Array, numbers: pa.Array) -> list:
         return [_HashArrays(*shared.value, order).perplexities(texts, numbers), *measure(texts)]
 
-    fields = ", ".join(["perplexity DOUBLE", *more_fields])
     return annotate(docs, [text_bytes(), F.col("model")], fields, lambda: score, _SLICE_BYTES)
 
 
@@ -275,38 +280,64 @@ class _HashArrays:
         return found, self.values[places[found]]
 
 
-def _score_in_blocks(docs: DataFrame, models: KneserNeyModels) -> DataFrame:
-    order = models.order
-    size = docs.selectExpr(f"nvl(sum(nvl(octet_length(text), 0) + {order}), 1)").first()[0]
-    docs = docs.select(columns_except(docs, ["perplexity"]))
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(ceil(size / _BLOCK_BYTES))).alias("block")
+def _score_in_blocks(
+    docs: DataFrame,
+    models: KneserNeyModels,
+    fields: StructType,
+    measure: Callable[[pa.Array], Sequence],
+    block_bytes: int,
+) -> DataFrame:
+    """Both passes over the blocks are in one plan, so that they share one shuffle of the texts."""
+    order, added = models.order, to_arrow_schema(fields)
+    docs = docs.select(columns_except(docs, fields.names))
+    blocks = _deal_into_blocks(docs, block_bytes).groupBy("block")
 
-    def needed_hashes(rows: pa.Table) -> pa.Table:
-        hashes = []
-        for model, _, grams in _grams_by_model(*_texts_and_models(rows), order):
-            for n in range(order, 0, -1):
-                grams = pc.unique(grams & _mask(n)).to_numpy()
-                hashes.append(_hash(model, n, _PROBABILITY, grams))
-                hashes.append(_hash(model, n, _BACKOFF, pc.unique(grams >> 8).to_numpy()))
-        hashes = np.concatenate(hashes)
-        return pa.table({"block": pa.repeat(rows["block"][0], len(hashes)), "hash": hashes})
+    def request(block: pa.Table) -> pa.Table:
+        hashes = _needed_hashes(block, order)
+        return pa.table({"block": pa.repeat(block["block"][0], len(hashes)), "hash": hashes})
 
-    def score(rows: pa.Table, entries: pa.Table) -> pa.Table:
+    def score(block: pa.Table, entries: pa.Table) -> pa.Table:
         entries = entries.sort_by("hash")
         arrays = _HashArrays(entries["hash"].to_numpy(), entries["value"].to_numpy(), order)
-        perplexity = arrays.perplexities(*_texts_and_models(rows))
-        return pa.table({"row": rows["row"], "perplexity": perplexity})
+        parts = [
+            pa.table([arrays.perplexities(texts, numbers), *measure(texts)], schema=added)
+            for texts, numbers in _texts_and_models(block)
+        ]
+        return pa.concat_tables(parts).append_column("row", block["row"])
 
-    texts = docs.select(block, F.struct("text", "model").alias("row")).groupBy("block")
-    wanted = texts.applyInArrow(needed_hashes, "block BIGINT, hash BIGINT")
+    wanted = blocks.applyInArrow(request, "block BIGINT, hash BIGINT")
     entries = models.shards.selectExpr("inline(arrays_zip(hashes, values)) AS (hash, value)")
-    supplied = materialize(join_shuffled(wanted, entries, ["hash"]), "ngram-slices")
-    blocks = docs.select(block, F.struct("*").alias("row")).groupBy("block")
-    schema = StructType().add("row", docs.schema).add("perplexity", "double")
-    scored = blocks.cogroup(supplied.groupBy("block")).applyInArrow(score, schema)
-    return scored.select("row.*", "perplexity")
-
-
-def _texts_and_models(rows: pa.Table) -> tuple[pa.Array, pa.Array]:
-    fields = rows["row"].combine_chunks()
-    return fields.field("text").cast(pa.binary()), fields.field("model")
+    supplied = join_shuffled(wanted, entries, ["hash"]).groupBy("block")
+    schema = StructType([*fields, StructField("row", docs.schema)])
+    return blocks.cogroup(supplied).applyInArrow(score, schema).select("row.*", *fields.names)
+
+
+def _deal_into_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """Each whole `row` with its `block`. A model gets as many blocks as its texts fill."""
+    filled = f"ceil(sum(nvl(octet_length(text), 0) + {_ROW_BYTES}) / {block_bytes}) AS blocks"
+    sizes = materialize(docs.groupBy("model").agg(F.expr(filled)), "ngram-blocks")
+    rows = join_by_size(docs.select("model", F.struct("*").alias("row")), sizes, ["model"], "left")
+    block = "xxhash64(model, pmod(xxhash64(row.doc_id, row.text), blocks)) AS block"
+    return rows.selectExpr(block, "row")
+
+
+def _needed_hashes(block: pa.Table, order: int) -> np.ndarray:
+    """The hashes of all entries that scoring a block, whose rows share a model, could look up."""
+    distinct = [
+        pc.unique(grams).to_numpy()
+        for texts, numbers in _texts_and_models(block)
+        for _, _, grams in _grams_by_model(texts, numbers, order)
+    ]
+    model, grams, hashes = block["row"][0]["model"].as_py(), np.concatenate(distinct), []
+    for n in range(order, 0, -1):
+        grams = as_set(grams & _mask(n))
+        hashes.append(_hash(model, n, _PROBABILITY, grams))
+        hashes.append(_hash(model, n, _BACKOFF, as_set(grams >> 8)))
+    return np.concatenate(hashes)
+
+
+def _texts_and_models(block: pa.Table) -> Iterator[tuple[pa.Array, pa.Array]]:
+    for rows in block["row"].chunks:
+        texts = rows.field("text").cast(pa.binary())
+        for part in slices(texts, _SLICE_BYTES):
+            yield texts[part], rows.field("model")[part]

@@ -42,13 +42,14 @@ def test_perplexities_equal_the_textbook_recursion_broadcast_or_not(spark):
     textbook = [plain.KneserNey(texts, 4) for texts in (seen[0::2], seen[1::2], [])]
     expected = [textbook[number % 3].perplexity(text) for number, text in enumerate(unseen)]
     docs = documents(spark, unseen).withColumn("model", F.col("doc_id") % 3)
-    docs = with_clashes(docs, "block", "perplexity")
+    docs = with_clashes(docs, "block", "blocks", "row", "perplexity")
 
     def is_known(texts):
         return [texts.is_valid()]
 
-    for limit in (10**6, 0):
-        rows = by_id(with_perplexity(docs, models, limit, ["known BOOLEAN"], is_known))
+    assert with_perplexity(docs.limit(0), models, max_broadcast_entries=0).count() == 0
+    for limit, block_bytes in ((10**6, 1), (0, 10**6), (0, 200)):
+        rows = by_id(with_perplexity(docs, models, limit, ["known BOOLEAN"], is_known, block_bytes))
         assert [row["known"] for row in rows] == [text is not None for text in unseen]
         assert [row["perplexity"] for row in rows] == pytest.approx(expected, rel=1e-5)
         assert rows[0]["block"] == "mine"
