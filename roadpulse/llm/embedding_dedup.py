@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from roadpulse.llm.batches import slices
 from roadpulse.llm.components import connected_components, smallest_reachable
 from roadpulse.llm.projection_forest import ProjectionForest
+from roadpulse.llm.texts import Texts
 from roadpulse.llm.tiles import deal_tiles, facing_rows, map_tiles, plan_tiles
 from roadpulse.llm.training import bounded_sample
 from roadpulse.operators.joins import join_by_size
 from roadpulse.storage.scratch import keep_only_result, materialize
 
 _ROUTING_SLICE = 1 << 17
+_MEMBERSHIP = ("tile", "side", "node", "place")
 _HAS_DIRECTION = (
     "forall(embedding, x -> nvl(abs(x) < double('Infinity'), false)) "
     "AND exists(embedding, x -> x != 0)"
@@ -72,19 +74,24 @@ def embedding_components(
 def _compare_within_leaves(
     distinct: DataFrame, forest: ProjectionForest, threshold: float, block_size: int
 ) -> DataFrame:
+    """Screen the leaves on one byte per component, then verify the survivors on their vectors."""
     vectors = distinct.select("node", "copies", "embedding")
-    schema = vectors.selectExpr("*", "array(0L) AS leaves").schema
+    schema = vectors.selectExpr("*", "array(0L) AS leaves", "X'' AS code").schema
     placed = materialize(vectors.mapInArrow(partial(_route, forest=forest), schema), "leaves")
     # Vectors that share their smallest leaf have met there, so a large family is compared once and
     # not in every tree.
     members = placed.selectExpr("*", "posexplode(leaves) AS (place, leaf)").selectExpr(
-        "*", "slice(leaves, 1, place) AS smaller_leaves", "if(place = 0, node, leaves[0]) AS label"
+        "node", "code", "place", "leaf", "if(place = 0, node, leaves[0]) AS label"
     )
     crowded = members.groupBy("leaf").count().where(f"count > {block_size}")
     crowds = join_by_size(members, materialize(crowded, "crowded"), ["leaf"], "left_semi")
     plans = materialize(plan_tiles(crowds, ["leaf"], block_size), "tiling")
     tiles = deal_tiles(join_by_size(members, plans, ["leaf"], "left"), ["leaf"], "node")
-    tiles = tiles.select("tile", "side", *vectors.columns, "smaller_leaves")
+    screen = partial(_screen, threshold=threshold)
+    survivors = map_tiles(tiles.select(*_MEMBERSHIP, "code"), screen, _MEMBERSHIP)
+    tiles = join_by_size(placed, materialize(survivors, "survivors"), ["node"]).selectExpr(
+        "tile", "side", *vectors.columns, "slice(leaves, 1, int(place)) AS smaller_leaves"
+    )
     return map_tiles(tiles, partial(_compare, threshold=threshold), ["node", "links", "root"])
 
 
@@ -116,7 +123,33 @@ def _route(batches: Iterator[pa.RecordBatch], forest: ProjectionForest) -> Itera
                 rows, leaves = forest.leaves(_unit(matrix))
                 offsets = rows.searchsorted(np.arange(len(chosen) + 1)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(offsets, leaves)
-                yield batch[part].take(chosen).append_column("leaves", lists)
+                routed = batch[part].take(chosen).append_column("leaves", lists)
+                yield routed.append_column("code", _codes(matrix))
+
+
+def _codes(matrix: np.ndarray) -> pa.Array:
+    """Each vector scaled so that its largest component is 127, and rounded to signed bytes."""
+    rounded = np.rint(127 * matrix / np.abs(matrix).max(axis=1, keepdims=True)).astype(np.int8)
+    return pa.array([code.tobytes() for code in rounded], pa.binary())
+
+
+def _screen(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, ...] | None:
+    """The members of a tile whose codes leave them a possible partner in it.
+
+    Rounding moves each component by at most a half. That bounds the angle between a code and its
+    vector, and the threshold is widened by as much, so no link is screened out.
+    """
+    codes = Texts.of(tile["code"]).data.view(np.int8).reshape(len(tile), -1).astype(float)
+    norms = np.linalg.norm(codes, axis=1, keepdims=True)
+    error = np.arcsin(min(0.5 * codes.shape[1] ** 0.5 / norms.min(), 1))
+    least_cosine = np.cos(min(np.arccos(threshold) + 2 * error, np.pi))
+    left, right, wanted = facing_rows(tile)
+    codes /= norms
+    possible = wanted & (codes[left] @ codes[right].T >= least_cosine)
+    if not possible.any():
+        return None
+    rows = np.union1d(left[possible.any(axis=1)], right[possible.any(axis=0)])
+    return tuple(tile[name].to_numpy()[rows] for name in _MEMBERSHIP)
 
 
 def _compare(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, ...] | None:

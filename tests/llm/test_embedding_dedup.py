@@ -45,6 +45,16 @@ def test_recall_of_pairs_right_at_the_threshold(spark, lean):
     assert found.sum() >= 0.95 * expected.sum()
 
 
+def test_screening_loses_no_pair_barely_above_the_threshold(spark):
+    random = np.random.default_rng(4)
+    # Heavy tails give vectors with one large component, whose others are rounded coarsely.
+    originals = unit(random.standard_cauchy((300, 96)))
+    partners = (at_cosine(random, originals, 0.9 + margin) for margin in (1e-9, -1e-9))
+    matrix = np.vstack([originals, *partners])
+    result = embedding_components(table(spark, matrix), leaf_size=len(matrix), block_size=40)
+    assert rows_of(result) == expected_rows(matrix)
+
+
 def test_a_family_of_a_third_of_the_rows_is_counted_exactly(spark, as_if_huge):
     random = np.random.default_rng(2)
     others = unit(random.normal(size=(500, 32)))
