@@ -17,6 +17,7 @@ from roadpulse.llm.texts import Texts, hash_ranges
 from roadpulse.storage.scratch import materialize
 
 SHARD_PIECES = 4096
+_COPIES_PER_RUN = 4096
 
 _RESULT = (
     "doc_id BIGINT, piece INT, token_start BIGINT, n_tokens BIGINT, bin_id BIGINT, "
@@ -42,7 +43,8 @@ def pack_documents(
     rows are each packed, and ties go to the smaller id and the older bin.
 
     Pieces are dealt by hash into shards of about `shard_pieces`, which are packed separately. So a
-    crowded source or cluster is spread over all shards, and partitioning never changes the result.
+    crowded source, cluster or id, or even one row repeated, is spread over all shards, and
+    partitioning never changes the result.
     """
     if capacity < 1:
         raise ValueError("a bin must hold at least one token")
@@ -53,8 +55,11 @@ def pack_documents(
         (column(cluster) if cluster else F.lit(None)).cast("string").alias("cluster"),
     )
     starts = f"sequence(0L, greatest(length - 1, 0), {capacity}L)"
-    pieces = measured.selectExpr("*", f"posexplode({starts}) AS (piece, token_start)").selectExpr(
-        "* EXCEPT (length)", f"least(length - token_start, {capacity}L) AS n_tokens"
+    cut = _number_copies(measured).selectExpr("*", f"posexplode({starts}) AS (piece, token_start)")
+    pieces = cut.selectExpr(
+        "* EXCEPT (length, copy)",
+        f"least(length - token_start, {capacity}L) AS n_tokens",
+        "xxhash64(*) AS shard",
     )
     pieces = materialize(pieces, "pieces")
     shards = max(1, ceil(pieces.count() / shard_pieces))
@@ -62,7 +67,7 @@ def pack_documents(
     def pack(shard: pa.Table) -> pa.Table:
         return _pack_shard(shard, capacity)
 
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
+    dealt = pieces.withColumn("shard", F.pmod("shard", F.lit(shards)))
     return dealt.groupBy("shard").applyInArrow(pack, _RESULT)
 
 
@@ -103,6 +108,14 @@ def best_fit(items: Iterable[tuple[int, int, int]], capacity: int) -> Iterator[t
         yield number, capacity - residual
 
 
+def _number_copies(rows: DataFrame) -> DataFrame:
+    """Tell equal rows apart by `copy`. They are shuffled as one count, and unfolded in runs."""
+    counted = rows.groupBy(*rows.columns).count()
+    runs = counted.selectExpr("*", f"explode(sequence(0L, count - 1, {_COPIES_PER_RUN}L)) AS run")
+    copies = f"sequence(run, least(run + {_COPIES_PER_RUN}, count) - 1)"
+    return runs.selectExpr(*rows.columns, f"explode({copies}) AS copy")
+
+
 def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
     ties = [(name, "ascending") for name in ("doc_id", "piece", "source", "cluster")]
     shard = shard.sort_by([("n_tokens", "descending"), *ties])
