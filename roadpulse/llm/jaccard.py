@@ -40,6 +40,7 @@ _CELL_SHIFT = np.uint64(64 - _CELL_BITS)
 _STRIPES = 64
 
 _GROUP = ["leader", "band"]
+_LINK = ["one", "other", "shared", "either"]
 
 
 def jaccard_components(
@@ -97,6 +98,8 @@ class _Join:
         self.sketches = materialize(_sketch_documents(self._texts, self._similarity), "sketches")
         self.copied_sets = materialize(_copied_sets(self.sketches), "copies")
         self.members = materialize(self._group_members(), "groups")
+        ids = self.sketches.where("doc_id IS NOT NULL").groupBy("doc_id").count()
+        self._ids_are_unique = ids.where("count > 1").isEmpty()
 
     def components(self) -> DataFrame:
         """Connect documents within single blocks first, then compare whatever is still apart."""
@@ -124,11 +127,16 @@ class _Join:
 
     def links(self, tiles: DataFrame, spanning: bool) -> DataFrame:
         """Screen the tiles by their signatures, then verify the survivors on their texts."""
-        signed = join_shuffled(tiles, self.sketches.select("doc_id", "size", "bitmap"), ["doc_id"])
+        signatures = self._without_repeats(self.sketches.select("doc_id", "size", "bitmap"))
+        signed = join_shuffled(tiles, signatures, ["doc_id"])
         survivors = map_tiles(signed, self._similarity.screen, ["tile", "side", "doc_id", "label"])
         with_texts = join_by_size(self._texts, materialize(survivors, "survivors"), ["doc_id"])
         verify = partial(self._similarity.verify, spanning=spanning)
-        return map_tiles(with_texts, verify, ["one", "other", "shared", "either"])
+        return map_tiles(self._without_repeats(with_texts), verify, _LINK)
+
+    def _without_repeats(self, rows: DataFrame) -> DataFrame:
+        """Tiles are sized by ids, so a row that is repeated must enter them only once."""
+        return rows if self._ids_are_unique else rows.distinct()
 
     def _single_block_tiles(self, crowded: DataFrame) -> DataFrame:
         """A small group is one tile. A crowded one is dealt twice, so that its blocks overlap."""

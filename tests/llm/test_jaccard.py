@@ -100,3 +100,12 @@ def test_components_unite_a_long_chain_and_a_star_across_tasks(spark):
     table = frame(spark, links, "a BIGINT, b BIGINT").repartition(8)
     expected = sorted(pair for pair in plain.components(nodes, links).items() if pair[0] != pair[1])
     assert rows_of(connected_components(table, links_per_task=20)) == expected
+
+
+def test_a_row_repeated_very_often_enters_its_tile_once(spark):
+    text = " ".join(f"word{number}" for number in range(30))
+    docs = spark.range(100_001).selectExpr(
+        "least(id, 1) AS doc_id", f"if(id = 0, '{text} more', '{text}') AS text"
+    )
+    groups = jaccard_components(docs).groupBy("doc_id", "component_id").count()
+    assert sorted(groups.collect()) == [(0, 0, 1), (1, 0, 100_000)]
