@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.jaccard import jaccard_components
+from roadpulse.llm.jaccard import ROW_KEY, jaccard_components
 from roadpulse.llm.language_id import identify_languages, train_language_model
 from roadpulse.llm.line_dedup import remove_repeated_lines
 from roadpulse.llm.packing import pack_documents, with_word_counts
@@ -44,16 +44,19 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group linked by five-word shingles at 0.8."""
+    """Keep one row, with the smallest id, of each group linked by five-word shingles at 0.8.
+
+    Different texts under one id are judged apart. Of rows equal in id and text, the first by `lang`
+    and `source` stays. Blank texts and rows without an id are copies of nothing.
+    """
     groups = jaccard_components(docs, width=5, threshold=0.8)
-    verdicts = groups.groupBy("doc_id").agg(
-        F.bool_and(F.col("doc_id") != F.col("component_id")).alias("surplus"),
-        F.count("*").alias("rows"),
-    )
-    exceptions = materialize(verdicts.where("surplus OR rows > 1"), "near-duplicates")
-    marked = join_by_size(_as_documents(docs), exceptions, ["doc_id"], "left")
-    repeated_rows = marked.where("NOT surplus").distinct()
-    return _as_documents(marked.where("surplus IS NULL").union(repeated_rows))
+    verdicts = groups.groupBy(*ROW_KEY, "kept").count()
+    exceptions = materialize(verdicts.where("NOT kept OR count > 1").drop("count"), "copies")
+    rows = _as_documents(docs).withColumn("text_hash", F.xxhash64("text"))
+    marked = join_by_size(rows, exceptions, ROW_KEY, "left")
+    first = F.min(F.struct("lang", "source")).alias("first")
+    repeated_rows = marked.where("kept").groupBy("doc_id", "text").agg(first).select("*", "first.*")
+    return _as_documents(marked.where("kept IS NULL")).union(_as_documents(repeated_rows))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

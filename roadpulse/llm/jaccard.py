@@ -1,16 +1,17 @@
 """Exact self-join of documents by the Jaccard similarity of their word shingles.
 
 1. Every document gets its set size, a bitmap signature and its rarest shingles. Two sets that
-   reach the threshold always share one of those. Equal sets are represented by their smallest id.
-2. Documents that share such a shingle in one size band join the group of the smallest id among
-   them. So a family of near copies forms a few groups, not one per shingle.
+   reach the threshold always share one of those. Of equal sets, one stands for all.
+2. Documents that share such a shingle in one size band join the group of the first among them. So a
+   family of near copies forms a few groups, not one per shingle.
 3. Groups are cut into bounded tiles. There the bit counts of the signatures bound each overlap from
    above, and only documents that keep a possible partner have their text fetched.
 4. What remains is decided by intersecting sorted arrays of 64-bit shingle hashes.
 
 Words are the stretches between ASCII white space, with A to Z in lower case. A text with fewer
 words than a shingle is one shingle. Null and blank texts have no shingles and link with nothing,
-and neither do rows without an id. Columns other than `doc_id` and `text` are ignored.
+and neither do rows without an id. Different texts under one id are different documents. Columns
+other than `doc_id` and `text` are ignored.
 """
 
 from collections.abc import Iterator
@@ -25,12 +26,23 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.batches import annotate, list_array, slices, text_bytes
 from roadpulse.llm.components import connected_components
-from roadpulse.llm.shingles import Similarity, as_set, bitmap, shingle_hashes, size_band
+from roadpulse.llm.shingles import (
+    LINK_COLUMNS,
+    SURVIVOR_COLUMNS,
+    Similarity,
+    as_set,
+    bitmap,
+    shingle_hashes,
+    size_band,
+)
 from roadpulse.llm.texts import Texts
 from roadpulse.llm.tiles import deal_tiles, map_tiles, plan_tiles
 from roadpulse.operators.joins import join_by_size, join_shuffled
 from roadpulse.storage.scratch import keep_only_result, materialize
 
+# The columns by which a row of the result finds its document.
+ROW_KEY = ["doc_id", "text_hash"]
+
 BLOCK_DOCUMENTS = 512
 _BLOCK_SHINGLES = 1 << 20
 
@@ -40,7 +52,6 @@ _CELL_SHIFT = np.uint64(64 - _CELL_BITS)
 _STRIPES = 64
 
 _GROUP = ["leader", "band"]
-_LINK = ["one", "other", "shared", "either"]
 
 
 def jaccard_components(
@@ -48,18 +59,19 @@ def jaccard_components(
 ) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, and `component_id`, the smallest id that links lead to.
 
-    A similarity equal to the threshold links. Repeated rows each get their row of the result.
+    A similarity equal to the threshold links. `kept` marks one text of each component: that with
+    the smallest id, and then the smallest `text_hash`, which is the `xxhash64` of the text.
+    Repeated rows each get their row of the result, with equal values.
+
     Pairs that other links already connect are skipped, so the work for a family of near copies
     grows with its size and not with its square. `block_documents` affects only the size of tiles.
     """
 
     def build() -> DataFrame:
         join = _Join(docs, width, threshold, block_documents)
-        classes = join_by_size(join.sketches, join.copied_sets, ["fingerprint"], "left")
-        nodes = classes.selectExpr("doc_id", "size", "nvl(original, doc_id) AS node")
-        return join_by_size(nodes, join.components(), ["node"], "left").selectExpr(
-            "doc_id", "size AS n_shingles", "nvl(component, node) AS component_id"
-        )
+        rows = join.classes.selectExpr("doc_id", "text_hash", "size", "nvl(original, node) AS node")
+        grouped = join_by_size(rows, join.components(), ["node"], "left")
+        return _name_components(grouped.withColumn("component", F.coalesce("component", "node")))
 
     return keep_only_result(docs.sparkSession, build, "jaccard")
 
@@ -73,36 +85,41 @@ def jaccard_links(
     The membership is `(doc_id, representative_id)` for every row.
     """
     join = _Join(docs, width, threshold, block_documents)
-    members = join.members.withColumn("label", F.col("doc_id"))
+    members = join.members.withColumn("label", F.col("node"))
     links = join.links(join.remaining_tiles(members), spanning=False).selectExpr(
-        "least(one, other) AS doc_id",
-        "greatest(one, other) AS other_id",
+        "least(one_id, other_id) AS doc_id",
+        "greatest(one_id, other_id) AS other_id",
         "shared / either AS similarity",
     )
-    membership = join_by_size(join.sketches, join.copied_sets, ["fingerprint"], "left").selectExpr(
-        "doc_id", "nvl(original, doc_id) AS representative_id"
-    )
+    membership = join.classes.selectExpr("doc_id", "nvl(original_id, doc_id) AS representative_id")
     return links.distinct(), membership
 
 
 class _Join:
-    """The stored tables of one self-join, and the passes that are made over them."""
+    """The stored tables of one self-join, and the passes that are made over them.
+
+    Ids may repeat, so a row goes by its `node`, a unique number that is stored with its sketch.
+    """
 
     def __init__(self, docs: DataFrame, width: int, threshold: float, block_documents: int) -> None:
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("shingles need at least one word, and a threshold above 0 and up to 1")
         self._similarity = Similarity(width, Fraction(threshold).limit_denominator(1_000_000))
-        self._texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
+        texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
+        self._texts = texts.withColumn("text_hash", F.xxhash64("text"))
         # Long documents make smaller blocks, so that a tile is bounded in bytes too.
         self._block = f"greatest(1, least({block_documents}, {_BLOCK_SHINGLES}L >> band))"
-        self.sketches = materialize(_sketch_documents(self._texts, self._similarity), "sketches")
-        self.copied_sets = materialize(_copied_sets(self.sketches), "copies")
+        sketches = _sketch_documents(self._texts, self._similarity)
+        numbered = sketches.withColumn("node", F.monotonically_increasing_id())
+        self._sketches = materialize(numbered, "sketches")
+        copied_sets = materialize(_copied_sets(self._sketches), "copies")
+        self.classes = join_by_size(self._sketches, copied_sets, ["fingerprint"], "left")
         self.members = materialize(self._group_members(), "groups")
-        ids = self.sketches.where("doc_id IS NOT NULL").groupBy("doc_id").count()
-        self._ids_are_unique = ids.where("count > 1").isEmpty()
+        repeats = self._sketches.where("doc_id IS NOT NULL").groupBy(*ROW_KEY).count()
+        self._rows_are_unique = repeats.where("count > 1").isEmpty()
 
     def components(self) -> DataFrame:
-        """Connect documents within single blocks first, then compare whatever is still apart."""
+        """Connect nodes within single blocks first, then compare whatever is still apart."""
         sizes = self.members.groupBy(*_GROUP).count()
         crowded = sizes.selectExpr(*_GROUP, f"ceil(count / {self._block}) AS blocks")
         crowded = materialize(crowded.where("blocks > 1"), "crowded")
@@ -110,10 +127,9 @@ class _Join:
         components = connected_components(early.select("one", "other"))
         if crowded.isEmpty():
             return components
-        labels = components.selectExpr("node AS doc_id", "component")
         members = join_by_size(self.members, crowded, _GROUP, "left_semi")
-        members = join_by_size(members, labels, ["doc_id"], "left").selectExpr(
-            *_GROUP, "doc_id", "nvl(component, doc_id) AS label"
+        members = join_by_size(members, components, ["node"], "left").selectExpr(
+            *_GROUP, "node", "nvl(component, node) AS label"
         )
         late = self.links(self.remaining_tiles(materialize(members, "labels")), spanning=True)
         return connected_components(late.select("one", "other").union(components))
@@ -122,21 +138,19 @@ class _Join:
         """Tiles that hold every pair of a group, but for those within its commonest label."""
         plans = plan_tiles(members, _GROUP, self._block).where("blocks > 0")
         planned = join_by_size(members, materialize(plans, "tiling"), _GROUP)
-        tiles = deal_tiles(planned, _GROUP, "doc_id")
-        return tiles.select("tile", "side", "doc_id", "label")
+        return deal_tiles(planned, _GROUP, "node").select("tile", "side", "node", "label")
 
     def links(self, tiles: DataFrame, spanning: bool) -> DataFrame:
         """Screen the tiles by their signatures, then verify the survivors on their texts."""
-        signatures = self._without_repeats(self.sketches.select("doc_id", "size", "bitmap"))
-        signed = join_shuffled(tiles, signatures, ["doc_id"])
-        survivors = map_tiles(signed, self._similarity.screen, ["tile", "side", "doc_id", "label"])
-        with_texts = join_by_size(self._texts, materialize(survivors, "survivors"), ["doc_id"])
+        signatures = self._sketches.select("node", *ROW_KEY, "size", "bitmap")
+        signed = join_shuffled(tiles, signatures, ["node"])
+        survivors = map_tiles(signed, self._similarity.screen, SURVIVOR_COLUMNS)
+        with_texts = join_by_size(self._texts, materialize(survivors, "survivors"), ROW_KEY)
+        if not self._rows_are_unique:
+            # Every repeat of a row has found the row's tiles, which are sized for only one.
+            with_texts = with_texts.distinct()
         verify = partial(self._similarity.verify, spanning=spanning)
-        return map_tiles(self._without_repeats(with_texts), verify, _LINK)
-
-    def _without_repeats(self, rows: DataFrame) -> DataFrame:
-        """Tiles are sized by ids, so a row that is repeated must enter them only once."""
-        return rows if self._ids_are_unique else rows.distinct()
+        return map_tiles(with_texts, verify, LINK_COLUMNS)
 
     def _single_block_tiles(self, crowded: DataFrame) -> DataFrame:
         """A small group is one tile. A crowded one is dealt twice, so that its blocks overlap."""
@@ -144,35 +158,57 @@ class _Join:
             "*", "explode(if(blocks IS NULL, array(0), array(0, 1))) AS deal"
         )
         return dealt.selectExpr(
-            "xxhash64(leader, band, deal, pmod(xxhash64(doc_id, deal), nvl(blocks, 1))) AS tile",
+            "xxhash64(leader, band, deal, pmod(xxhash64(node, deal), nvl(blocks, 1))) AS tile",
             "0Y AS side",
-            "doc_id",
-            "doc_id AS label",
+            "node",
+            "node AS label",
         )
 
     def _group_members(self) -> DataFrame:
-        classes = join_by_size(self.sketches, self.copied_sets, ["fingerprint"], "left")
         entries = (
-            classes.where("doc_id = nvl(original, doc_id)")
-            .selectExpr("doc_id", "rarest", "explode(bands) AS band")
-            .selectExpr("doc_id", "band", "explode(rarest) AS shingle")
-            .selectExpr("shingle ^ band AS key", "band", "doc_id")
+            self.classes.where("doc_id IS NOT NULL AND node = nvl(original, node)")
+            .selectExpr("node", "rarest", "explode(bands) AS band")
+            .selectExpr("node", "band", "explode(rarest) AS shingle")
+            .selectExpr("shingle ^ band AS key", "band", "node")
         )
         leaders = (
             entries.groupBy("key")
-            .agg(F.min("doc_id").alias("leader"), F.count("*").alias("holders"))
+            .agg(F.min("node").alias("leader"), F.count("*").alias("holders"))
             .where("holders > 1")
             .drop("holders")
         )
-        return join_shuffled(entries, leaders, ["key"]).select(*_GROUP, "doc_id").distinct()
+        return join_shuffled(entries, leaders, ["key"]).select(*_GROUP, "node").distinct()
+
+
+def _name_components(rows: DataFrame) -> DataFrame:
+    """Name each component after its first document, and mark that one as kept."""
+    place = F.struct(*ROW_KEY)
+    firsts = (
+        rows.groupBy("component")
+        .agg(F.min(place).alias("first"), F.count("*").alias("rows"))
+        .where("rows > 1")
+        .drop("rows")
+    )
+    first = F.coalesce("first", place)
+    return join_shuffled(rows, firsts, ["component"], "left").select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        first["doc_id"].alias("component_id"),
+        first.eqNullSafe(place).alias("kept"),
+        "text_hash",
+    )
 
 
 def _copied_sets(sketches: DataFrame) -> DataFrame:
-    """The smallest id, as `original`, for each shingle set that several rows have."""
+    """For each shingle set that several rows have: the smallest id, and a node that has this id."""
     return (
         sketches.where("fingerprint IS NOT NULL")
         .groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("original"), F.count("*").alias("rows"))
+        .agg(
+            F.min("doc_id").alias("original_id"),
+            F.min_by("node", "doc_id").alias("original"),
+            F.count("*").alias("rows"),
+        )
         .where("rows > 1")
         .drop("rows")
     )

@@ -34,7 +34,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose three-word shingles have a Jaccard similarity of 0.9 or more."""
-    return jaccard_components(read_table(spark, data_dir), width=3, threshold=0.9)
+    groups = jaccard_components(read_table(spark, data_dir), width=3, threshold=0.9)
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,9 @@ from roadpulse.llm.batches import slices
 from roadpulse.llm.texts import Texts, hash_ranges, hash_windows
 from roadpulse.llm.tiles import facing_rows
 
+SURVIVOR_COLUMNS = ("tile", "side", "label", "node", "doc_id", "text_hash")
+LINK_COLUMNS = ("one", "other", "one_id", "other_id", "shared", "either")
+
 # Where the sets are at hand, signatures this much wider than the stored ones give a close bound.
 _REFINEMENT = 8
 _WORDS_PER_STEP = 1 << 17
@@ -104,10 +107,10 @@ class Similarity:
         if not possible.any():
             return None
         rows = np.union1d(left[possible.any(axis=1)], right[possible.any(axis=0)])
-        return tuple(tile[name].to_numpy()[rows] for name in ("tile", "side", "doc_id", "label"))
+        return tuple(tile[name].to_numpy()[rows] for name in SURVIVOR_COLUMNS)
 
     def verify(self, tile: pa.RecordBatch, spanning: bool) -> tuple[np.ndarray, ...] | None:
-        """The links in a tile of texts, as two ids and the sizes of intersection and union.
+        """The links in a tile: two nodes, their ids, and the sizes of intersection and union.
 
         With `spanning`, a pair that other links already connect is not looked at.
         """
@@ -119,7 +122,7 @@ class Similarity:
         sizes = np.array([len(shingles) for shingles in sets])
         bitmaps = [bitmap(shingles, _REFINEMENT) for shingles in sets]
         left, right, possible = self._possible_pairs(tile, bitmaps, sizes)
-        ids, labels = tile["doc_id"].to_numpy(), tile["label"].to_numpy().copy()
+        labels = tile["label"].to_numpy().copy()
         links = []
         for one, partners in zip(left.tolist(), possible, strict=True):
             for other in right[partners & (labels[right] != labels[one])].tolist():
@@ -127,10 +130,14 @@ class Similarity:
                     continue
                 shared = overlap(sets[one], sets[other])
                 if self.reached(shared, sizes[one], sizes[other]):
-                    links.append((ids[one], ids[other], shared, sizes[one] + sizes[other] - shared))
+                    links.append((one, other, shared, sizes[one] + sizes[other] - shared))
                     if spanning:
                         labels[labels == labels[other]] = labels[one]
-        return tuple(np.array(links).T) if links else None
+        if not links:
+            return None
+        ones, others, shared, either = np.array(links).T
+        nodes, ids = tile["node"].to_numpy(), tile["doc_id"].to_numpy()
+        return nodes[ones], nodes[others], ids[ones], ids[others], shared, either
 
     def _possible_pairs(
         self, tile: pa.RecordBatch, bitmaps: Sequence[np.ndarray], sizes: np.ndarray

@@ -48,3 +48,15 @@ def test_every_stage_takes_odd_rows(spark, tmp_path, name, stage):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_one_row_of_each_group_stays_even_where_ids_repeat(spark, tmp_path):
+    random = Random(4)
+    first, second, third = (prose(random, 100) for _ in range(3))
+    pairs = [(1, first), (5, f"{first} heat"), (5, second), (9, f"{second} heat")]
+    pairs += [(7, third), (7, f"{third} heat")]
+    rows = [(*pair, None, source, None) for pair in pairs for source in ("b", "a")]
+    docs = frame(spark, rows, DOCUMENTS)
+    kept = by_id(corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)))
+    found = [(row["doc_id"], row["text"].removesuffix(" heat"), row["source"]) for row in kept]
+    assert found == [(1, first, "a"), (5, second, "a"), (7, third, "a")]

@@ -22,6 +22,7 @@ from tests.llm.corpus import (
 )
 from tests.support import frame, rows_of
 
+GROUPING = ("doc_id", "n_shingles", "component_id")
 NUMBER_SETS = st.sets(st.integers(0, 400), min_size=1, max_size=300)
 
 
@@ -58,8 +59,10 @@ def test_signatures_never_underestimate_an_overlap(one, other):
 
 def test_components_equal_brute_force_with_every_group_crowded(spark, as_if_huge):
     texts = tangled_texts()
-    docs = with_clashes(documents(spark, texts), "size", "tile", "component_id")
-    assert rows_of(jaccard_components(docs, block_documents=3)) == expected_rows(texts, 5, 80)
+    docs = with_clashes(documents(spark, texts), "size", "tile", "node", "component_id")
+    groups = jaccard_components(docs, block_documents=3)
+    assert rows_of(groups, *GROUPING) == expected_rows(texts, 5, 80)
+    assert groups.where("kept != (doc_id = component_id)").isEmpty()
 
 
 def test_links_and_membership_give_every_pair(spark):
@@ -77,7 +80,7 @@ def test_the_threshold_itself_links_and_odd_rows_stay(spark):
     nine, ten = " ".join(words[:11]), " ".join(words).upper()
     pairs = [(-5, nine), (2**62, ten), (2**62, ten), (7, " ".join(words[:10])), (None, ten)]
     docs = frame(spark, [(*pair, None, None, None) for pair in pairs], DOCUMENTS)
-    assert rows_of(jaccard_components(docs, 3, 0.9)) == [
+    assert rows_of(jaccard_components(docs, 3, 0.9), *GROUPING) == [
         (None, 10, None),
         (-5, 9, -5),
         (7, 8, 7),
@@ -109,3 +112,10 @@ def test_a_row_repeated_very_often_enters_its_tile_once(spark):
     )
     groups = jaccard_components(docs).groupBy("doc_id", "component_id").count()
     assert sorted(groups.collect()) == [(0, 0, 1), (1, 0, 100_000)]
+
+
+def test_very_many_texts_under_one_id_are_different_documents(spark):
+    words = "array_join(transform(sequence(1, 20 + id % 2), n -> concat(id div 2, '-', n)), ' ')"
+    docs = spark.range(30_000).selectExpr("7L AS doc_id", f"{words} AS text")
+    groups = jaccard_components(docs).groupBy("component_id", "kept").count()
+    assert rows_of(groups) == [(7, False, 15_000), (7, True, 15_000)]
