@@ -15,7 +15,7 @@ from roadpulse.llm.projection_forest import ProjectionForest
 from roadpulse.llm.texts import Texts
 from roadpulse.llm.tiles import deal_tiles, facing_rows, map_tiles, plan_tiles
 from roadpulse.llm.training import bounded_sample
-from roadpulse.operators.joins import join_by_size
+from roadpulse.operators.joins import join_by_size, join_shuffled
 from roadpulse.storage.scratch import keep_only_result, materialize
 
 _ROUTING_SLICE = 1 << 17
@@ -40,7 +40,8 @@ def embedding_components(
     Per row: `vec_id`, `n_links` (the other rows linked directly), `component_id` (the smallest id
     that links lead to) and `kept`, which marks that id. Other columns are ignored. A vector that is
     null, empty, zero or has a null or non-finite component links with nothing, and so does a row
-    without an id. Vectors of different lengths never link. Repeated rows are linked copies.
+    without an id. Vectors of different lengths never link. Repeated rows are linked copies, and
+    different vectors under one id are judged apart.
 
     Equal vectors are handled once. Every distinct vector goes down a forest of spill trees, whose
     splits are fitted on at most `sample_size` vectors, and is compared with all others in its
@@ -59,10 +60,12 @@ def embedding_components(
             f"if(vec_id IS NOT NULL AND {_HAS_DIRECTION}, {hashes}, NULL) AS fingerprint",
         )
         distinct = rows.where("fingerprint IS NOT NULL").groupBy("fingerprint", "embedding")
-        distinct = distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-        distinct = materialize(distinct, "vectors")
+        distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        # Ids may repeat, so a vector goes by a unique number that is stored with it.
+        numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+        distinct = materialize(numbered, "vectors")
         forest = ProjectionForest.sized_for(distinct.count(), leaf_size, threshold, recall, seed)
-        sample = bounded_sample(distinct, F.col("node"), [F.col("embedding")], sample_size)
+        sample = bounded_sample(distinct, F.col("fingerprint"), [F.col("embedding")], sample_size)
         for _, matrix in _by_length(pa.array([row[0] for row in sample], pa.list_(pa.float64()))):
             forest.fit(_unit(matrix), threshold)
         found = _compare_within_leaves(distinct, forest, threshold, block_size)
@@ -102,17 +105,20 @@ def _per_row(rows: DataFrame, distinct: DataFrame, found: DataFrame) -> DataFram
         distinct.join(degrees.join(components, "node", "left"), "node", "left")
         .selectExpr(
             "fingerprint",
+            "first_id",
             "copies - 1 + nvl(links, 0) AS links",
             "nvl(component, node) AS component",
         )
         .where("links > 0")
     )
-    joined = join_by_size(rows, materialize(linked, "linked"), ["fingerprint"], "left")
+    names = linked.groupBy("component").agg(F.min("first_id").alias("name"))
+    named = join_shuffled(linked, names, ["component"]).select("fingerprint", "links", "name")
+    joined = join_by_size(rows, materialize(named, "linked"), ["fingerprint"], "left")
     return joined.selectExpr(
         "vec_id",
         "nvl(links, 0) AS n_links",
-        "nvl(component, vec_id) AS component_id",
-        "nvl(component = vec_id, true) AS kept",
+        "nvl(name, vec_id) AS component_id",
+        "nvl(name = vec_id, true) AS kept",
     )
 
 

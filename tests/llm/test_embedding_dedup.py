@@ -97,3 +97,15 @@ def test_the_sample_embeddings_equal_brute_force(spark, sample_dir):
     rows = by_id(read_table(spark, sample_dir, "embeddings"), "vec_id")
     expected = expected_rows(np.array([row["embedding"] for row in rows]))
     assert rows_of(similar_embeddings(spark, sample_dir)) == expected
+
+
+def test_different_vectors_under_one_id_are_judged_apart(spark):
+    embeddings = [[1.0, 0.0], [1.0, 0.1], [0.0, 1.0], [1.0, 0.0, 0.0], [0.1, 1.0]]
+    vectors = table(spark, embeddings, ids=[1, 5, 5, 5, 9])
+    assert rows_of(embedding_components(vectors)) == [
+        (1, 1, 1, True),
+        (5, 0, 5, True),
+        (5, 1, 1, False),
+        (5, 1, 5, True),
+        (9, 1, 5, False),
+    ]
