@@ -51,6 +51,9 @@ _CELL_BITS = 21
 _CELL_SHIFT = np.uint64(64 - _CELL_BITS)
 _STRIPES = 64
 
+# A cell is sparse up to this count, or up to twice the mean count if that is more.
+_SPARSE_COUNT = 256
+
 _GROUP = ["leader", "band"]
 
 
@@ -165,10 +168,10 @@ class _Join:
         )
 
     def _group_members(self) -> DataFrame:
+        sets = self.classes.where("doc_id IS NOT NULL AND node = nvl(original, node)")
         entries = (
-            self.classes.where("doc_id IS NOT NULL AND node = nvl(original, node)")
-            .selectExpr("node", "rarest", "explode(bands) AS band")
-            .selectExpr("node", "band", "explode(rarest) AS shingle")
+            materialize(_shared_shingles(sets), "shingles")
+            .selectExpr("node", "shingle", "explode(sequence(low_band, high_band)) AS band")
             .selectExpr("shingle ^ band AS key", "band", "node")
         )
         leaders = (
@@ -180,6 +183,19 @@ class _Join:
         return join_shuffled(entries, leaders, ["key"]).select(*_GROUP, "node").distinct()
 
 
+def _shared_shingles(sketches: DataFrame) -> DataFrame:
+    """The rarest shingles of each set, but for those that are sure to be in no other set's list.
+
+    Nearly all lie in sparse cells, whose count bounds their holders, so one plain shuffle can weed
+    them out. Those in dense cells may have any number of holders, and all stay.
+    """
+    holder = ["node", "low_band", "high_band"]
+    sparse = sketches.select(*holder, F.explode("sparse").alias("shingle"))
+    dense = sketches.select(*holder, F.explode("dense").alias("shingle"))
+    counted = sparse.selectExpr("*", "count(*) OVER (PARTITION BY shingle) AS holders")
+    return counted.where("holders > 1").drop("holders").union(dense)
+
+
 def _name_components(rows: DataFrame) -> DataFrame:
     """Name each component after its first document, and mark that one as kept."""
     place = F.struct(*ROW_KEY)
@@ -215,43 +231,50 @@ def _copied_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _sketch_documents(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    ranks = texts.sparkSession.sparkContext.broadcast(_rarity_ranks(texts, similarity.width))
-    fields = "size LONG, fingerprint BINARY, bitmap BINARY, bands ARRAY<INT>, rarest ARRAY<LONG>"
+    """Per row: its signature, its partners' size bands, and its rarest shingles by kind of cell."""
+    rarity = texts.sparkSession.sparkContext.broadcast(_rank_cells(texts, similarity.width))
+    fields = (
+        "size LONG, fingerprint BINARY, bitmap BINARY, low_band INT, high_band INT, "
+        "sparse ARRAY<LONG>, dense ARRAY<LONG>"
+    )
     sketches = annotate(
-        texts, [F.col("text")], fields, lambda: partial(_sketch, similarity, ranks.value)
+        texts, [F.col("text")], fields, lambda: partial(_sketch, similarity, *rarity.value)
     )
     linkable = F.expr("if(size > 0 AND doc_id IS NOT NULL, fingerprint, NULL)")
     return sketches.withColumn("fingerprint", linkable).drop("text")
 
 
-def _sketch(similarity: Similarity, ranks: np.ndarray, texts: pa.Array) -> tuple:
+def _sketch(similarity: Similarity, ranks: np.ndarray, n_sparse: int, texts: pa.Array) -> tuple:
     rows = []
     within_cell = (np.uint64(1) << _CELL_SHIFT) - np.uint64(1)
+    last_sparse = (np.uint64(n_sparse - 1) << _CELL_SHIFT) | within_cell
     for hashes in shingle_hashes(Texts.of(texts), similarity.width):
         # Swapping each cell's number for its rank keeps hashes distinct and sorts rare ones first.
         cell_ranks = ranks[(hashes >> _CELL_SHIFT).view(np.int64)].astype(np.uint64)
         shingles = as_set((cell_ranks << _CELL_SHIFT) | (hashes & within_cell))
         size, least = len(shingles), similarity.least_overlap(len(shingles))
-        bands = list(range(size_band(least), size_band(size) + 1))
+        signature = xxhash.xxh3_128_digest(shingles.tobytes()), bitmap(shingles).tobytes()
         rarest = shingles[: size - least + 1].view(np.int64)
-        fingerprint = xxhash.xxh3_128_digest(shingles.tobytes())
-        rows.append((size, fingerprint, bitmap(shingles).tobytes(), bands, rarest))
-    *plain, rarest = zip(*rows, strict=True)
-    return *plain, list_array(rarest)
+        cut = shingles.searchsorted(last_sparse, side="right")
+        bands = size_band(least), size_band(size)
+        rows.append((size, *signature, *bands, rarest[:cut], rarest[cut:]))
+    *plain, sparse, dense = zip(*rows, strict=True)
+    return *plain, list_array(sparse), list_array(dense)
 
 
-def _rarity_ranks(texts: DataFrame, width: int) -> np.ndarray:
-    """Rank the cells by how many shingles of the corpus fall in them: 8 MB at any corpus size.
+def _rank_cells(texts: DataFrame, width: int) -> tuple[np.ndarray, int]:
+    """Rank the cells by how many shingles of the corpus fall in them, and count the sparse ones.
 
-    Every order of the shingles gives the same links. This one keeps boilerplate out of the groups.
+    The ranks take 8 MB at any corpus size. Every order of the shingles gives the same links; this
+    one keeps boilerplate out of the groups.
     """
     schema = "stripe INT, counts ARRAY<BIGINT>"
     by_task = texts.select("text").mapInArrow(partial(_count_cells, width=width), schema)
     stripes = by_task.repartition("stripe").mapInArrow(_add_stripes, schema).toArrow()
-    rarest_first = np.argsort(_total(stripes.to_batches()), axis=None, kind="stable")
-    ranks = np.empty(len(rarest_first), np.uint32)
-    ranks[rarest_first] = np.arange(len(ranks))
-    return ranks
+    counts = _total(stripes.to_batches()).ravel()
+    ranks = np.empty(len(counts), np.uint32)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(len(ranks))
+    return ranks, int(np.count_nonzero(counts <= max(_SPARSE_COUNT, 2 * counts.mean())))
 
 
 def _count_cells(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

@@ -119,3 +119,11 @@ def test_very_many_texts_under_one_id_are_different_documents(spark):
     docs = spark.range(30_000).selectExpr("7L AS doc_id", f"{words} AS text")
     groups = jaccard_components(docs).groupBy("component_id", "kept").count()
     assert rows_of(groups) == [(7, False, 15_000), (7, True, 15_000)]
+
+
+def test_links_are_found_through_rare_and_very_common_shingles_alike(spark):
+    random = Random(5)
+    original = prose(random, 70)
+    texts = tangled_texts() + [edited(random, original, random.randint(1, 3)) for _ in range(600)]
+    groups = jaccard_components(documents(spark, texts))
+    assert rows_of(groups, *GROUPING) == expected_rows(texts, 5, 80)
