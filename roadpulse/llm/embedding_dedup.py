@@ -19,6 +19,7 @@ from roadpulse.operators.joins import join_by_size, join_shuffled
 from roadpulse.storage.scratch import keep_only_result, materialize
 
 _ROUTING_SLICE = 1 << 17
+_LEAVES_PER_PRODUCT = 1 << 10
 _MEMBERSHIP = ("tile", "side", "node", "place")
 _HAS_DIRECTION = (
     "forall(embedding, x -> nvl(abs(x) < double('Infinity'), false)) "
@@ -45,9 +46,10 @@ def embedding_components(
 
     Equal vectors are handled once. Every distinct vector goes down a forest of spill trees, whose
     splits are fitted on at most `sample_size` vectors, and is compared with all others in its
-    leaves. No link is false, and the forest is sized to find the share `recall` of the pairs right
-    at the threshold; closer pairs are found more surely. A leaf of more than `block_size` vectors
-    is compared whole, in tiles.
+    leaves. No link is false. Trees are added until the fitted forest finds the share `recall` of
+    trial pairs right at the threshold, built from the sample; closer pairs are found more surely.
+    So embeddings with a common direction take more trees and more time. A leaf of more than
+    `block_size` vectors is compared whole, in tiles.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold and the recall must lie between 0 and 1")
@@ -67,7 +69,7 @@ def embedding_components(
         forest = ProjectionForest.sized_for(distinct.count(), leaf_size, threshold, recall, seed)
         sample = bounded_sample(distinct, F.col("fingerprint"), [F.col("embedding")], sample_size)
         for _, matrix in _by_length(pa.array([row[0] for row in sample], pa.list_(pa.float64()))):
-            forest.fit(_unit(matrix), threshold)
+            forest.grow(_unit(matrix), threshold, recall)
         found = _compare_within_leaves(distinct, forest, threshold, block_size)
         return _per_row(rows, distinct, materialize(found, "neighbours"))
 
@@ -123,8 +125,10 @@ def _per_row(rows: DataFrame, distinct: DataFrame, found: DataFrame) -> DataFram
 
 
 def _route(batches: Iterator[pa.RecordBatch], forest: ProjectionForest) -> Iterator[pa.RecordBatch]:
+    # A grown forest gives each vector more leaves, so fewer vectors are routed at a time.
+    limit = max(1, _ROUTING_SLICE * forest.trees // forest.most_trees)
     for batch in batches:
-        for part in slices(batch["embedding"], _ROUTING_SLICE):
+        for part in slices(batch["embedding"], limit):
             for chosen, matrix in _by_length(batch["embedding"][part]):
                 rows, leaves = forest.leaves(_unit(matrix))
                 offsets = rows.searchsorted(np.arange(len(chosen) + 1)).astype(np.int32)
@@ -184,12 +188,22 @@ def _compare(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, ...] |
 
 
 def _met_before(smaller_leaves: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Marks the pairs whose lists of leaves have one in common."""
+    """Marks the pairs whose lists of leaves have one in common.
+
+    Leaves are taken in runs, so that the matrices do not grow with the number of trees.
+    """
     lists = smaller_leaves.take(np.concatenate([left, right]))
-    leaves = lists.flatten().dictionary_encode()
-    member = np.zeros((len(lists), len(leaves.dictionary)), np.float32)
-    member[pc.list_parent_indices(lists).to_numpy(), leaves.indices.to_numpy()] = 1
-    return member[: len(left)] @ member[len(left) :].T > 0
+    rows, leaves = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+    on_both_sides = np.intersect1d(leaves[rows < len(left)], leaves[rows >= len(left)])
+    shared = np.isin(leaves, on_both_sides)
+    runs, columns = np.divmod(on_both_sides.searchsorted(leaves[shared]), _LEAVES_PER_PRODUCT)
+    rows, met = rows[shared], np.zeros((len(left), len(right)), bool)
+    for run in np.unique(runs):
+        inside = runs == run
+        member = np.zeros((len(lists), columns[inside].max() + 1), np.float32)
+        member[rows[inside], columns[inside]] = 1
+        met |= member[: len(left)] @ member[len(left) :].T > 0
+    return met
 
 
 def _by_length(embeddings: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

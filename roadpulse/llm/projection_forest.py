@@ -5,6 +5,7 @@ within a margin of the split spills into both children. Directions come from a p
 the node, so a tree of any depth needs no storage but the splits that the sample could fit.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from math import ceil, log
 
@@ -15,6 +16,8 @@ from roadpulse.llm.texts import mix
 
 _DIRECTIONS = 512
 _LEAST_SAMPLE = 32
+_TRIAL_PAIRS = 8192
+_LEAST_GROWTH = 1.1
 
 # The margin in standard deviations, and the share of a node's vectors that it typically holds.
 _MARGIN, _SPILLED = 0.125, 0.1
@@ -39,20 +42,24 @@ class _Splits:
 
 @dataclass
 class ProjectionForest:
-    """Vectors of each length have trees of their own. Unfitted trees split at the origin."""
+    """Vectors of each length have trees of their own, at least `trees` of them.
+
+    Unfitted trees split at the origin.
+    """
 
     trees: int
     depth: int
     seed: int = 0
     _splits: dict[int, _Splits] = field(default_factory=dict)
+    _grown: dict[int, int] = field(default_factory=dict)
 
     @classmethod
     def sized_for(
         cls, vectors: int, leaf_size: int, threshold: float, recall: float, seed: int = 0
     ) -> "ProjectionForest":
-        """Deep enough for leaves of `leaf_size`, with enough trees for pairs right at `threshold`.
+        """Deep enough for leaves of `leaf_size`, with the trees that splits at the origin need.
 
-        The chance that a split parts such a pair is that for evenly spread vectors.
+        Fitted splits can part many more of the pairs right at `threshold`; `grow` makes up for it.
         """
         depth = max(0, ceil(log(max(vectors, 1) / leaf_size, 2 / (1 + _SPILLED))))
         one, noise = np.random.default_rng(0).standard_normal((2, 100_000))
@@ -61,13 +68,32 @@ class ProjectionForest:
         lost = 1 - (1 - parted) ** depth
         return cls(ceil(log(1 - recall) / log(lost)) if lost else 1, depth, seed)
 
+    @property
+    def most_trees(self) -> int:
+        return max(self._grown.values(), default=self.trees)
+
+    def grow(self, sample: np.ndarray, threshold: float, recall: float) -> None:
+        """`fit`, and add trees until the share `recall` of trial pairs at `threshold` meet.
+
+        Vectors with a common direction lie close together, so a split through their midst parts a
+        pair at the threshold far more often than it would among evenly spread ones.
+        """
+        length = sample.shape[1]
+        self.fit(sample, threshold)
+        if length not in self._splits:
+            return
+        while (found := self._trial_recall(sample, threshold)) < recall:
+            growth = max(log(1 - recall) / log(1 - found), _LEAST_GROWTH) if found else 2
+            self._grown[length] = ceil(growth * self._grown.get(length, self.trees))
+            self.fit(sample, threshold)
+
     def fit(self, sample: np.ndarray, threshold: float) -> None:
         """Set the splits for vectors of this length from a sample of unit vectors.
 
         A family of near copies counts once. Otherwise every median would fall inside a large one,
         and the whole family would spill at each level.
         """
-        sample = sample[~np.tril(sample @ sample.T >= threshold, -1).any(axis=1)]
+        sample = _one_per_family(sample, threshold)
         if len(sample) < _LEAST_SAMPLE:
             return
         projected = self._project(sample)
@@ -102,6 +128,19 @@ class ProjectionForest:
         order = np.lexsort([leaves, rows])
         return rows[order], leaves[order]
 
+    def _trial_recall(self, sample: np.ndarray, threshold: float) -> float:
+        """The share of the sample's trial pairs that reach a common leaf."""
+        sample = _one_per_family(sample, threshold)
+        projected, splits = self._project(sample), self._splits[sample.shape[1]]
+        shares = []
+        for partners in map(self._project, _trial_partners(sample, threshold)):
+            rows, nodes = self._roots(sample)
+            for _ in range(self.depth):
+                sides = _sides(projected, rows, nodes, splits)
+                rows, nodes = _children(rows, nodes, sides & _sides(partners, rows, nodes, splits))
+            shares.append(len(np.unique(rows)) / len(sample))
+        return float(np.mean(shares))
+
     def _project(self, vectors: np.ndarray) -> np.ndarray:
         random = np.random.default_rng(self.seed)
         directions = random.standard_normal((vectors.shape[1], _DIRECTIONS))
@@ -109,8 +148,28 @@ class ProjectionForest:
 
     def _roots(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         count, length = vectors.shape
-        roots = mix(np.arange(self.trees, dtype=np.uint64) + np.uint64(length << 32))
-        return np.repeat(np.arange(count), self.trees), np.tile(roots, count)
+        trees = self._grown.get(length, self.trees)
+        roots = mix(np.arange(trees, dtype=np.uint64) + np.uint64(length << 32))
+        return np.repeat(np.arange(count), trees), np.tile(roots, count)
+
+
+def _one_per_family(sample: np.ndarray, threshold: float) -> np.ndarray:
+    return sample[~np.tril(sample @ sample.T >= threshold, -1).any(axis=1)]
+
+
+def _trial_partners(sample: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
+    """Several times, a partner for each vector at a cosine of exactly `threshold`.
+
+    A vector is turned towards one of its nearest neighbours, which keeps the partner among the
+    data. A random turn would lead away from them, to where splits part fewer pairs.
+    """
+    cosines = sample @ sample.T
+    np.fill_diagonal(cosines, -np.inf)
+    turns = min(ceil(_TRIAL_PAIRS / len(sample)), len(sample) - 1)
+    for nearest in np.argsort(-cosines)[:, :turns].T:
+        sideways = sample[nearest] - sample * cosines[np.arange(len(sample)), nearest, None]
+        sideways /= np.linalg.norm(sideways, axis=1, keepdims=True).clip(min=1e-12)
+        yield threshold * sample + (1 - threshold**2) ** 0.5 * sideways
 
 
 def _direction(nodes: np.ndarray) -> np.ndarray:
@@ -124,8 +183,21 @@ def _median_and_margin(values: np.ndarray) -> np.ndarray:
 def _descend(
     projected: np.ndarray, rows: np.ndarray, nodes: np.ndarray, splits: _Splits
 ) -> tuple[np.ndarray, np.ndarray]:
+    return _children(rows, nodes, _sides(projected, rows, nodes, splits))
+
+
+def _sides(
+    projected: np.ndarray, rows: np.ndarray, nodes: np.ndarray, splits: _Splits
+) -> np.ndarray:
+    """Marks the rows that enter their node's low child, and those that enter its high one."""
     medians, margins = splits.of(nodes).T
     offsets = projected[rows, _direction(nodes)] - medians
-    low, high = offsets <= margins, offsets > -margins
+    return np.array([offsets <= margins, offsets > -margins])
+
+
+def _children(
+    rows: np.ndarray, nodes: np.ndarray, sides: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    low, high = sides
     children = np.concatenate([nodes[low] + np.uint64(1), nodes[high] + np.uint64(2)])
     return np.concatenate([rows[low], rows[high]]), mix(children)

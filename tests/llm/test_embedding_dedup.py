@@ -20,6 +20,14 @@ def at_cosine(random, vectors, cosine):
     return cosine * vectors + (1 - cosine**2) ** 0.5 * sideways
 
 
+def leaning_pairs(random, count, mean_cosine, topics=1):
+    """Pairs at a cosine of 0.9001, where unrelated vectors of one topic have `mean_cosine`."""
+    own = unit(random.normal(size=(count, 128)))
+    partners = at_cosine(random, own, (0.9001 - mean_cosine) / (1 - mean_cosine))
+    common = mean_cosine**0.5 * np.eye(topics)[random.integers(topics, size=count)]
+    return [np.hstack([common, (1 - mean_cosine) ** 0.5 * part]) for part in (own, partners)]
+
+
 def table(spark, vectors, ids=None):
     columns = {
         "vec_id": pa.array(range(len(vectors)) if ids is None else ids, pa.int64()),
@@ -45,6 +53,25 @@ def test_recall_of_pairs_right_at_the_threshold(spark, lean):
     assert found.sum() >= 0.95 * expected.sum()
 
 
+def test_recall_holds_when_all_embeddings_share_a_direction(spark):
+    matrix = np.vstack(leaning_pairs(np.random.default_rng(5), 1500, 0.7))
+    found = np.array(rows_of(embedding_components(table(spark, matrix), leaf_size=32)))[:, 1]
+    expected = np.array(expected_rows(matrix))[:, 1]
+    assert (found <= expected).all()
+    assert found.sum() >= 0.99 * expected.sum()
+
+
+@pytest.mark.parametrize(("mean_cosine", "topics"), [(0, 1), (0.5, 1), (0.7, 1), (0.7, 3)])
+def test_a_deep_forest_grows_until_unseen_pairs_meet(mean_cosine, topics):
+    ones, others = leaning_pairs(np.random.default_rng(6), 4000, mean_cosine, topics)
+    forest = ProjectionForest.sized_for(1_000_000, 256, 0.9, 0.995)
+    assert forest.depth == 14
+    forest.grow(ones[:2000], 0.9, 0.995)
+    (rows, leaves), (other_rows, other_leaves) = map(forest.leaves, (ones[2000:], others[2000:]))
+    met = np.unique(rows[np.isin(leaves ^ rows, other_leaves ^ other_rows)])
+    assert len(met) >= 0.99 * 2000
+
+
 def test_screening_loses_no_pair_barely_above_the_threshold(spark):
     random = np.random.default_rng(4)
     # Heavy tails give vectors with one large component, whose others are rounded coarsely.
