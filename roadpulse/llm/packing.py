@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.batches import annotate, column, text_bytes
+from roadpulse.llm.jaccard import jaccard_components
 from roadpulse.llm.texts import Texts, hash_ranges
+from roadpulse.operators.joins import join_by_size
 from roadpulse.storage.scratch import materialize
 
 SHARD_PIECES = 4096
@@ -80,6 +82,22 @@ def with_word_counts(docs: DataFrame) -> DataFrame:
     return annotate(docs, [text_bytes()], "n_tokens BIGINT, cluster STRING", lambda: _count_words)
 
 
+def count_and_cluster(docs: DataFrame) -> DataFrame:
+    """Per row: `doc_id`, `source`, its words as `n_tokens`, and a `cluster` of near copies.
+
+    The clusters are those of `jaccard_components`. A row goes by a hash of its id and text, so that
+    copies without an id are found too, and different texts under one id do not conflict.
+    """
+    keyed = docs.selectExpr("doc_id", "source", "text", "xxhash64(doc_id, text) AS key")
+    groups = jaccard_components(keyed.selectExpr("key AS doc_id", "text"))
+    copies = groups.where("component_id != doc_id").groupBy(F.col("doc_id").alias("key"))
+    copies = materialize(copies.agg(F.min("component_id").alias("component_id")), "copies")
+    counted = with_word_counts(keyed).select("doc_id", "source", "n_tokens", "key")
+    return join_by_size(counted, copies, ["key"], "left").selectExpr(
+        "doc_id", "source", "n_tokens", "nvl(component_id, key) AS cluster"
+    )
+
+
 @dataclass
 class _Bin:
     """One bit per source and per cluster that the bin holds."""

@@ -11,7 +11,7 @@ from roadpulse.llm.embedding_dedup import embedding_components
 from roadpulse.llm.jaccard import jaccard_components
 from roadpulse.llm.language_id import identify_languages, train_language_model
 from roadpulse.llm.line_dedup import remove_repeated_lines
-from roadpulse.llm.packing import pack_documents, with_word_counts
+from roadpulse.llm.packing import count_and_cluster, pack_documents
 from roadpulse.llm.pii import scan_pii, train_pii_model
 from roadpulse.llm.pii_examples import bootstrap_annotations
 from roadpulse.llm.pii_patterns import PATTERN_KINDS
@@ -28,8 +28,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 1,024 words that repeat no source and hold no copies."""
-    return pack_documents(with_word_counts(read_table(spark, data_dir)))
+    """Pack the documents into sequences of 1,024 words that repeat no source and hold no copies.
+
+    Copies are linked by a Jaccard similarity of 0.8 or more between their five-word shingles.
+    """
+    return pack_documents(count_and_cluster(read_table(spark, data_dir)))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
