@@ -37,24 +37,26 @@ def judge_quality(
     The perplexity is taken per byte, which shows garbled text and boilerplate, and per word, which
     shows words padded with predictable clutter. For each, a language's band reaches `fence`
     interquartile ranges beyond the quartiles of the logs among its documents that pass the base
-    rules, and further for short texts, whose perplexity is less certain. A language with fewer than
-    `min_documents` such documents has no bands. A document is `kept` if it passes the base rules
-    and is outside neither band; the edges count as inside. Null texts fail as empty ones do,
-    repeated rows get equal verdicts, and only `doc_id`, `text` and `lang` are read.
+    rules, and further for short texts, whose perplexity is less certain. A document is `kept` if it
+    passes the base rules and is outside neither band; the edges count as inside. Null texts fail as
+    empty ones do, repeated rows get equal verdicts, and only `doc_id`, `text` and `lang` are read.
+
+    A language with fewer than `min_documents` documents that pass the base rules is judged in the
+    same way by models and bands pooled over all documents, which takes a second pass. Sound text
+    unlike the rest of the corpus fails there too, so `judged_by` tells `language` from `pooled`.
+    It is null where the base rules alone decide: no document of the language passes them, or fewer
+    than `min_documents` of the whole table do.
     """
     texts = docs.selectExpr("doc_id", "string(text) AS text", "nvl(string(lang), '') AS language")
-    half = F.pmod(F.xxhash64("text"), F.lit(2))
-    models = train_models(texts.withColumn("model", F.xxhash64("language", half)), order)
-    crossed = texts.withColumn("model", F.xxhash64("language", 1 - half))
-    scored = with_perplexity(crossed, models, more_fields=_COUNT_FIELDS, measure=_count)
-    measures = scored.selectExpr(
-        "* EXCEPT (text, model, perplexity)",
-        f"{_FAILS_BASE} AS base_failed",
-        "ln(perplexity) AS byte_log",
-        "ln(perplexity) * (nvl(octet_length(text), 0) + 1) / (n_words + 1) AS word_log",
-    )
-    measures = materialize(measures, "quality")
-    quartiles = materialize(_quartiles(measures, min_documents), "quartiles")
+    judged = _against_peers(texts.withColumn("peers", F.col("language")), order, min_documents)
+    judged = judged.selectExpr("*", "nvl2(quartiles, 'language', NULL) AS judged_by")
+    unjudged = judged.where("judged_by IS NULL AND NOT base_failed")
+    rare = materialize(unjudged.select("language").distinct(), "rare-languages")
+    if not rare.isEmpty():
+        pooled = _against_peers(texts.withColumn("peers", F.lit("")), order, min_documents)
+        pooled = pooled.selectExpr("*", "nvl2(quartiles, 'pooled', NULL) AS judged_by")
+        common = join_by_size(judged, rare, ["language"], "left_anti")
+        judged = common.unionByName(join_by_size(pooled, rare, ["language"], "left_semi"))
     verdict, reported = ["NOT base_failed"], []
     for unit, spread in _CHANCE_SPREADS.items():
         first, median, third = (f"quartiles['{unit}'][{k}]" for k in range(3))
@@ -64,9 +66,8 @@ def judge_quality(
         verdict.append(f"nvl({unit}_log BETWEEN {low} AND {high}, true)")
         logs = {"": f"{unit}_log", "min_": low, "max_": high}
         reported += [f"exp({log}) AS {edge}{unit}_perplexity" for edge, log in logs.items()]
-    return join_by_size(measures, quartiles, ["language"], "left").selectExpr(
-        "doc_id", *_COUNTS, "base_failed", f"{' AND '.join(verdict)} AS kept", *reported
-    )
+    kept = f"{' AND '.join(verdict)} AS kept"
+    return judged.selectExpr("doc_id", *_COUNTS, "base_failed", kept, *reported, "judged_by")
 
 
 def with_base_rules(docs: DataFrame) -> DataFrame:
@@ -81,21 +82,38 @@ def with_base_rules(docs: DataFrame) -> DataFrame:
     return counted.withColumn("base_failed", F.expr(_FAILS_BASE))
 
 
+def _against_peers(texts: DataFrame, order: int, min_documents: int) -> DataFrame:
+    """Each row's counts, and its log perplexities and their `quartiles` among equal `peers`."""
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    models = train_models(texts.withColumn("model", F.xxhash64("peers", half)), order)
+    crossed = texts.withColumn("model", F.xxhash64("peers", 1 - half))
+    scored = with_perplexity(crossed, models, more_fields=_COUNT_FIELDS, measure=_count)
+    measures = scored.selectExpr(
+        "* EXCEPT (text, model, perplexity)",
+        f"{_FAILS_BASE} AS base_failed",
+        "ln(perplexity) AS byte_log",
+        "ln(perplexity) * (nvl(octet_length(text), 0) + 1) / (n_words + 1) AS word_log",
+    )
+    measures = materialize(measures, "quality")
+    quartiles = materialize(_quartiles(measures, min_documents), "quartiles")
+    return join_by_size(measures, quartiles, ["peers"], "left")
+
+
 def _quartiles(measures: DataFrame, min_documents: int) -> DataFrame:
-    """Per language, by unit. They come from histograms, so no task sees a language's documents."""
+    """Per group of peers, by unit. They come from histograms, so no task sees a whole group."""
     levels = ", ".join(f"'{unit}', round({unit}_log, 3)" for unit in _CHANCE_SPREADS)
     return (
         measures.where("NOT base_failed")
-        .selectExpr("language", f"stack({len(_CHANCE_SPREADS)}, {levels}) AS (unit, level)")
-        .groupBy("language", "unit", "level")
+        .selectExpr("peers", f"stack({len(_CHANCE_SPREADS)}, {levels}) AS (unit, level)")
+        .groupBy("peers", "unit", "level")
         .count()
-        .groupBy("language", "unit")
+        .groupBy("peers", "unit")
         .agg(
             F.expr("percentile(level, array(0.25, 0.5, 0.75), count) AS values"),
             F.sum("count").alias("documents"),
         )
         .where(f"documents >= {min_documents}")
-        .groupBy("language")
+        .groupBy("peers")
         .agg(F.expr("map_from_entries(collect_list(struct(unit, values))) AS quartiles"))
     )
 

@@ -68,11 +68,26 @@ def test_each_language_rejects_on_both_sides_of_its_own_band(spark):
 
     *rows, repeated = by_id(judge_quality(docs.union(docs.where("lang = 'rare'"))))
     assert_base_counts(rows, texts)
-    assert [row["kept"] for row in rows] == [True] * 300 + [False] * (len(texts) - 301) + [True]
+    assert [row["kept"] for row in rows] == [True] * 300 + [False] * (len(texts) - 300)
     assert all(row["byte_perplexity"] > row["max_byte_perplexity"] for row in rows[300:303])
     assert all(row["byte_perplexity"] < row["min_byte_perplexity"] for row in rows[303:311])
     assert repeated == rows[-1]
-    assert repeated["max_word_perplexity"] is None
+    assert repeated["byte_perplexity"] > repeated["max_byte_perplexity"]
+
+
+def test_rare_languages_are_judged_by_the_pooled_band(spark):
+    random = Random(4)
+    # The prose and the garbled text are made up for the test.
+    texts = [prose(random, 100) for _ in range(62)]
+    texts.append(" ".join("".join(random.choices(string.ascii_lowercase, k=6)) for _ in range(100)))
+    rows = by_id(judge_quality(documents(spark, texts, ["north"] * 60 + ["nroth"] * 3)))
+    assert [row["kept"] for row in rows[60:]] == [True, True, False]
+    assert [row["judged_by"] for row in rows] == ["language"] * 60 + ["pooled"] * 3
+
+
+def test_a_table_too_small_for_any_band_is_marked_as_unjudged(spark):
+    [row] = by_id(judge_quality(documents(spark, [prose(Random(5), 100)])))
+    assert (row["kept"], row["judged_by"], row["max_word_perplexity"]) == (True, None, None)
 
 
 def test_an_empty_table_has_no_verdicts(spark):
