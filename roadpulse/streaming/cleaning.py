@@ -1,11 +1,17 @@
 """A clean report table fed from a stream in order of arrival."""
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from roadpulse.functions.measures import named
-from roadpulse.functions.road import IS_COMPLETE
-from roadpulse.operators.event_time import EVENT_TIME
+from roadpulse.functions.road import IS_COMPLETE, bucket
+from roadpulse.operators.event_time import EVENT_TIME, watermark_ms
 from roadpulse.rules import HOUR_S
 from roadpulse.schemas import REPORT_FIELDS
 from roadpulse.sources.feeds import feed_rows
@@ -15,30 +21,44 @@ from roadpulse.streaming.runs import StreamRun
 CLEAN_REPORTS = "reports"
 QUARANTINE = "quarantine"
 
-# A random number that all tasks of a micro-batch share, since Spark runs a subquery once per plan.
-_BATCH_MARK = "(SELECT xxhash64(reflect('java.util.UUID', 'randomUUID')) FROM range(0, 1, 1, 1))"
+# The reports made in one period are spread over this many state entries.
+STATE_SHARDS = 32
+_PERIOD_S = 900
+
+_CLEAN_COLUMNS = (*REPORT_FIELDS, "first_received")
+_MAX_UNMERGED_ROWS = 200_000
+
+# Each row that leaves a stateful function is costly, so the new reports leave it packed too.
+_PACKED = "reports BINARY"
+_PACK_ROWS = 2_000
 
 
 def start_deduplication(
-    feed: DataFrame, run: StreamRun, max_delay_s: int = HOUR_S
+    feed: DataFrame, run: StreamRun, max_delay_s: int = HOUR_S, state_shards: int = STATE_SHARDS
 ) -> list[StreamingQuery]:
     """Append each distinct report to the table `reports` as soon as its first copy arrives.
 
     Rows with nulls, and reports that are over `max_delay_s` late or dated after their arrival, go
-    to the table `quarantine` with a `reason`. A report is forgotten once a copy would be too late.
+    to the table `quarantine` with a `reason`.
 
-    `dropDuplicates` would keep an arbitrary copy from a micro-batch, not the earliest. So copies
-    are aggregated, and a report is passed on while all its copies come from one micro-batch.
+    The state store's work goes by its number of entries, so the reports of each quarter hour are
+    packed into `state_shards` entries. An entry is forgotten once a copy of any of its reports
+    would be too late. Choose enough shards to keep entries under a million reports and all cores
+    busy; their number must stay the same for the life of a checkpoint.
     """
     admitted = arrived_within(max_delay_s)
+    copies = with_clock(feed, admitted, max_delay_s).selectExpr(
+        EVENT_TIME, *REPORT_FIELDS, "received AS first_received"
+    )
+    shard = f"pmod(xxhash64({', '.join(REPORT_FIELDS)}), {state_shards})"
     first_copies = (
-        with_clock(feed, admitted, max_delay_s)
-        .selectExpr("*", f"{_BATCH_MARK} AS batch_mark")
-        .groupBy(EVENT_TIME, *REPORT_FIELDS)
-        .agg(*named(first_received="min(received)", is_new="min(batch_mark) = max(batch_mark)"))
-        .where("is_new")
-        .select(*REPORT_FIELDS, "first_received")
+        copies.selectExpr("*", f"{bucket('time', _PERIOD_S)} * {state_shards} + {shard} AS entry")
+        .groupBy("entry")
+        .applyInPandasWithState(
+            _pass_first_copies, _PACKED, _PACKED, "append", GroupStateTimeout.EventTimeTimeout
+        )
     )
+    clean = copies.drop(EVENT_TIME).schema
     refused = (
         feed_rows(feed)
         .where(f"NOT ({IS_COMPLETE} AND {admitted})")
@@ -50,6 +70,57 @@ def start_deduplication(
         )
     )
     return [
-        run.append_batches(first_copies, CLEAN_REPORTS, lambda batch, _: batch, mode="update"),
+        run.append_batches(first_copies, CLEAN_REPORTS, lambda batch, _: _as_rows(batch, clean)),
         run.append(refused, QUARANTINE),
     ]
+
+
+def _pass_first_copies(
+    _entry: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Give the earliest copy of each report that is new to a state entry, and remember it."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    parts = [pa.ipc.open_stream(state.get[0]).read_all()] if state.exists else []
+    for chunk in chunks:
+        # Merging whenever the rows have doubled keeps a flood of copies out of memory.
+        if parts and sum(map(len, parts)) > 2 * len(parts[0]) + _MAX_UNMERGED_ROWS:
+            parts = [_earliest_copies(parts)]
+        parts.append(pa.table({name: chunk[name].to_numpy() for name in _CLEAN_COLUMNS}))
+    reports = _earliest_copies(parts)
+    new = reports.drop_null()
+    if len(new):
+        state.update((_pack(reports.select(REPORT_FIELDS)),))
+        starts = range(0, len(new), _PACK_ROWS)
+        yield pd.DataFrame({"reports": [_pack(new.slice(at, _PACK_ROWS)) for at in starts]})
+    newest = watermark_ms(pc.max(reports["time"]).as_py())
+    state.setTimeoutTimestamp(max(newest, state.getCurrentWatermarkMs()))
+
+
+def _earliest_copies(parts: list[pa.Table]) -> pa.Table:
+    """One row per report. Its `first_received` is null if it is in a part without that column."""
+    earliest = ("first_received", "min", pc.ScalarAggregateOptions(skip_nulls=False))
+    return (
+        pa.concat_tables(parts, promote_options="default")
+        .group_by(list(REPORT_FIELDS), use_threads=False)
+        .aggregate([earliest])
+        .rename_columns({"first_received_min": "first_received"})
+    )
+
+
+def _pack(reports: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, reports.schema, options=options) as writer:
+        writer.write_table(reports)
+    return sink.getvalue().to_pybytes()
+
+
+def _as_rows(packed: DataFrame, schema: StructType) -> DataFrame:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for reports in batch["reports"]:
+                yield from pa.ipc.open_stream(reports.as_py())
+
+    return packed.mapInArrow(unpack, schema)

@@ -265,6 +265,40 @@ def test_deduplication_passes_first_copies_on_and_quarantines_the_rest(live):
     assert job.state_rows == 1
 
 
+def test_deduplication_needs_no_state_entry_per_report(live, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    job = live(cleaning.start_deduplication)
+    job.deliver([report(vid % 60, vid, received=at) for vid in range(1000) for at in (90, 60)])
+    assert job.state_rows <= 32
+
+    job.deliver_with_crash([report(vid % 60, vid, received=3600) for vid in range(500, 2000)])
+    assert job.state_rows <= 32
+    expected = [(vid, 60 if vid < 1000 else 3600) for vid in range(2000)]
+    assert job.table(cleaning.CLEAN_REPORTS, "vid", "first_received") == expected
+
+    job.close()
+    assert job.state_rows == 0
+
+
+def test_deduplication_keeps_an_entry_until_its_newest_report_is_too_old(live):
+    job = live(partial(cleaning.start_deduplication, state_shards=1))
+    job.deliver([report(0), report(59), report(3659)])
+    job.deliver([report(59, received=3659)])
+    assert job.state_rows == 2
+    job.deliver([report(59, received=3659), report(3661)])
+    assert job.table(cleaning.CLEAN_REPORTS, "time") == [(0,), (59,), (3659,), (3661,)]
+    assert job.state_rows == 1
+
+
+def test_deduplication_tells_long_ids_apart_in_a_flood_of_copies(live):
+    job, vid = live(partial(cleaning.start_deduplication, state_shards=1)), 2**62
+    job.deliver([report(-5, vid)])
+    flood = [report(-5, vid + n, received=at) for n in (0, 1) for at in (9, 8)] * 60_000
+    job.deliver([report(-5, vid + 1, received=7), *flood, report(-5, vid + 2, received=9)])
+    expected = [(vid, -5), (vid + 1, 7), (vid + 2, 9)]
+    assert job.table(cleaning.CLEAN_REPORTS, "vid", "first_received") == expected
+
+
 def test_deduplication_does_not_rely_on_the_wall_clock(live, monkeypatch):
     job = live(cleaning.start_deduplication)
     job.put([report(0, received=2)])
