@@ -13,7 +13,7 @@ from roadpulse.detectors.average_speed import avg_speed_fines
 from roadpulse.functions.measures import count_rows, named
 from roadpulse.functions.road import HEADING, bucket, difference
 from roadpulse.operators.forest import find_roots
-from roadpulse.operators.joins import join_by_size
+from roadpulse.operators.joins import join_by_size, mark_possible_matches
 from roadpulse.operators.sessions import sessionize
 from roadpulse.rules import (
     MAX_METRES_PER_SECOND,
@@ -36,6 +36,7 @@ _IRREGULAR_STEPS = {29: 100, 30: 300, 31: 100, 59: 400, 60: 600, 61: 400, 90: 90
 _SECTION_M = 500_000
 
 _SIGHTING = (*VEHICLE_ON_ROAD, "time", "pos")
+_ACCOMPANIED = "_accompanied"
 
 
 def shared_ids(reports: DataFrame, min_conflicts: int = 3) -> DataFrame:
@@ -51,7 +52,9 @@ def shared_ids(reports: DataFrame, min_conflicts: int = 3) -> DataFrame:
         f" OR {difference('max(pos)', 'min(pos)')} > {reach}"
     )
     conflicts = (
-        reports.groupBy("vid", *named(interval_no=bucket("time", REPORT_INTERVAL_S)))
+        _with_company(reports)
+        .where(_ACCOMPANIED)
+        .groupBy("vid", *named(interval_no=bucket("time", REPORT_INTERVAL_S)))
         .agg(*named(began="min(time)", conflict=conflict))
         .where("conflict")
         .selectExpr("vid", "began AS time")
@@ -93,6 +96,36 @@ def tracked_avg_speed_fines(reports: DataFrame) -> DataFrame:
     return avg_speed_fines(vehicles).select("time1", "time2", "vid.*", "xway", "dir", "avg_spd")
 
 
+def _with_company(reports: DataFrame) -> DataFrame:
+    """Add a flag, unless it is there, that is false only for an id's sole report in a half minute.
+
+    Such a report has neither a conflict nor a copy, and most are such, so they need no shuffle. The
+    half minutes of an id are tallied as bits, 64 to a row. Those seen an even number of times have
+    two reports or more, and if that accounts for all of a row's reports, the others have one.
+    """
+    if _ACCOMPANIED in reports.columns:
+        return reports
+    interval_no = f"nvl({bucket('time', REPORT_INTERVAL_S)}, 0) AS interval_no"
+    timed = reports.selectExpr("*", interval_no)
+    bit = "shiftleft(1L, int(interval_no & 63))"
+    busy = (
+        timed.groupBy("vid", *named(first_no="interval_no & -64"))
+        .agg(*named(n="count(*)", seen=f"bit_or({bit})", even=f"bit_or({bit}) ^ bit_xor({bit})"))
+        .where("n > bit_count(seen)")
+        .selectExpr(
+            "vid", "first_no", "if(n = bit_count(seen) + bit_count(even), even, seen) AS bits"
+        )
+    )
+    intervals = (
+        materialize(busy, "busy-intervals")
+        .selectExpr("*", "explode(sequence(0, 63)) AS place")
+        .where("getbit(bits, place) = 1")
+        .selectExpr("vid", "first_no + place AS interval_no")
+    )
+    marked = mark_possible_matches(timed, intervals, ["vid", "interval_no"], _ACCOMPANIED)
+    return marked.drop("interval_no")
+
+
 def _part_by_sharing(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The reports of ids that one vehicle has, in track 0, and a stored copy of the others."""
     shared = materialize(shared_ids(reports).select("vid"), "shared-ids")

@@ -8,24 +8,29 @@ from pyspark.sql import functions as F
 from roadpulse.analytics.tracks import with_vehicles
 from roadpulse.detectors.accidents import accident_alerts
 from roadpulse.detectors.average_speed import avg_speed_fines
-from roadpulse.functions.measures import named, total
+from roadpulse.functions.measures import Measures, count_rows, named
 from roadpulse.functions.road import bucket, difference, is_speeding
-from roadpulse.operators.joins import join_shuffled
+from roadpulse.operators.joins import join_by_size
 from roadpulse.operators.ordered import with_predecessor
-from roadpulse.operators.sessions import sessionize
+from roadpulse.operators.sessions import merge_sessions, sessionize
 from roadpulse.rules import (
     EXIT_LANE,
+    HOUR_S,
     MAX_SILENCE_S,
     MAX_SPEED_MPH,
     REPORT_INTERVAL_S,
-    SLOT_S,
     SPEED_LIMIT_MPH,
 )
-from roadpulse.schemas import SEGMENT, VEHICLE_ON_ROAD
+from roadpulse.schemas import CARRIAGEWAY, SEGMENT, VEHICLE_ON_ROAD
 from roadpulse.storage.scratch import materialize
 
 HABITS = ("weaving", "braking", "rushing", "crawling")
 _ALERTS = ("speed_fines", "avg_speed_fines", "accident_alerts")
+_COUNTS = ("reports", *_ALERTS, *HABITS)
+
+# The steps that handle every report hold the vehicle in plain columns, which take less room.
+_VEHICLE = ("vid", "shared", "track_id")
+_VEHICLE_ON_ROAD = (*_VEHICLE, *CARRIAGEWAY)
 
 _PERIOD_S = 900
 _HARD_DROP_MPH = 15
@@ -51,15 +56,20 @@ def score_trips(reports: DataFrame) -> DataFrame:
     Each track of a `shared` id is a vehicle of its own, told apart by `track_id`.
     """
     vehicles = with_vehicles(reports, reused=True)
+    flat = vehicles.selectExpr("vid.*", "* EXCEPT (vid)")
     sources = [
-        _moves(vehicles),
-        _passages(vehicles),
+        _nested(_passages(flat)),
         avg_speed_fines(vehicles).selectExpr("*", "time2 AS time", "true AS avg_speed_fines"),
         accident_alerts(vehicles).selectExpr("*", "time2 AS time", "true AS accident_alerts"),
     ]
     events = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
-    counts = {name: total(f"if({name}, 1L, 0L)") for name in ("reports", *_ALERTS, *HABITS)}
-    trips = materialize(sessionize(events, VEHICLE_ON_ROAD, MAX_SILENCE_S, counts), "trips")
+    moves = _moves(flat)
+    # The moves are totalled in the buckets that sorted them, so only pieces of trips travel on.
+    driven = sessionize(moves, [*_VEHICLE_ON_ROAD, "bucket"], MAX_SILENCE_S, _counts(moves))
+    noticed = sessionize(events, VEHICLE_ON_ROAD, MAX_SILENCE_S, _counts(events))
+    pieces = _nested(driven).unionByName(noticed, allowMissingColumns=True).fillna(0, _COUNTS)
+    trips = merge_sessions(pieces, VEHICLE_ON_ROAD, MAX_SILENCE_S, _counts(pieces))
+    trips = materialize(trips, "trips")
 
     trips = trips.selectExpr("*", "speed_fines > 0 AS speeder")
     averages = ", ".join(f"sum({habit}) / sum(reports) AS {habit}" for habit in HABITS)
@@ -78,6 +88,15 @@ def score_trips(reports: DataFrame) -> DataFrame:
     )
 
 
+def _nested(rows: DataFrame) -> DataFrame:
+    fields = ", ".join(_VEHICLE)
+    return rows.selectExpr(f"struct({fields}) AS vid", f"* EXCEPT ({fields})")
+
+
+def _counts(rows: DataFrame) -> Measures:
+    return {name: count_rows(name) for name in _COUNTS if name in rows.columns}
+
+
 def _is_judged(prefix: str = "") -> str:
     """Ramps and the shoulder are slow by design, and impossible speeds are sensor faults."""
     in_travel_lane = f"{prefix}lane BETWEEN 1 AND {EXIT_LANE - 1}"
@@ -89,9 +108,11 @@ def _moves(vehicles: DataFrame) -> DataFrame:
     step = f"{difference('time', 'previous.time')} BETWEEN 1 AND {_LONGEST_STEP_S}"
     is_move = f"{step} AND {_is_judged()} AND {_is_judged('previous.')}"
     drop = difference(f"least(previous.spd, {SPEED_LIMIT_MPH})", "spd")
-    states = vehicles.select(*VEHICLE_ON_ROAD, "time", "report_id", "spd", "lane")
-    return with_predecessor(states, VEHICLE_ON_ROAD, "report_id", SLOT_S).selectExpr(
-        *(*VEHICLE_ON_ROAD, "time", "true AS reports", f"{is_speeding()} AS speed_fines"),
+    states = vehicles.select(*_VEHICLE_ON_ROAD, "time", "report_id", "spd", "lane")
+    steps = with_predecessor(states, _VEHICLE_ON_ROAD, "report_id", HOUR_S, reach_s=_LONGEST_STEP_S)
+    return steps.selectExpr(
+        *(*_VEHICLE_ON_ROAD, "bucket", "time", "true AS reports"),
+        f"{is_speeding()} AS speed_fines",
         f"{is_move} AND lane <> previous.lane AS weaving",
         f"{is_move} AND {drop} >= {_HARD_DROP_MPH} AS braking",
     )
@@ -101,16 +122,17 @@ def _passages(vehicles: DataFrame) -> DataFrame:
     """The passages of a segment that were far faster or slower than those of the other vehicles."""
     passages = (
         vehicles.where(_is_judged())
-        .groupBy("vid", *SEGMENT, *named(period=bucket("time", _PERIOD_S)))
+        .groupBy(*_VEHICLE, *SEGMENT, *named(period=bucket("time", _PERIOD_S)))
         .agg(*named(time="min(time)", mph="sum(spd) div count(*)"))
     )
+    passages = materialize(passages, "passages")
     cell = [*SEGMENT, "period"]
     traffic = passages.groupBy(*cell).agg(*named(n="count(*)", all_mph="sum(mph)")).where("n > 1")
     others = "try_divide(all_mph - mph, n - 1)"
     return (
-        join_shuffled(passages, traffic, cell)
+        join_by_size(passages, materialize(traffic, "traffic"), cell)
         .selectExpr(
-            *(*VEHICLE_ON_ROAD, "time"),
+            *(*_VEHICLE_ON_ROAD, "time"),
             f"{others} < {_QUEUE_MPH} AND mph >= {others} + {_RUSH_MARGIN_MPH} AS rushing",
             f"{others} >= {_FREE_FLOW_MPH} AND mph < {_CRAWL_MPH} AS crawling",
         )

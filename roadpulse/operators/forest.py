@@ -1,24 +1,27 @@
 """Follow parent links to their roots, however long the chains are."""
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from roadpulse.operators.joins import join_shuffled
+from roadpulse.operators.joins import join_shuffled, mark_possible_matches
 from roadpulse.storage.scratch import materialize
 
 # Every step doubles the length covered, so only a cycle can outlast this many.
 _MAX_STEPS = 48
 
+# Nodes that a task holds at once. The denser the nodes, the more lie between one and its parent.
+_CHUNK_ROWS = 500_000
+
 
 def find_roots(nodes: DataFrame, locality: Sequence[str]) -> DataFrame:
     """Add `root` and `depth` to rows with a unique `node` id and a `parent` id, null for a root.
 
     Every parent must be among the nodes. Sorting by the `locality` columns should bring a node near
-    its parent: links within one Arrow batch are then followed in memory, and only the rest need
+    its parent: links within one chunk of a task are then followed in memory, and only the rest need
     joins. Each join doubles the distance that a node has covered, and finished nodes drop out.
     """
     links = nodes.selectExpr(
@@ -28,7 +31,8 @@ def find_roots(nodes: DataFrame, locality: Sequence[str]) -> DataFrame:
         "parent IS NULL AS _done",
     )
     ranged = links.repartitionByRange(*locality).sortWithinPartitions(*locality)
-    latest = materialize(ranged.mapInPandas(_follow_within_batches, links.schema), "roots")
+    follow = partial(_follow_within_chunks, chunk_rows=_CHUNK_ROWS)
+    latest = materialize(ranged.mapInPandas(follow, links.schema), "roots")
     finished = []
     for _ in range(_MAX_STEPS):
         everything = reduce(DataFrame.unionByName, finished, latest)
@@ -43,7 +47,8 @@ def find_roots(nodes: DataFrame, locality: Sequence[str]) -> DataFrame:
 def _jump(unfinished: DataFrame, everything: DataFrame) -> DataFrame:
     """Move each node on to wherever its current ancestor has got to."""
     ancestors = everything.selectExpr("node AS root", "struct(root, depth, _done) AS _onward")
-    return join_shuffled(unfinished, ancestors, ["root"]).selectExpr(
+    wanted = mark_possible_matches(ancestors, unfinished, ["root"], "_wanted").where("_wanted")
+    return join_shuffled(unfinished, wanted.drop("_wanted"), ["root"]).selectExpr(
         "* EXCEPT (root, depth, _done, _onward)",
         "_onward.root AS root",
         "depth + _onward.depth AS depth",
@@ -51,8 +56,10 @@ def _jump(unfinished: DataFrame, everything: DataFrame) -> DataFrame:
     )
 
 
-def _follow_within_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+def _follow_within_chunks(
+    batches: Iterator[pd.DataFrame], chunk_rows: int
+) -> Iterator[pd.DataFrame]:
+    for batch in _in_chunks(batches, chunk_rows):
         ids = pd.Index(batch["node"])
         root, depth, done = (batch[name].to_numpy(copy=True) for name in ("root", "depth", "_done"))
         for _ in range(_MAX_STEPS):
@@ -66,3 +73,15 @@ def _follow_within_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataF
         else:
             raise ValueError("the parent links hold a cycle")
         yield batch.assign(root=root, depth=depth, _done=done)
+
+
+def _in_chunks(batches: Iterator[pd.DataFrame], chunk_rows: int) -> Iterator[pd.DataFrame]:
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= chunk_rows:
+            yield pd.concat(held, ignore_index=True)
+            held, rows = [], 0
+    if held:
+        yield pd.concat(held, ignore_index=True)

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from roadpulse.functions.measures import highest, named
 from roadpulse.functions.road import bucket
 from roadpulse.operators.ordered import with_running
+from roadpulse.storage.scratch import materialize
 
 MAX_BROADCAST_BYTES_SETTING = "spark.roadpulse.maxBroadcastBytes"
 _DEFAULT_MAX_BROADCAST_BYTES = 24 << 20
@@ -16,6 +17,10 @@ _DEFAULT_MAX_BROADCAST_BYTES = 24 << 20
 # Most intervals that a row is tested against in one step of a broadcast as-of join.
 _FAN_OUT = 32
 
+# With three bits to a key, this many keys to a 64-bit word let about 1% of other keys pass.
+_KEYS_PER_WORD = 4
+_WORD_ROW_BYTES = 24
+
 
 def join_by_size(
     rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -48,6 +53,28 @@ def join_shuffled(
     return left.join(right.hint("merge"), [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def mark_possible_matches(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], mark: str
+) -> DataFrame:
+    """Add the flag `mark`: true for every row whose `keys` are in `side`, and for a few others.
+
+    `rows` is never shuffled. The keys of `side` are folded into a Bloom filter that always fits a
+    broadcast, so very many keys only let more rows pass. `side` is read twice. The keys must have
+    the same types in both tables, and null matches null.
+    """
+    most = _max_broadcast_bytes(side) // _WORD_ROW_BYTES
+    words = max(min(side.count() // _KEYS_PER_WORD, most), 1)
+    code = f"xxhash64({', '.join(keys)})"
+    word = f"shiftrightunsigned({code}, 18) % {words} AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({code}, {at}) & 63))" for at in (0, 6, 12))
+    bloom = materialize(side.groupBy(F.expr(word)).agg(*named(_set=f"bit_or({bits})")), "bloom")
+    return (
+        rows.selectExpr("*", word)
+        .join(F.broadcast(bloom), "_word", "left")
+        .selectExpr(*rows.columns, f"(({bits}) & ~nvl(_set, 0L)) = 0 AS {mark}")
+    )
+
+
 def join_spans(rows: DataFrame, spans: DataFrame, keys: Sequence[str], bucket_s: int) -> DataFrame:
     """Pair each row with the spans of its key that have `span_start <= time <= span_end`.
 

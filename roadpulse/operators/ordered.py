@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from roadpulse.functions.measures import Measures, combined, count_rows
-from roadpulse.functions.road import bucket
+from roadpulse.functions.road import bucket, difference
 from roadpulse.storage.scratch import materialize
 
 # A group is crowded if it has more rows than this setting allows. If that is unset, it is crowded
@@ -32,13 +32,23 @@ _SKETCH_ACCURACY = 10_000
 
 
 def with_predecessor(
-    rows: DataFrame, keys: Sequence[str], tie_break: str, bucket_s: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    tie_break: str,
+    bucket_s: int,
+    *,
+    reach_s: int | None = None,
 ) -> DataFrame:
     """Add the struct `previous`: the row before in its group by `time` and `tie_break`, or null.
 
     Rows are sorted within buckets of `bucket_s` seconds, and only each bucket's first and last row
     meet the rest of their group. That takes one scan and no count, however crowded a key is.
+
+    With `reach_s`, at most `bucket_s`, a row that lies further back is no predecessor. Then one
+    shuffle is enough, and the result stays partitioned by `keys` and the added column `bucket`.
     """
+    if reach_s is not None:
+        return _with_near_predecessor(rows, keys, tie_break, bucket_s, reach_s)
     row = f"struct({', '.join(name for name in rows.columns if name not in keys)}) AS _row"
     within = _window([*keys, "_bucket"], ["_row.time", f"_row.{tie_break}"])
     linked = (
@@ -157,6 +167,26 @@ def values_at_places(rows: DataFrame, order: Sequence[str], places: Sequence[int
     return [found[n] for n in range(len(places))]
 
 
+def _with_near_predecessor(
+    rows: DataFrame, keys: Sequence[str], tie_break: str, bucket_s: int, reach_s: int
+) -> DataFrame:
+    """The rows of a bucket's last `reach_s` seconds also go to the next bucket, as its lead-in."""
+    if not 0 <= reach_s <= bucket_s:
+        raise ValueError("the reach must lie between zero and the length of a bucket")
+    own, reached = bucket("time", bucket_s), bucket(f"bigint(time) + {reach_s}", bucket_s)
+    row = f"struct({', '.join(name for name in rows.columns if name not in keys)})"
+    within = _window([*keys, "bucket"], ["time", tie_break])
+    is_near = f"{difference('time', '_before.time')} <= {reach_s}"
+    buckets = f"if({own} < {reached}, array({own}, {reached}), array({own}))"
+    return (
+        rows.selectExpr("*", f"explode({buckets}) AS bucket")
+        .repartition(*keys, "bucket")
+        .selectExpr("*", f"lag({row}) OVER ({within}) AS _before")
+        .where(f"bucket <=> {own}")
+        .selectExpr(*rows.columns, "bucket", f"if({is_near}, _before, NULL) AS previous")
+    )
+
+
 def _scan(
     rows: DataFrame,
     keys: Sequence[str],

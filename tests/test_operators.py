@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from roadpulse.functions.measures import count_rows, highest, lowest, named, total
 from roadpulse.operators.forest import find_roots
-from roadpulse.operators.joins import join_as_of, join_spans
+from roadpulse.operators.joins import join_as_of, join_spans, mark_possible_matches
 from roadpulse.operators.ordered import (
     values_at_places,
     with_predecessor,
@@ -21,7 +21,7 @@ from roadpulse.operators.periods import events_near, overlap_counts, period_tota
 from roadpulse.operators.regions import summarize_regions
 from roadpulse.operators.sessions import merge_sessions, sessionize
 from roadpulse.operators.summaries import exact_percentiles, threshold_counts, with_subtotals
-from tests.support import frame, rows_of
+from tests.support import INT_MAX, INT_MIN, frame, rows_of
 
 EVENTS = "key INT, time INT, value INT"
 
@@ -85,6 +85,20 @@ class TestOrderedGroups:
         found = rows_of(result, "key", "time", "value", "previous.*")
         assert sorted(found, key=str) == sorted(expected, key=str)
 
+    @pytest.mark.parametrize(("bucket_s", "reach_s"), [(1, 0), (1, 1), (7, 3), (7, 7), (1000, 2)])
+    def test_predecessors_within_a_reach(self, spark, bucket_s, reach_s):
+        events = lopsided_events() + [(0, 0, 0)] * 5
+        events += [(0, time, 0) for time in (INT_MIN, INT_MIN + 1, INT_MAX - 1, INT_MAX)]
+        rows = frame(spark, events, EVENTS)
+        result = with_predecessor(rows, ["key"], "value", bucket_s, reach_s=reach_s)
+        expected = [
+            (*row, *(before[1:] if before and row[1] - before[1] <= reach_s else (None, None)))
+            for group in by_key(events)
+            for before, row in itertools.pairwise([None, *group])
+        ]
+        found = rows_of(result, "key", "time", "value", "previous.*")
+        assert sorted(found, key=str) == sorted(expected, key=str)
+
     @pytest.mark.usefixtures("either_size")
     @pytest.mark.parametrize("count", [12, 300])
     def test_previous_rows(self, spark, count):
@@ -144,6 +158,16 @@ class TestJoins:
             if key == span_key and start <= time <= end
         )
 
+    @pytest.mark.parametrize(("max_bytes", "most_marked"), [(0, 20_000), (1 << 20, 1_400)])
+    def test_possible_matches_hold_every_match(self, spark, configure, max_bytes, most_marked):
+        configure("spark.roadpulse.maxBroadcastBytes", max_bytes)
+        rows = spark.range(20_000).selectExpr("id", "nullif(id, 0) AS key")
+        marked = rows_of(mark_possible_matches(rows, rows.where("id % 20 = 0"), ["key"], "maybe"))
+        assert [number for number, _, _ in marked] == list(range(20_000))
+        assert all(maybe for _, _, maybe in marked[::20])
+        assert sum(maybe for _, _, maybe in marked) <= most_marked
+        assert mark_possible_matches(rows, rows.limit(0), ["key"], "maybe").where("maybe").isEmpty()
+
 
 class TestPeriods:
     @given(seed=st.integers(0, 1000), length=st.integers(1, 60))
@@ -223,8 +247,9 @@ class TestForest:
             find_roots(frame(spark, [(1, 2, 0), (2, 1, 0)], self.NODES), ["place"])
 
     @pytest.fixture(autouse=True)
-    def small_batches(self, configure):
+    def small_batches(self, configure, monkeypatch):
         configure("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+        monkeypatch.setattr("roadpulse.operators.forest._CHUNK_ROWS", 10)
 
 
 class TestRegions:
