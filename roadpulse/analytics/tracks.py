@@ -73,8 +73,9 @@ def with_tracks(reports: DataFrame) -> DataFrame:
     Under a shared id, `track_id` is the id of the first report of the track, which follows one
     vehicle along one carriageway. An id that is not shared keeps all its reports in track 0.
     """
-    sole, mixed = _part_by_sharing(reports)
-    return sole.distinct().unionByName(_follow_tracks(mixed))
+    sole, mixed = _part_by_sharing(_with_company(reports))
+    distinct = sole.where(f"NOT {_ACCOMPANIED}").union(sole.where(_ACCOMPANIED).distinct())
+    return distinct.drop(_ACCOMPANIED).unionByName(_follow_tracks(mixed))
 
 
 def with_vehicles(reports: DataFrame, *, reused: bool = False) -> DataFrame:
@@ -131,7 +132,7 @@ def _part_by_sharing(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     shared = materialize(shared_ids(reports).select("vid"), "shared-ids")
     marked = join_by_size(reports, shared.selectExpr("vid", "true AS shared"), ["vid"], "left")
     sole = marked.where("shared IS NULL").drop("shared")
-    mixed = materialize(marked.where("shared").distinct(), "shared-reports")
+    mixed = materialize(marked.where("shared").drop(_ACCOMPANIED).distinct(), "shared-reports")
     return sole.selectExpr(*reports.columns, "false AS shared", "0L AS track_id"), mixed
 
 

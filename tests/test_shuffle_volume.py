@@ -2,7 +2,7 @@
 
 import pytest
 
-from roadpulse.analytics.tracks import shared_ids
+from roadpulse.analytics.tracks import shared_ids, with_tracks
 from roadpulse.models.unusual_trips import score_trips
 from roadpulse.operators.forest import find_roots
 from roadpulse.storage import scratch
@@ -65,3 +65,9 @@ def test_interleaved_chains_are_not_shuffled_again_for_each_jump(spark, configur
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
     nodes = spark.range(5_000).selectExpr("id AS node", "if(id < 200, NULL, id - 200) AS parent")
     assert shuffled_rows(find_roots(nodes, ["node"])) < 2 * 5_000
+
+
+def test_tracks_drop_copies_without_shuffling_every_report(traffic, shuffled_rows):
+    tracked = with_tracks(traffic)
+    assert shuffled_rows(tracked) < 0.2 * REPORTS
+    assert tracked.count() == REPORTS

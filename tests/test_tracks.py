@@ -1,12 +1,16 @@
 """Splitting shared ids, checked by merging known vehicles under one id."""
 
+import random
+
+import pytest
+
 from roadpulse import avg_speed_fines
 from roadpulse.analytics.tracks import shared_ids, tracked_avg_speed_fines, with_tracks
 from roadpulse.analytics.traffic import vehicle_trips
 from roadpulse.plans import inference
 from roadpulse.plans.definitions import over_reports
 from roadpulse.sources.tables import complete_reports
-from tests.support import assert_matches_sql, frame, report, rows_of
+from tests.support import INT_MAX, INT_MIN, assert_matches_sql, frame, report, rows_of
 
 
 def cruise(start_time, start_pos, mph, reports=20, **fields):
@@ -37,6 +41,17 @@ def test_tracks_survive_overtaking_lost_reports_and_resends(spark):
     ]
 
 
+@pytest.mark.usefixtures("either_size")
+def test_any_number_of_copies_leaves_one_report(spark):
+    times = (INT_MIN, -1921, -1, 0, 1889, 1919, 1920, INT_MAX, None)
+    distinct = [report(time, vid) for vid in (None, *range(20)) for time in times]
+    chance = random.Random(0)
+    copies = [row for row in distinct for _ in range(chance.choice((1, 1, 2, 3, 4, 5)))]
+    chance.shuffle(copies)
+    tracked = with_tracks(frame(spark, copies))
+    assert rows_of(tracked.drop("shared", "track_id")) == rows_of(frame(spark, distinct))
+
+
 def test_a_speeder_hidden_behind_a_shared_id_is_fined(spark):
     speeder = cruise(5, 80_000, 80, vid=0)
     reports = frame(spark, cruise(0, 83_700, 30, vid=0) + speeder + cruise(0, 80_000, 80, vid=7))
