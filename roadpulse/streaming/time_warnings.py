@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.detectors.accidents import ARRIVAL_ORDER
 from roadpulse.functions.measures import highest, named
-from roadpulse.functions.road import difference, in_zone, is_speeding
+from roadpulse.functions.road import bucket, difference, in_zone, is_speeding
 from roadpulse.operators.ordered import with_running
 from roadpulse.rules import DEFAULT_RULES, AlertRules
 from roadpulse.sources.feeds import complete_feed_reports
@@ -15,6 +15,10 @@ from roadpulse.streaming.runs import StreamRun
 
 TIME_WARNINGS = "time_warnings"
 
+# Reports without `received` come first, so they get a minute before any other.
+_MINUTE_OF_ARRIVAL = f"nvl({bucket('received', 60)}, {-(2**31)})"
+_BRANCH_MINUTE = ["branch", "minute"]
+
 
 def start_time_warnings(
     feed: DataFrame, run: StreamRun, rules: AlertRules = DEFAULT_RULES
@@ -25,29 +29,31 @@ def start_time_warnings(
     separately, across all vehicles. `high_time` is the highest time so far, and `high_report_id`
     and `high_vid` name the first report that had it. Copies of a report give one warning.
 
-    Per branch, that report and the latest arrival are carried to the next micro-batch in two tables
-    beside the checkpoint. They are written in turn, so a repeated micro-batch finds its input.
+    Reports are sorted per minute of arrival, and only each minute's highest report and latest
+    arrival meet the rest of their branch. Those are also carried to the next micro-batch, in two
+    tables beside the checkpoint. They are written in turn, so a repeated one finds its input.
     """
 
     def carried(batch_id: int) -> str:
         return f"{run.checkpoint_dir}/highest_times/{batch_id % 2}"
 
     def warn(batch: DataFrame, batch_id: int) -> DataFrame:
+        batch.persist()
         # The greatest mark has the highest time and came first; `~` reverses an order.
         mark = f"struct(time, {-batch_id}L AS a, ~received AS b, ~report_id AS c, report_id, vid)"
         arrival = f"struct({batch_id}L AS batch, received, report_id)"
-        reports = batch.distinct().selectExpr("*", f"{mark} AS mark", f"{arrival} AS arrival")
-        latest = reports.selectExpr("branch", "mark AS known_mark", "arrival AS last_arrival")
-        before = latest.limit(0)
+        latest = batch.select(*_BRANCH_MINUTE, *named(known_mark=mark, last_arrival=arrival))
         if batch_id > 0:
-            before = batch.sparkSession.read.schema(latest.schema).parquet(carried(batch_id - 1))
+            reader = batch.sparkSession.read.schema(latest.drop("minute").schema)
+            earlier = reader.parquet(carried(batch_id - 1))
+            latest = latest.unionByName(earlier, allowMissingColumns=True)
         greatest = named(known_mark="max(known_mark)", last_arrival="max(last_arrival)")
-        write_table(latest.union(before).groupBy("branch").agg(*greatest), carried(batch_id))
+        minutes = write_table(latest.groupBy(_BRANCH_MINUTE).agg(*greatest), carried(batch_id))
 
-        high = {"high": highest("mark")}
+        high = {"high": highest(mark)}
         return (
-            with_running(reports, ["branch"], ARRIVAL_ORDER, high, sized_by=batch)
-            .join(F.broadcast(before), "branch", "left")
+            with_running(batch.distinct(), _BRANCH_MINUTE, ARRIVAL_ORDER, high, sized_by=batch)
+            .join(_known_before(minutes), _BRANCH_MINUTE, "left")
             .withColumn("high", F.greatest("high", "known_mark"))
             .where("time < high.time AND report_id IS DISTINCT FROM last_arrival.report_id")
             .selectExpr(
@@ -61,4 +67,18 @@ def start_time_warnings(
     watched = complete_feed_reports(feed).selectExpr(
         *ARRIVAL_ORDER, "vid", "time", f"stack(2, {branches}) AS (branch, seen)"
     )
-    return [run.append_batches(watched.where("seen").drop("seen"), TIME_WARNINGS, warn)]
+    seen = watched.where("seen").selectExpr("* EXCEPT (seen)", f"{_MINUTE_OF_ARRIVAL} AS minute")
+    return [run.append_batches(seen, TIME_WARNINGS, warn)]
+
+
+def _known_before(minutes: DataFrame) -> DataFrame:
+    """Per minute, the greatest mark before it and the last arrival of earlier micro-batches.
+
+    A branch's row without a minute stands for those micro-batches.
+    """
+    before = "PARTITION BY branch ORDER BY minute ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return minutes.selectExpr(
+        *_BRANCH_MINUTE,
+        f"max(known_mark) OVER ({before}) AS known_mark",
+        f"max(if(minute IS NULL, last_arrival, NULL)) OVER ({before}) AS last_arrival",
+    )

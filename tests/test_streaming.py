@@ -23,8 +23,8 @@ from roadpulse.storage.files import Folder
 from roadpulse.streaming import accidents, cleaning, fines, monitors
 from roadpulse.streaming.replay import replay_reports
 from roadpulse.streaming.runs import LateReportsWarning, StreamRun, run_job, streaming_session
-from roadpulse.streaming.time_warnings import TIME_WARNINGS
-from tests.support import arrow_table, drive, frame, report, rows_of, stops
+from roadpulse.streaming.time_warnings import TIME_WARNINGS, start_time_warnings
+from tests.support import INT_MAX, INT_MIN, arrow_table, drive, frame, report, rows_of, stops
 
 
 class HandFedJob:
@@ -137,6 +137,37 @@ def test_monitored_alerts_read_the_feed_once_and_name_the_report_that_ran_ahead(
     assert job.alerts(ACCIDENTS, "time1", "time2") == [(0, 3)]
 
 
+class TestTimeWarnings:
+    def test_a_delivery_is_read_once(self, live, either_size):
+        job = live(start_time_warnings)
+        arrivals = [(50, 0), (40, 1), (900, 59), (60, 59), (70, 60), (950, 600), (80, 601)]
+        job.deliver([report(made, made, spd=95, received=at) for made, at in arrivals])
+        assert job.queries[0].lastProgress.numInputRows == len(arrivals)
+        expected = [(40, 50), (60, 900), (70, 900), (80, 950)]
+        assert job.table(TIME_WARNINGS, "time", "high_vid") == expected
+
+    def test_nulls_copies_and_empty_deliveries(self, live, either_size):
+        job, speeder = live(start_time_warnings), partial(report, spd=95)
+        job.deliver([])
+        assert job.table(TIME_WARNINGS) == []
+
+        last = speeder(20, vid=5, received=INT_MAX)
+        job.deliver(
+            [
+                speeder(500, vid=1, received=None),
+                speeder(400, vid=2, received=None),
+                speeder(300, vid=3, received=INT_MIN),
+                speeder(9_000, vid=None, received=0),
+                speeder(10, vid=4, report_id=None),
+                *(last, last, {**last, "received": 100}),
+            ]
+        )
+        job.deliver([])
+        job.deliver_with_crash([speeder(500, vid=6, received=0), speeder(70, vid=7), last])
+        expected = [(2, 1), (3, 1), (5, 1), (5, 1), (7, 1)]
+        assert job.table(TIME_WARNINGS, "vid", "high_vid") == expected
+
+
 def test_a_batch_that_was_half_published_is_completed_once(spark, tmp_path, monkeypatch):
     move_in = Folder.move_in
 
