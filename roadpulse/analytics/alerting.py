stream_accident_warnings: compute the alert spans once

Symptom: Each micro-batch scanned, grouped and windowed its alerts twice, once to size the join and once to run it, while its cache held report columns that nothing reads.
Evidence: On 7.0 M reports the job ran 43 stages and 276 tasks, read 36.31 M rows, shuffled 236 MB and used 114 s of executor JVM CPU; the largest task held 78 MB.
Fix: Cache what a micro-batch reads again and nothing more: the alert spans, released when it ends, and only the report columns in use.
Effect: at 1 GB of input CPU 1754 -> 1078 s, shuffle 3.09 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 7.52 -> 7.26 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 5830 -> 4301 s, shuffle 19.61 -> 19.46 GB, spill 7.77 -> 8.14 GB, read 55.26 -> 52.62 GB, longest task 42 -> 28 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 1 GB of input CPU 1240 -> 892 s, shuffle 3.01 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 7.44 -> 7.18 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -9,6 +9,7 @@ from roadpulse.operators.joins import join_spans
 from roadpulse.operators.periods import period_totals
 from roadpulse.rules import MAX_DELAY_S
 from roadpulse.schemas import CARRIAGEWAY, SEGMENT
+from roadpulse.storage.scratch import cache_in_scope
 
 WARNING_S = 60
 
@@ -22,8 +23,9 @@ def accident_warnings(reports: DataFrame, alerts: DataFrame, segments_ahead: int
     An alert is fresh from 1 to `WARNING_S` seconds after its `time2`. The warning names the nearest
     such segment and the latest alert there. Each report meets at most one row per segment.
     """
+    # The join reads the spans twice, first to measure them.
     covered = (
-        _latest_alert_spans(alerts)
+        cache_in_scope(_latest_alert_spans(alerts))
         .selectExpr("*", f"explode(sequence(0, {segments_ahead})) AS distance")
         .selectExpr("* EXCEPT (seg)", "seg AS accident_seg", f"{segment_behind('distance')} AS seg")
     )

@@ -42,6 +42,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, f"{scratch_folder(spark, purpose).path}/table")
 
 
+def cache_in_scope(rows: DataFrame) -> DataFrame:
+    """Cache `rows` until the enclosing `scratch_scope` ends. Outside one, nothing is cached."""
+    if (scope := _scope.get()) is not None:
+        scope.callback(rows.persist().unpersist)
+    return rows
+
+
 def keep_only_result(
     spark: SparkSession, build: Callable[[], DataFrame], purpose: str
 ) -> DataFrame:

@@ -173,5 +173,7 @@ def start_accident_warnings(
             alerts = alerts.unionByName(earlier.where(earlier.time2 >= oldest_fresh))
         return accident_warnings(batch, write_table(alerts, carried(batch_id)))
 
-    reports = counter.with_remembered_stops(complete_feed_reports(feed))
+    # Spark prunes no columns for a micro-batch, and this one is cached and read several times.
+    needed = dict.fromkeys(["report_id", "spd", *STOP, *TIME_ORDER, *counter.order])
+    reports = counter.with_remembered_stops(complete_feed_reports(feed).select(*needed))
     return [run.append_batches(reports, WARNINGS, warn)]

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadpulse import avg_speed_fines
+from roadpulse.analytics import alerting
 from roadpulse.cli import main
 from roadpulse.detectors.accidents import ARRIVAL_ORDER
 from roadpulse.jobs.alerts import start_monitored_alerts
@@ -283,6 +284,38 @@ class TestAccidents:
         job.deliver_with_crash([report(150, vid=5), report(151, vid=6)])
         assert job.table(accidents.WARNINGS, "vid") == [(3,), (5,)]
 
+    def test_warnings_sum_up_their_alerts_once_and_leave_no_cache(self, spark, live, monkeypatch):
+        computed, summarize = spark.sparkContext.accumulator(0), alerting._latest_alert_spans
+
+        def count(batches):
+            for batch in batches:
+                computed.add(len(batch))
+                yield batch
+
+        def summarize_and_count(alerts):
+            spans = summarize(alerts)
+            return spans.mapInArrow(count, spans.schema)
+
+        monkeypatch.setattr(alerting, "_latest_alert_spans", summarize_and_count)
+        cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+        job = live(accidents.start_accident_warnings)
+        job.deliver([*stops(0, 1, 2, 3, 4), report(5, vid=2)])
+        assert job.table(accidents.WARNINGS, "vid", "alert_time") == [(2, 4)]
+        assert computed.value == 2
+        assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+    def test_warnings_remember_who_raised_the_alerts_of_one_second(self, live, either_size):
+        job = live(accidents.start_accident_warnings)
+        pile_up = [stop for vid in (1, 2, 3) for stop in stops(0, 1, 2, 20, vid=vid)]
+        in_turn = stops(0, 1, 2, 10, vid=4, seg=50) + stops(0, 1, 2, 20, 20, vid=5, seg=50)
+        job.deliver(pile_up + in_turn + stops(0, 1, 2, 20, vid=None, seg=70))
+        job.deliver([])
+        moving = [report(30, vid) for vid in (1, 2, 3, None)]
+        moving += [report(30, 4, seg=50), report(30, 5, seg=50), report(30, 6, seg=70)]
+        job.deliver([*moving, *moving, report(30, vid=7, lane=None)])
+        expected = [(1, 20), (2, 20), (3, 20), (4, 20), (5, 10)]
+        assert job.table(accidents.WARNINGS, "vid", "alert_time") == expected
+
 
 def test_deduplication_passes_first_copies_on_and_quarantines_the_rest(live):
     job = live(cleaning.start_deduplication)
